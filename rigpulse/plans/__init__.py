@@ -27,7 +27,10 @@ def statement(name: str) -> str:
     ``silver.sql``), which are prepended as common table expressions.
     """
     ctes = ",\n".join(f"{layer} AS (\n{_read(layer)}\n)" for layer in _LAYERS)
-    return f"WITH {ctes}\n{_read(name)}"
+    body = _read(name).lstrip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"
 
 
 def statements() -> list[str]:

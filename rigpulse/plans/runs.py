@@ -17,7 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigpulse.operators import cleaning, enrich, star as star_ops
+from rigpulse.operators import cleaning, enrich, sequence, sketches, stats
+from rigpulse.operators import star as star_ops
 from rigpulse.plans import daily
 from rigpulse.schemas import BRONZE_COLUMNS, FEED_SCHEMA
 from rigpulse.session import materialize, work_root
@@ -214,3 +215,97 @@ def daily_run(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) ->
     root = work_root(spark, "daily")
     target = _catalog_target(root, "equipment")
     return daily.daily_run(spark, feed(spark, data_dir), root, run_date, target=target)
+
+
+# ---------------------------------------------------------------- analyses over silver
+
+
+def daily_position_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sensor statistics per position."""
+    return stats.daily_position_stats(silver(spark, data_dir))
+
+
+def warning_rate_by_type_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.warning_rate_by_type_month(silver(spark, data_dir))
+
+
+def location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.location_rollup(silver(spark, data_dir))
+
+
+def status_flag_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.status_flag_crosstab(silver(spark, data_dir))
+
+
+def top_warning_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.top_warning_positions(silver(spark, data_dir), k=20)
+
+
+def position_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.position_latest_status(silver(spark, data_dir))
+
+
+def equipment_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.equipment_age_profile(silver(spark, data_dir))
+
+
+def fiscal_maintenance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact readings by fiscal period of their last maintenance, through the date dimension."""
+    s = silver(spark, data_dir)
+    return stats.fiscal_maintenance_summary(s, star_ops.dim_date(s))
+
+
+def stale_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.stale_positions(bronze(spark, data_dir))
+
+
+def sensor_percentiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.sensor_percentiles_by_type(bronze(spark, data_dir))
+
+
+def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.approx_sensor_quantiles(bronze(spark, data_dir))
+
+
+def sensor_zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.sensor_zscore_outliers(silver(spark, data_dir))
+
+
+def approx_daily_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_daily_positions(bronze(spark, data_dir))
+
+
+def heavy_hitter_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_positions(bronze(spark, data_dir), share=0.01)
+
+
+def stratified_reading_sample(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+    """A reproducible 1% Bernoulli sample of cleaned readings (same rate for every type)."""
+    return sketches.stratified_reading_sample(cleaning.bronze_clean_with_draw(feed(spark, data_dir), seed), 0.01)
+
+
+# ---------------------------------------------------------------- ordered per-position analyses
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequence.status_transitions(silver(spark, data_dir))
+
+
+def warning_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequence.warning_episodes(silver(spark, data_dir))
+
+
+def flatline_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequence.flatline_sensors(bronze(spark, data_dir))
+
+
+def sensor_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequence.sensor_gap_fill(bronze(spark, data_dir))
+
+
+def rolling_temperature_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequence.rolling_temperature_24h(silver(spark, data_dir))
+
+
+def equipment_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequence.equipment_history_scd2(bronze(spark, data_dir))
