@@ -68,3 +68,8 @@ def hours_between(later, earlier) -> Column:
 def days_between(later, earlier) -> Column:
     """Exact difference of two timestamps in days, as a double."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(86_400_000_000.0)
+
+
+def ntz_as_utc(c) -> Column:
+    """A zone-less timestamp read as UTC wall-clock time, as an instant (session zone ignored)."""
+    return F.concat(_col(c).cast("string"), F.lit("Z")).cast("timestamp")

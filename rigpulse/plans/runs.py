@@ -17,7 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigpulse.operators import cleaning, enrich, sequence, sketches, stats
+from rigpulse.operators import asof, cleaning, enrich, sequence, sketches, stats
+from rigpulse.operators import orders as orders_ops
 from rigpulse.operators import star as star_ops
 from rigpulse.plans import daily
 from rigpulse.schemas import BRONZE_COLUMNS, FEED_SCHEMA
@@ -30,7 +31,8 @@ DEFAULT_RUN_DATE = dt.date(2024, 4, 1)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """An input table; zone-less times (UTC by convention) become instants."""
+    return lake.utc_instants(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,3 +311,63 @@ def rolling_temperature_24h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equipment_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence.equipment_history_scd2(bronze(spark, data_dir))
+
+
+# ---------------------------------------------------------------- work orders and the register
+
+
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "maintenance_orders")
+
+
+def _register(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "asset_register")
+
+
+def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current row of every work order, merged into a stored state table and read back.
+
+    The log is merged in two halves, the second re-applying part of the
+    first, to exercise the incremental merge the stored table relies on.
+    """
+    root = work_root(spark, "orders")
+    path = f"{root}/order_current_state"
+    log = _orders(spark, data_dir)
+    orders_ops.merge_order_log(spark, log.where(F.col("revision") <= 1), path)
+    orders_ops.merge_order_log(spark, log, path)
+    return spark.read.parquet(path).drop("_revisions", "_bucket")
+
+
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders_ops.order_status_history(_orders(spark, data_dir))
+
+
+def register_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders_ops.register_dedup(_register(spark, data_dir))
+
+
+def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = _orders(spark, data_dir)
+    return orders_ops.open_order_backlog(
+        orders_ops.order_status_history(log), orders_ops.order_current_state(log), _register(spark, data_dir)
+    )
+
+
+def maintenance_cost_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders_ops.maintenance_cost_by_region(orders_ops.order_current_state(_orders(spark, data_dir)), _register(spark, data_dir))
+
+
+def mtbf_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders_ops.mtbf_by_model(orders_ops.order_current_state(_orders(spark, data_dir)), _register(spark, data_dir))
+
+
+def readings_install_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    return asof.readings_install_asof(bronze(spark, data_dir), _register(spark, data_dir))
+
+
+def register_feed_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return asof.register_feed_mismatch(bronze(spark, data_dir), _register(spark, data_dir))
+
+
+def reading_last_order_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    return asof.reading_last_order_asof(bronze(spark, data_dir), orders_ops.order_current_state(_orders(spark, data_dir)))

@@ -132,3 +132,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
         .partitionBy(partition_col)
         .parquet(path)
     )
+
+
+def utc_instants(df: DataFrame) -> DataFrame:
+    """Turn zone-less timestamp columns (UTC wall-clock by convention) into instants."""
+    from rigpulse.functions.timeparse import ntz_as_utc
+
+    ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
+    return df.withColumns({c: ntz_as_utc(c) for c in ntz}) if ntz else df
