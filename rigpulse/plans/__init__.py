@@ -9,7 +9,7 @@ tables, which is how they are scheduled and checked.
 from importlib import resources
 
 # Shared building blocks that the statements may name as tables.
-_LAYERS = ("bronze", "silver")
+_LAYERS = ("bronze", "silver", "delivery", "merged")
 
 
 def _read(name: str) -> str:
@@ -23,11 +23,15 @@ def statement(name: str) -> str:
     Each reads the input tables as views named after them
     (``sensor_readings``, ``readings_delta``, ``maintenance_orders``,
     ``asset_register``, ``rule_limits``) and may name ``bronze`` and
-    ``silver`` (cleaned and enriched readings, ``bronze.sql`` and
-    ``silver.sql``), which are prepended as common table expressions.
+    ``silver`` (cleaned and enriched readings), ``delivery`` (the cleaned
+    later delivery) and ``merged`` (readings after merging it), which are
+    prepended as common table expressions.
     """
     ctes = ",\n".join(f"{layer} AS (\n{_read(layer)}\n)" for layer in _LAYERS)
-    body = _read(name).lstrip()
+    lines = _read(name).strip().splitlines()
+    while lines and lines[0].lstrip().startswith("--"):
+        lines.pop(0)
+    body = "\n".join(lines)
     if body[:5].upper() == "WITH ":
         return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigpulse.operators import asof, cleaning, enrich, sequence, sketches, stats
+from rigpulse.operators import asof, cleaning, corrections, enrich, profile, sequence, sketches, stats
 from rigpulse.operators import orders as orders_ops
 from rigpulse.operators import star as star_ops
 from rigpulse.plans import daily
@@ -371,3 +371,63 @@ def register_feed_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_last_order_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return asof.reading_last_order_asof(bronze(spark, data_dir), orders_ops.order_current_state(_orders(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- late deliveries
+
+
+def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "readings_delta")
+
+
+def delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned readings with the later delivery merged in place; the stored table read back."""
+    path = f"{work_root(spark, 'readings')}/readings"
+    corrections.store_readings(bronze(spark, data_dir), path)
+    corrections.merge_delivery(spark, path, corrections.clean_delivery(_delivery(spark, data_dir)))
+    return spark.read.parquet(path).select(*corrections.MERGED_COLUMNS)
+
+
+def delta_corrections_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrections.delta_corrections_audit(bronze(spark, data_dir), corrections.clean_delivery(_delivery(spark, data_dir)))
+
+
+def silver_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag changes between silver of the feed and silver after merging the later delivery."""
+    b = bronze(spark, data_dir)
+    merged = corrections.upsert_readings(
+        b.withColumn("delivered_at", F.lit(None).cast("timestamp")), corrections.clean_delivery(_delivery(spark, data_dir))
+    )
+    return corrections.silver_snapshot_diff(
+        enrich.silver_enrich(b, DEFAULT_RUN_DATE), enrich.silver_enrich(merged.select(*BRONZE_COLUMNS), DEFAULT_RUN_DATE)
+    )
+
+
+def daily_stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute the daily statistics a late delivery touches and merge them into the stored table."""
+    root = work_root(spark, "stats")
+    stats_path, readings_path = f"{root}/daily_position_stats", f"{root}/readings"
+    b = bronze(spark, data_dir)
+    corrections.store_daily_stats(stats.daily_position_stats(enrich.silver_enrich(b, DEFAULT_RUN_DATE)), stats_path)
+    corrections.store_readings(b, readings_path)
+    delta = corrections.clean_delivery(_delivery(spark, data_dir))
+    merged = corrections.merge_delivery(spark, readings_path, delta)
+    return corrections.backfill_daily_stats(spark, stats_path, merged, delta, DEFAULT_RUN_DATE)
+
+
+def merged_delivery_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrections.merged_delivery_scan(feed(spark, data_dir), _delivery(spark, data_dir))
+
+
+# ---------------------------------------------------------------- feed landing and quality
+
+
+def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.feed_quality_profile(feed(spark, data_dir))
+
+
+def feed_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feed as CSV with a header, then read it back under the declared feed schema."""
+    path = f"{work_root(spark, 'landing')}/sensor_readings_csv"
+    lake.csv_write(feed(spark, data_dir), path)
+    return lake.csv_scan(spark, path, schema=FEED_SCHEMA)

@@ -35,7 +35,13 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     without, types are inferred (one extra scan of the input).
     Quoted fields may hold commas, quotes and line breaks.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     for k, v in options.items():
         reader = reader.option(k, v)
     if schema is not None:
@@ -46,11 +52,19 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 
 def csv_write(df: DataFrame, path: str, **options) -> str:
-    """Write CSV files with a header; text is quoted when it needs to be."""
+    """Write CSV files with a header; text is quoted when it needs to be.
+
+    White space is kept, NULL and the empty string are both written as an
+    empty field (so an empty string reads back as NULL), and times carry six
+    fractional digits.
+    """
     writer = (
         df.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", "")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
     )
     for k, v in options.items():

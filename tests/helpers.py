@@ -29,9 +29,34 @@ def normalize(rows, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-12)
+    return x == y
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, repr(v)) for v in row)
+
+
 def assert_same_rows(actual, expected, digits: int = 9, show: int = 5) -> None:
-    """Multisets of rows must match; floats are compared to ``digits`` significant digits."""
+    """Multisets of rows must match; floats agree to about ``digits`` significant digits.
+
+    Rows are matched after rounding floats to six digits, then compared value
+    by value with a relative tolerance, so summation order cannot flip a
+    rounding boundary.
+    """
     a, e = normalize(actual, digits), normalize(expected, digits)
+    if a == e:
+        return
+    ca, ce = normalize(actual, 6), normalize(expected, 6)
+    if ca == ce:
+        ra = sorted(ca.elements(), key=_sort_key)
+        re_ = sorted(ce.elements(), key=_sort_key)
+        xa = sorted(a.elements(), key=lambda r: _sort_key(tuple(_norm(v, 6) for v in r)))
+        xe = sorted(e.elements(), key=lambda r: _sort_key(tuple(_norm(v, 6) for v in r)))
+        if ra == re_ and all(all(_close(x, y, 10.0 ** (1 - digits)) for x, y in zip(r1, r2)) for r1, r2 in zip(xa, xe)):
+            return
     if a != e:
         extra = list((a - e).elements())[:show]
         missing = list((e - a).elements())[:show]
