@@ -21,6 +21,7 @@ from rigpulse.operators import asof, cleaning, corrections, enrich, profile, seq
 from rigpulse.operators import orders as orders_ops
 from rigpulse.operators import star as star_ops
 from rigpulse.plans import daily
+from rigpulse.streaming import feeds, rollups, sessions, sinks
 from rigpulse.schemas import BRONZE_COLUMNS, FEED_SCHEMA
 from rigpulse.session import materialize, work_root
 from rigpulse.sources import lake
@@ -431,3 +432,90 @@ def feed_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{work_root(spark, 'landing')}/sensor_readings_csv"
     lake.csv_write(feed(spark, data_dir), path)
     return lake.csv_scan(spark, path, schema=FEED_SCHEMA)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_bronze(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    root = work_root(spark, "stream")
+    table = f"{root}/bronze"
+    feeds.start_bronze_ingest(spark, data_dir, table, f"{root}/checkpoints/bronze").awaitTermination()
+    return root, table
+
+
+def streaming_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving feed files streamed into bronze; a restart from the checkpoint adds nothing twice."""
+    root, table = _stream_bronze(spark, data_dir)
+    feeds.start_bronze_ingest(spark, data_dir, table, f"{root}/checkpoints/bronze").awaitTermination()
+    return spark.read.parquet(table)
+
+
+def _stream_rollup(spark: SparkSession, data_dir: str, name: str, build, keys: list[str], day_col: str) -> DataFrame:
+    root, table = _stream_bronze(spark, data_dir)
+    out = f"{root}/{name}"
+    live = build(feeds.bronze_stream(spark, table))
+    rollups.start_upsert_stream(spark, live, out, f"{root}/checkpoints/{name}", keys, day_col).awaitTermination()
+    return spark.read.parquet(out).drop("_day")
+
+
+def streaming_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly sensor rollup per position over the bronze stream, late readings included."""
+    return _stream_rollup(spark, data_dir, "hourly", rollups.hourly_rollup, ["functional_location", "window_start"], "window_start")
+
+
+def streaming_sliding_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding one-hour mean temperature per equipment type, every 15 minutes."""
+    return _stream_rollup(spark, data_dir, "sliding", rollups.sliding_temperature, ["equipment_type", "window_start"], "window_start")
+
+
+def streaming_warning_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per warning reading from the live stream."""
+    return _stream_rollup(spark, data_dir, "alerts", rollups.warning_alerts, ["functional_location", "timestamp"], "timestamp")
+
+
+def streaming_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of continuous reporting per position, split by silences of two hours or more."""
+    root, table = _stream_bronze(spark, data_dir)
+    out = f"{root}/sessions"
+    keys = ["functional_location", "session_start"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = materialize(batch.withColumn("_part", sessions.session_bucket()))
+        upserts = rows.where(~F.col("retract")).drop("retract")
+        sinks.upsert_by_key(spark, upserts, out, keys, "_part", deletes=rows.where(F.col("retract")).drop("retract"))
+
+    live = sessions.activity_sessions(feeds.bronze_stream(spark, table))
+    (
+        live.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", f"{root}/checkpoints/sessions")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    return spark.read.parquet(out).select("functional_location", "session_start", "session_end", "readings")
+
+
+def streaming_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of every work order, upserted from the streaming change log."""
+    root = work_root(spark, "stream")
+    out = f"{root}/order_state"
+    rollups.start_order_state_stream(spark, data_dir, out, f"{root}/checkpoints/orders").awaitTermination()
+    return spark.read.parquet(out).drop("_revisions", "_bucket")
+
+
+def streaming_late_reading_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late readings arrive, per site and reading day, to size the lateness allowance."""
+    root = work_root(spark, "stream")
+    out = f"{root}/lateness"
+    rollups.start_lateness_monitor(spark, data_dir, out, f"{root}/checkpoints/lateness").awaitTermination()
+    t = spark.read.parquet(out)
+    return t.select(
+        "site_code",
+        "reading_date",
+        "readings",
+        "late_readings",
+        "max_lateness_hours",
+        F.when(F.col("late_readings") > 0, F.col("total_lateness_hours") / F.col("late_readings")).alias("avg_lateness_hours"),
+    )
