@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigpulse.operators import asof, cleaning, corrections, enrich, profile, sequence, sketches, stats
+from rigpulse.operators import asof, cleaning, corrections, enrich, models, profile, sequence, sketches, stats
 from rigpulse.operators import orders as orders_ops
 from rigpulse.operators import star as star_ops
 from rigpulse.plans import daily
@@ -519,3 +519,36 @@ def streaming_late_reading_monitor(spark: SparkSession, data_dir: str) -> DataFr
         "max_lateness_hours",
         F.when(F.col("late_readings") > 0, F.col("total_lateness_hours") / F.col("late_readings")).alias("avg_lateness_hours"),
     )
+
+
+# ---------------------------------------------------------------- learned models
+
+
+def sensor_operating_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating regimes: k-means with k = 4 over standardized sensors (a fixed point of Lloyd's steps)."""
+    return models.sensor_operating_clusters(bronze(spark, data_dir), k=4)
+
+
+def learned_reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading scored against its equipment type's normal sensor behaviour."""
+    return models.learned_reading_anomalies(silver(spark, data_dir))
+
+
+def corrective_order_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk that each position gets a corrective work order in the next 7 days, from a learned model."""
+    scores, _metrics = models.corrective_order_risk(
+        silver(spark, data_dir), orders_ops.order_current_state(_orders(spark, data_dir))
+    )
+    return scores
+
+
+def remaining_useful_life(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days left until the next expected corrective failure of each installed unit."""
+    return models.remaining_useful_life(
+        silver(spark, data_dir), orders_ops.order_current_state(_orders(spark, data_dir)), _register(spark, data_dir), DEFAULT_RUN_DATE
+    )
+
+
+def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next 24 hourly mean temperatures per position."""
+    return models.temperature_forecast(bronze(spark, data_dir))
