@@ -36,34 +36,37 @@ def _close(x, y, rel: float) -> bool:
 
 
 def _sort_key(row):
-    return tuple((0, "") if v is None else (1, repr(v)) for v in row)
+    """Order rows by their exact fields first and their floats last, so that
+    rows which differ only by float rounding land side by side."""
+    exact = tuple((0, "") if isinstance(v, float) or v is None else (1, repr(v)) for v in row)
+    approx = tuple(v if isinstance(v, float) and not math.isnan(v) else 0.0 for v in row)
+    return exact, approx
 
 
 def assert_same_rows(actual, expected, digits: int = 9, show: int = 5) -> None:
     """Multisets of rows must match; floats agree to about ``digits`` significant digits.
 
-    Rows are matched after rounding floats to six digits, then compared value
-    by value with a relative tolerance, so summation order cannot flip a
-    rounding boundary.
+    Rows are first compared as multisets after rounding floats; if that fails,
+    both sides are sorted by their non-float fields and then their floats and
+    compared pairwise with a relative tolerance, so summation order cannot flip
+    a rounding boundary.
     """
     a, e = normalize(actual, digits), normalize(expected, digits)
     if a == e:
         return
-    ca, ce = normalize(actual, 6), normalize(expected, 6)
-    if ca == ce:
-        ra = sorted(ca.elements(), key=_sort_key)
-        re_ = sorted(ce.elements(), key=_sort_key)
-        xa = sorted(a.elements(), key=lambda r: _sort_key(tuple(_norm(v, 6) for v in r)))
-        xe = sorted(e.elements(), key=lambda r: _sort_key(tuple(_norm(v, 6) for v in r)))
-        if ra == re_ and all(all(_close(x, y, 10.0 ** (1 - digits)) for x, y in zip(r1, r2)) for r1, r2 in zip(xa, xe)):
-            return
-    if a != e:
-        extra = list((a - e).elements())[:show]
-        missing = list((e - a).elements())[:show]
-        raise AssertionError(
-            f"rows differ: {sum(a.values())} actual vs {sum(e.values())} expected\n"
-            f"unexpected: {extra}\nmissing: {missing}"
-        )
+    xa = sorted(a.elements(), key=_sort_key)
+    xe = sorted(e.elements(), key=_sort_key)
+    if len(xa) == len(xe) and all(
+        len(r1) == len(r2) and all(_close(x, y, 10.0 ** (1 - digits)) for x, y in zip(r1, r2))
+        for r1, r2 in zip(xa, xe)
+    ):
+        return
+    extra = list((a - e).elements())[:show]
+    missing = list((e - a).elements())[:show]
+    raise AssertionError(
+        f"rows differ: {sum(a.values())} actual vs {sum(e.values())} expected\n"
+        f"unexpected: {extra}\nmissing: {missing}"
+    )
 
 
 def spark_rows(df):
