@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigpulse.operators import asof, cleaning, corrections, enrich, models, profile, sequence, sketches, stats
+from rigpulse.operators import asof, cleaning, corrections, enrich, models, preview, profile, sequence, sketches, stats
 from rigpulse.operators import orders as orders_ops
 from rigpulse.operators import star as star_ops
 from rigpulse.plans import daily
@@ -552,3 +552,11 @@ def remaining_useful_life(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next 24 hourly mean temperatures per position."""
     return models.temperature_forecast(bronze(spark, data_dir))
+
+
+# ---------------------------------------------------------------- quick looks
+
+
+def readings_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` most recent cleaned readings, ties broken by position and then every column."""
+    return preview.latest_rows(bronze(spark, data_dir), n)
