@@ -173,7 +173,8 @@ def sensor_gap_fill(bronze: DataFrame, bucket_seconds: int = DAY_SECONDS) -> Dat
         missing = ~is_present(s)
         fills[s] = F.when(missing, F.when(can, interp)).otherwise(F.col(s))
         flags.append(F.when(missing & can, 1).otherwise(0))
-    filled = joined.withColumns(fills).withColumn("filled", sum(flags[1:], flags[0]).cast("int"))
+    # One projection, so ``filled`` tests the values before they are replaced.
+    filled = joined.withColumns({**fills, "filled": sum(flags[1:], flags[0]).cast("int")})
     return filled.select(*BRONZE_COLUMNS, "filled")
 
 
