@@ -560,3 +560,69 @@ def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most recent cleaned readings, ties broken by position and then every column."""
     return preview.latest_rows(bronze(spark, data_dir), n)
+
+
+# ---------------------------------------------------------------- single cleaning steps over the raw feed
+
+
+def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed with its three time columns parsed; unparseable text becomes NULL."""
+    return cleaning.parse_timestamps(feed(spark, data_dir))
+
+
+def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed with rows equal in every column kept once."""
+    return cleaning.dedup_rows(feed(spark, data_dir))
+
+
+def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed without rows holding a NULL anywhere or a NaN in a floating column."""
+    return cleaning.drop_incomplete(feed(spark, data_dir))
+
+
+def cast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed with the four sensors typed as double; malformed text becomes NULL."""
+    return cleaning.cast_measures(feed(spark, data_dir))
+
+
+def uppercase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed with position, type, manufacturer, country and region upper-cased."""
+    return cleaning.uppercase_labels(feed(spark, data_dir))
+
+
+# ---------------------------------------------------------------- scans over stored snapshots
+
+
+def merge_schema_scan(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Two dated snapshots of one table with different column sets, read back as one table.
+
+    The cleaned feed is stored under ``run_date`` and the cleaned later
+    delivery (no ``anomaly_score``; ``delivered_at`` and ``delivery_id`` added)
+    under the next day; Parquet schema merging reads both, a column missing
+    from a snapshot being NULL, and the date folder becomes ``run_date``.
+    """
+    root = work_root(spark, "merge")
+    next_day = dt.date.fromisoformat(str(run_date)) + dt.timedelta(days=1)
+    lake.snapshot_write(bronze(spark, data_dir), root, "bronze", "readings", run_date)
+    lake.snapshot_write(corrections.clean_delivery(_delivery(spark, data_dir)), root, "bronze", "readings", next_day)
+    merged = lake.merge_schema_scan(spark, [f"{root}/bronze/readings"])
+    return merged.select(*BRONZE_COLUMNS, "delivered_at", "delivery_id", F.col("run_date").cast("date").alias("run_date"))
+
+
+def warehouse_query_scan(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Readings per equipment type and maintenance flag, computed by a query inside the warehouse.
+
+    Silver of the run date is published as the wide warehouse table, and the
+    statement runs against the published copy, not the lake.
+    """
+    root = work_root(spark, "daily")
+    daily.bronze_ingest(spark, feed(spark, data_dir), root, run_date)
+    daily.silver_build(spark, root, run_date)
+    target = _catalog_target(root, "equipment_silver")
+    daily.silver_publish(spark, root, run_date, target)
+    return wh.warehouse_query_scan(
+        spark,
+        target,
+        f"SELECT equipment_type, maintenance_needed, count(*) AS readings FROM {daily.SILVER_WAREHOUSE_TABLE} "
+        "GROUP BY equipment_type, maintenance_needed",
+    )
