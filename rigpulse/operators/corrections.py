@@ -13,7 +13,7 @@ materializing the merged rows so the table is never read while replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigpulse.functions.timeparse import utc_date
@@ -22,7 +22,7 @@ from rigpulse.operators.enrich import silver_enrich
 from rigpulse.operators.stats import daily_position_stats
 from rigpulse.schemas import BRONZE_COLUMNS, DAILY_STATS_COLUMNS, FEED_COLUMNS, SENSORS
 from rigpulse.session import materialize
-from rigpulse.sources.lake import overwrite_partitions, path_exists
+from rigpulse.sources.lake import overwrite_partitions, path_exists, write_partitioned
 
 IDENTITY = ["functional_location", "timestamp"]
 DELTA_CONTENT = [c for c in FEED_COLUMNS if c != "anomaly_score"]
@@ -53,8 +53,10 @@ def upsert_readings(current: DataFrame, delta_clean: DataFrame) -> DataFrame:
     gives the same rows.
     """
     rows = current.select(*MERGED_COLUMNS).unionByName(_delivery_as_readings(delta_clean))
-    latest = F.max("delivered_at").over(Window.partitionBy(*IDENTITY))
-    ranked = rows.withColumn("_latest", latest)
+    # A partially aggregated max, joined back, rather than a window per identity: many
+    # copies of one reading never have to meet in a single task.
+    latest = rows.groupBy(*IDENTITY).agg(F.max("delivered_at").alias("_latest"))
+    ranked = rows.join(latest, IDENTITY, "inner")
     feed_only = ranked.where(F.col("_latest").isNull()).select(*MERGED_COLUMNS)
     delivered = ranked.where(F.col("delivered_at") == F.col("_latest")).select(*MERGED_COLUMNS).distinct()
     return feed_only.unionByName(delivered)
@@ -63,7 +65,7 @@ def upsert_readings(current: DataFrame, delta_clean: DataFrame) -> DataFrame:
 def store_readings(bronze: DataFrame, path: str) -> None:
     """Store cleaned readings as the day-partitioned table that deliveries merge into."""
     rows = bronze.select(*BRONZE_COLUMNS).withColumn("delivered_at", F.lit(None).cast("timestamp"))
-    rows.withColumn("reading_date", utc_date("timestamp")).write.mode("overwrite").partitionBy("reading_date").parquet(path)
+    write_partitioned(rows.withColumn("reading_date", utc_date("timestamp")), path, "reading_date")
 
 
 def merge_delivery(spark: SparkSession, path: str, delta_clean: DataFrame) -> DataFrame:
@@ -97,13 +99,13 @@ def delta_corrections_audit(bronze: DataFrame, delta_clean: DataFrame) -> DataFr
     NaN equals NaN. ``versions`` counts the distinct delivered rows.
     """
     old = bronze.groupBy(*IDENTITY).agg(_representative(bronze, list(SENSORS)).alias("o"))
-    latest = F.max("delivered_at").over(Window.partitionBy(*IDENTITY))
     content = [c for c in DELTA_CONTENT if c not in IDENTITY]
-    d = delta_clean.withColumn("_latest", latest)
-    new = d.groupBy(*IDENTITY).agg(
-        F.max(F.when(F.col("delivered_at") == F.col("_latest"), F.struct(
-            F.col("temperature").isNotNull().alias("_tn"), *[F.col(c) for c in SENSORS], F.col("delivered_at")
-        ))).alias("n"),
+    # Latest delivery first in the struct: its max is the hottest row (NULLs last) of the
+    # latest delivery, found by one partially aggregated pass.
+    new = delta_clean.groupBy(*IDENTITY).agg(
+        F.max(F.struct(
+            F.col("delivered_at"), F.col("temperature").isNotNull().alias("_tn"), *[F.col(c) for c in SENSORS]
+        )).alias("n"),
         F.count_distinct(F.struct(*[F.col(c) for c in content])).alias("versions"),
     )
     j = old.join(new, IDENTITY, "inner")
@@ -143,7 +145,7 @@ def silver_snapshot_diff(old_silver: DataFrame, new_silver: DataFrame) -> DataFr
 
 
 def store_daily_stats(stats: DataFrame, path: str) -> None:
-    stats.select(*DAILY_STATS_COLUMNS).write.mode("overwrite").partitionBy("reading_date").parquet(path)
+    write_partitioned(stats.select(*DAILY_STATS_COLUMNS), path, "reading_date")
 
 
 def backfill_daily_stats(spark: SparkSession, stats_path: str, merged_readings: DataFrame, delta_clean: DataFrame, as_of) -> DataFrame:

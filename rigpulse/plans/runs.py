@@ -49,6 +49,19 @@ def silver(spark: SparkSession, data_dir: str, as_of=DEFAULT_RUN_DATE) -> DataFr
     return enrich.silver_enrich(bronze(spark, data_dir), as_of)
 
 
+def stored_silver(spark: SparkSession, data_dir: str, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    """Silver computed once and stored as Parquet in a fresh work folder, then read back.
+
+    For jobs that read silver several times (each dimension, the key
+    sampling pass and the fact): cleaning shuffles every column of the feed,
+    so one stored copy, read back with only the columns each step needs, is
+    far cheaper than cleaning again for every read.
+    """
+    path = f"{work_root(spark, 'silver')}/silver"
+    silver(spark, data_dir, as_of).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- bronze and silver
 
 
@@ -85,7 +98,7 @@ def rule_hit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, data_dir: str, match: str = "model", fractional_quarter: bool = False) -> star_ops.Star:
-    return star_ops.gold_star(silver(spark, data_dir), match=match, fractional_quarter=fractional_quarter)
+    return star_ops.gold_star(stored_silver(spark, data_dir), match=match, fractional_quarter=fractional_quarter)
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +110,7 @@ def dim_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def equipment_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = silver(spark, data_dir)
+    s = stored_silver(spark, data_dir)
     return star_ops.equipment_bridge(s, star_ops.dim_equipment(s))
 
 
@@ -111,13 +124,13 @@ def dim_date_literal_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = silver(spark, data_dir)
+    s = stored_silver(spark, data_dir)
     return star_ops.fact_measurements(s, star_ops.dim_location(s), star_ops.dim_equipment(s))
 
 
 def fact_measurements_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact keyed through every bridge row of the reading's position."""
-    s = silver(spark, data_dir)
+    s = stored_silver(spark, data_dir)
     eq = star_ops.dim_equipment(s)
     return star_ops.fact_measurements(
         s, star_ops.dim_location(s), eq, bridge=star_ops.equipment_bridge(s, eq), match="position"
@@ -144,7 +157,7 @@ def star_readback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_readback_via_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The read-back through the bridge, over the position-keyed fact."""
-    s = silver(spark, data_dir)
+    s = stored_silver(spark, data_dir)
     loc = star_ops.dim_location(s)
     eq = star_ops.dim_equipment(s)
     bridge = materialize(star_ops.equipment_bridge(s, eq))
@@ -254,7 +267,7 @@ def equipment_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fiscal_maintenance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact readings by fiscal period of their last maintenance, through the date dimension."""
-    s = silver(spark, data_dir)
+    s = stored_silver(spark, data_dir)
     return stats.fiscal_maintenance_summary(s, star_ops.dim_date(s))
 
 

@@ -133,19 +133,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def write_partitioned(df: DataFrame, path: str, partition_col: str, dynamic: bool = False) -> None:
+    """Write ``df`` as a table partitioned by ``partition_col``, with few files per partition.
+
+    Rows are rebalanced on the partition column first: with adaptive
+    execution each partition value lands in as few tasks as its size allows
+    (a large value is split into advisory-sized pieces, small ones are
+    coalesced), so a task never writes one small file for every value it
+    happens to hold. With ``dynamic`` only the partitions present in ``df``
+    are replaced; Spark stages the new files and swaps the touched partition
+    folders at commit, so untouched partitions are never rewritten.
+    """
+    writer = df.hint("rebalance", partition_col).write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_col).parquet(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace only the partitions of ``path`` that ``df`` holds rows for.
 
-    Spark stages the new files and swaps the touched partition folders at
-    commit, so untouched partitions are never rewritten. The caller passes a
-    materialized frame when it was computed from the same table.
+    The caller passes a materialized frame when it was computed from the
+    same table.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    write_partitioned(df, path, partition_col, dynamic=True)
 
 
 def utc_instants(df: DataFrame) -> DataFrame:
