@@ -243,20 +243,28 @@ def corrective_order_risk(
         ]
     )
     model = pipe.fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(model.transform(test))
-    latest = feats.withColumn("_last", F.max("day").over(Window.partitionBy("functional_location"))).where(F.col("day") == F.col("_last"))
-    scored = model.transform(latest).select(
-        "functional_location",
-        F.col("day").alias("as_of_day"),
-        _vector_second(F.col("probability")).alias("risk_score"),
+    score = _logistic_score(model.stages[1], model.stages[2])
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="_score").evaluate(
+        test.withColumn("_score", score)
     )
+    latest = feats.withColumn("_last", F.max("day").over(Window.partitionBy("functional_location"))).where(F.col("day") == F.col("_last"))
+    scored = latest.select("functional_location", F.col("day").alias("as_of_day"), score.alias("risk_score"))
     return scored, {"held_out_auc": auc, "train_rows": train.count(), "test_rows": test.count(), "cutoff": cutoff}
 
 
-def _vector_second(c: Column) -> Column:
-    from pyspark.ml.functions import vector_to_array
+def _logistic_score(scaler, lr) -> Column:
+    """Probability of the positive class as a Column, from a fitted scaler and logistic model.
 
-    return vector_to_array(c)[1]
+    Only the fitted numbers (one mean, deviation and weight per feature)
+    leave the models, so scoring is plain arithmetic inside whole-stage code
+    generation and never ships a model object to the executors. A feature
+    with zero deviation scales to 0, as the scaler itself does.
+    """
+    z = F.lit(float(lr.intercept))
+    for name, w, m, sd in zip(RISK_FEATURES, lr.coefficients.toArray(), scaler.mean.toArray(), scaler.std.toArray()):
+        if sd > 0:
+            z = z + F.lit(float(w)) * (F.col(name).cast("double") - F.lit(float(m))) / F.lit(float(sd))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
 # ---------------------------------------------------------------- remaining useful life

@@ -196,3 +196,19 @@ def test_gap_fill_keeps_every_row(spark):
 
 def test_default_run_date_follows_the_feed():
     assert runs.DEFAULT_RUN_DATE == dt.date(2024, 4, 1)
+
+
+def test_risk_model_scores_after_observed_writes(spark):
+    # A write counted with DataFrame.observe leaves the session holding observation state;
+    # training and scoring afterwards must still work.
+    from pyspark.sql import Observation
+
+    obs = Observation("rows")
+    runs.bronze_clean(spark, data_dir("sf0.001")).observe(obs, F.count(F.lit(1)).alias("n")).write.format("noop").mode(
+        "overwrite"
+    ).save()
+    assert obs.get["n"] > 0
+    d = data_dir("sf0.001")
+    scores, metrics = models.corrective_order_risk(runs.silver(spark, d), orders_ops.order_current_state(runs._orders(spark, d)))
+    assert scores.count() > 0
+    assert 0.0 <= metrics["held_out_auc"] <= 1.0
