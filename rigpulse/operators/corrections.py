@@ -21,7 +21,7 @@ from rigpulse.operators.cleaning import parse_timestamps, uppercase_labels
 from rigpulse.operators.enrich import silver_enrich
 from rigpulse.operators.stats import daily_position_stats
 from rigpulse.schemas import BRONZE_COLUMNS, DAILY_STATS_COLUMNS, FEED_COLUMNS, SENSORS
-from rigpulse.session import materialize
+from rigpulse.session import materialize, materialize_table
 from rigpulse.sources.lake import overwrite_partitions, path_exists, write_partitioned
 
 IDENTITY = ["functional_location", "timestamp"]
@@ -81,7 +81,7 @@ def merge_delivery(spark: SparkSession, path: str, delta_clean: DataFrame) -> Da
         merged = upsert_readings(stored.select(*MERGED_COLUMNS), delta_clean)
     else:
         merged = _delivery_as_readings(delta_clean)
-    merged = materialize(merged.withColumn("reading_date", utc_date("timestamp")))
+    merged = materialize_table(merged.withColumn("reading_date", utc_date("timestamp")), "merged_readings")
     overwrite_partitions(merged, path, "reading_date")
     return merged.drop("reading_date")
 

@@ -8,7 +8,8 @@ partitioned.
 The numbering is fully distributed: the frame is range-partitioned on the
 ordering columns (a fixed partition count, which adaptive execution leaves
 alone), sorted within partitions and tagged with Spark's per-partition row
-ids; after a lineage cut, the per-partition row counts (one small row per
+ids; after a lineage cut (a Parquet table in the shared checkpoint
+folder), the per-partition row counts (one small row per
 partition) give each partition its offset. No step brings a key group, or
 the whole frame, into one task.
 """
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigpulse.session import materialize
+from rigpulse.session import materialize_table
 
 
 def _partition_count(df: DataFrame) -> int:
@@ -40,7 +41,7 @@ def sequential_ids(df: DataFrame, name: str, order_by: list, num_partitions: int
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
     )
-    tagged = materialize(tagged)
+    tagged = materialize_table(tagged, "keys")
     # One row per partition: a bounded table, so a global window over it is cheap.
     sizes = tagged.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
     offsets = sizes.withColumn(

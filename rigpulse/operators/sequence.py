@@ -187,7 +187,8 @@ def rolling_temperature_24h(silver: DataFrame, window_hours: int = 24) -> DataFr
     ever handled whole by one task.
     """
     width = window_hours * 3600
-    rows = silver.select("functional_location", "timestamp", "temperature").distinct()
+    # Identical readings collapse; different readings sharing a time all count.
+    rows = silver.distinct().select("functional_location", "timestamp", "temperature")
     b = rows.withColumn("_own", epoch_bucket("timestamp", width))
     spread = b.withColumn("_slot", F.explode(F.array(F.col("_own"), F.col("_own") + 1)))
     span = window_hours * 3_600_000_000 - 1

@@ -48,6 +48,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_table(df: DataFrame, name: str = "table") -> DataFrame:
+    """Compute a wide frame once into a Parquet table in the shared checkpoint folder and read it back.
+
+    Same purpose as :func:`materialize` (one computation, a lineage cut, the
+    same rows for every later reader), for frames as large as the data:
+    Parquet is columnar and compressed, so the copy is far smaller than a
+    row checkpoint and later steps read only the columns they use.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``limit`` rows.
 
