@@ -39,7 +39,8 @@ def order_current_state(log: DataFrame, seen: DataFrame | None = None) -> DataFr
     rest = [c for c in ORDER_COLUMNS if c not in ("order_id", "revision")]
     merged = rows.groupBy("order_id").agg(
         F.max(F.struct(F.col("revision"), *[F.col(c) for c in rest])).alias("r"),
-        F.array_distinct(F.flatten(F.collect_list("_revisions"))).alias("_revisions"),
+        # A set of arrays: re-exported copies collapse map-side, so a group holds each revision once.
+        F.array_distinct(F.flatten(F.collect_set("_revisions"))).alias("_revisions"),
     )
     return merged.select(
         "order_id",

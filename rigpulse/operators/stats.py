@@ -190,27 +190,49 @@ def unpivot_sensors(df: DataFrame, keep: list[str]) -> DataFrame:
 PERCENTILES = (50, 95, 99)
 
 
-def sensor_percentiles_by_type(bronze: DataFrame, percentiles=PERCENTILES) -> DataFrame:
+def sensor_percentiles_by_type(bronze: DataFrame, percentiles=PERCENTILES, num_partitions: int | None = None) -> DataFrame:
     """Exact percentiles per (type, sensor): the smallest observed v with at least p% of values <= v.
 
     Values are first counted per distinct value (a partially aggregated
-    ``groupBy``), so the ordered running count only sees distinct values,
-    whose number is bounded by the sensors' resolution rather than by rows.
+    ``groupBy``). Nothing bounds how many distinct values one (type, sensor)
+    has, so the counts are range-partitioned over (type, sensor, value): one
+    group spreads over consecutive partitions, running counts are taken
+    within each partition, and each partition's offset into its group comes
+    from a small table of per-partition totals. No task ever holds a whole
+    group.
     """
     long = unpivot_sensors(bronze, ["equipment_type"])
     present = long.where(is_present("value"))
-    counts = present.groupBy("equipment_type", "sensor", "value").agg(F.count("*").alias("n"))
-    grp = Window.partitionBy("equipment_type", "sensor")
-    cum = counts.withColumn("cum", F.sum("n").over(grp.orderBy("value").rowsBetween(Window.unboundedPreceding, 0))).withColumn(
-        "total", F.sum("n").over(grp)
+    group = ["equipment_type", "sensor"]
+    counts = present.groupBy(*group, "value").agg(F.count("*").alias("n"))
+    parts = num_partitions or max(1, int(bronze.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranged = materialize(
+        counts.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in group], F.col("value"))
+        .withColumn("_part", F.spark_partition_id())
     )
-    picks = cum.groupBy("equipment_type", "sensor").agg(
-        *[F.min(F.when(F.col("cum") * 100 >= F.col("total") * p, F.col("value"))).alias(f"p{p}") for p in percentiles]
+    per_part = ranged.groupBy(*group, "_part").agg(F.sum("n").alias("_pn"))
+    offsets = materialize(
+        per_part.select(
+            *group,
+            "_part",
+            F.coalesce(
+                F.sum("_pn").over(Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0),
+            ).alias("_offset"),
+            F.sum("_pn").over(Window.partitionBy(*group)).alias("total"),
+        )
     )
-    totals = long.groupBy("equipment_type", "sensor").agg(F.count_if(is_present("value")).alias("values"))
-    return totals.join(picks, ["equipment_type", "sensor"], "left").select(
-        "equipment_type", "sensor", "values", *[f"p{p}" for p in percentiles]
+    local = Window.partitionBy(*group, "_part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    cum = (
+        ranged.withColumn("_local", F.sum("n").over(local))
+        .join(small_side(offsets), [*group, "_part"])
+        .withColumn("cum", F.col("_local") + F.col("_offset"))
+    )
+    picks = cum.groupBy(*group).agg(
+        *[F.min(F.when(F.col("cum") * 100 >= F.col("total") * p, F.col("value"))).alias(f"p{p}") for p in percentiles]
     )
+    totals = long.groupBy(*group).agg(F.count_if(is_present("value")).alias("values"))
+    return totals.join(picks, group, "left").select(*group, "values", *[f"p{p}" for p in percentiles])
 
 
 def approx_sensor_quantiles(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:

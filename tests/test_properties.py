@@ -212,3 +212,13 @@ def test_risk_model_scores_after_observed_writes(spark):
     scores, metrics = models.corrective_order_risk(runs.silver(spark, d), orders_ops.order_current_state(runs._orders(spark, d)))
     assert scores.count() > 0
     assert 0.0 <= metrics["held_out_auc"] <= 1.0
+
+
+def test_exact_percentiles_do_not_depend_on_partitioning(spark):
+    from rigpulse.operators import stats
+
+    b = runs.bronze_clean(spark, data_dir("sf0.001"))
+    results = [
+        sorted(map(tuple, stats.sensor_percentiles_by_type(b, num_partitions=n).collect()), key=repr) for n in (1, 3, 37)
+    ]
+    assert results[0] == results[1] == results[2]
