@@ -71,36 +71,3 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= limit else df
-
-
-_SHIPPED: set[int] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (for pandas functions).
-
-    Zips the package once per Spark application and adds it with
-    ``addPyFile``, which distributes it to every executor. Deployments that
-    already ship the package (``--py-files``, an installed wheel) lose
-    nothing: the zip is simply another copy on the path.
-    """
-    import os
-    import tempfile
-    import zipfile
-
-    import rigpulse
-
-    sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(rigpulse.__file__))
-    fd, path = tempfile.mkstemp(prefix="rigpulse-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _dirs, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith((".py", ".sql")):
-                    full = os.path.join(folder, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(path)
-    _SHIPPED.add(id(sc))

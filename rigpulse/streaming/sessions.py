@@ -12,9 +12,12 @@ the gap can no longer change and leave the state, so it stays bounded.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -35,6 +38,17 @@ def merge_sessions(sessions: list[tuple[int, int, int]], gap_us: int) -> list[tu
     return [tuple(s) for s in out]
 
 
+def spans_of(micros: np.ndarray, gap_us: int) -> list[tuple[int, int, int]]:
+    """(start, last, count) spans of sorted-or-not reading times split where a gap reaches ``gap_us``."""
+    if len(micros) == 0:
+        return []
+    t = np.sort(micros)
+    breaks = np.flatnonzero(np.diff(t) >= gap_us) + 1
+    firsts = np.concatenate(([0], breaks))
+    lasts = np.concatenate((breaks - 1, [len(t) - 1]))
+    return [(int(t[a]), int(t[b]), int(b - a + 1)) for a, b in zip(firsts, lasts)]
+
+
 def _session_updater(gap_us: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (position,) = key
@@ -46,12 +60,14 @@ def _session_updater(gap_us: int):
             new = old
             changed: list[tuple[int, int, int]] = []
         else:
-            points = []
+            # Each Arrow chunk is folded into sessions as it arrives, so memory follows the
+            # number of sessions, not the number of readings of a busy position.
+            new = merge_sessions(old, gap_us)
             for pdf in batches:
                 t = pdf["timestamp"].dropna()
-                micros = (t.astype("int64") // 1000).tolist() if len(t) else []
-                points.extend((m, m, 1) for m in micros)
-            new = merge_sessions(old + points, gap_us)
+                if len(t):
+                    micros = t.astype("int64").to_numpy() // 1000
+                    new = merge_sessions(new + spans_of(micros, gap_us), gap_us)
             old_set = set(old)
             changed = [s for s in new if s not in old_set]
         new_starts = {s[0] for s in new}
@@ -79,9 +95,8 @@ def _session_updater(gap_us: int):
 
 def activity_sessions(readings: DataFrame, gap_hours: float = 2.0, lateness: str = "16 days") -> DataFrame:
     """Session changes per position: upserts and retractions (``retract`` true) for a keyed sink."""
-    from rigpulse.session import ship_package
-
-    ship_package(readings.sparkSession)
+    # The state function travels by value, so Python workers need nothing but pandas and numpy.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     gap_us = int(gap_hours * 3_600_000_000)
     return (
         readings.select("functional_location", "timestamp")
