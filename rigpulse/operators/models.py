@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rigpulse.functions.numbers import is_present, present_or_null
 from rigpulse.functions.timeparse import epoch_hour_start, utc_date
 from rigpulse.schemas import SENSORS
-from rigpulse.session import materialize, small_side
+from rigpulse.session import materialize, materialize_table, small_side
 
 # ---------------------------------------------------------------- k-means operating regimes
 
@@ -69,16 +69,53 @@ def _initial_centroids(z: DataFrame, k: int, seed: int) -> np.ndarray:
     return np.array([[float(r[c]) for c in cols] for r in picked])
 
 
+# Most points of the sample that warm-starts k-means; the only rows that reach the driver.
+WARM_START_POINTS = 20_000
+
+
+def _lloyd_local(x: np.ndarray, cent: np.ndarray, max_iter: int = 500) -> np.ndarray:
+    """Lloyd steps on a small in-memory sample (nearest centroid, ties to the lower index)."""
+    for _ in range(max_iter):
+        assign = ((x[:, None, :] - cent[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        new = cent.copy()
+        for i in range(len(cent)):
+            members = x[assign == i]
+            if len(members):
+                new[i] = members.mean(axis=0)
+        if np.allclose(new, cent, rtol=1e-12, atol=1e-12):
+            return new
+        cent = new
+    return cent
+
+
+def _warm_start(pts: DataFrame, cent: np.ndarray, seed: int) -> np.ndarray:
+    """Centroids converged on a content-hashed sample of at most ``WARM_START_POINTS`` points.
+
+    Starting the distributed passes here leaves them only the last few steps
+    to the fixed point of the whole data.
+    """
+    cols = [f"{s}_z" for s in SENSORS]
+    n = pts.count()
+    fraction = min(1.0, WARM_START_POINTS / max(n, 1))
+    draw = F.xxhash64(F.lit(seed + 1), *cols).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
+    sample = pts.where(draw < fraction).limit(WARM_START_POINTS).collect()
+    if len(sample) < len(cent):
+        return cent
+    return _lloyd_local(np.array([[float(r[c]) for c in cols] for r in sample]), cent)
+
+
 def kmeans_fixed_point(z: DataFrame, k: int = 4, seed: int = 17, max_iter: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd iterations until the assignment stops changing; returns (centroids, sizes).
 
-    Each iteration is one distributed pass (assign, then a partially
-    aggregated ``groupBy`` on the cluster); the points are materialized once.
-    An emptied cluster is re-seeded with the point farthest from its centroid.
+    The centroids are first converged on a bounded sample, then each
+    iteration is one distributed pass over all points (assign, then a
+    partially aggregated ``groupBy`` on the cluster); the points are
+    materialized once. An emptied cluster is re-seeded with the point
+    farthest from its centroid.
     """
     cols = [f"{s}_z" for s in SENSORS]
-    pts = materialize(z.select(*cols))
-    cent = _initial_centroids(pts, k, seed)
+    pts = materialize_table(z.select(*cols), "kmeans_points")
+    cent = _warm_start(pts, _initial_centroids(pts, k, seed), seed)
     sizes = np.zeros(k, dtype=np.int64)
     for _ in range(max_iter):
         stats = pts.withColumn("cluster", _assign(cent)).groupBy("cluster").agg(F.count("*").alias("n"), *[F.avg(c).alias(c) for c in cols]).collect()
