@@ -48,17 +48,41 @@ def carry_forward(df: DataFrame, keys: list[str], order: list[Column], payloads:
     )
 
 
-def carry_backward(df: DataFrame, keys: list[str], order: list[Column], payloads: dict[str, Column], inclusive: bool = False) -> DataFrame:
-    """For each row and payload, the smallest payload among later rows of the same keys."""
-    w = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(0 if inclusive else 1, Window.unboundedFollowing)
-    local = df.withColumns({f"_l_{k}": F.min(p).over(w) for k, p in payloads.items()})
-    per_bucket = df.groupBy(*keys, _B).agg(*[F.min(p).alias(f"_b_{k}") for k, p in payloads.items()])
-    later = Window.partitionBy(*keys).orderBy(_B).rowsBetween(1, Window.unboundedFollowing)
-    carry = per_bucket.select(*keys, _B, *[F.min(f"_b_{k}").over(later).alias(f"_c_{k}") for k in payloads])
-    out = local.join(carry, [*keys, _B], "left")
-    return out.withColumns({k: F.least(f"_l_{k}", f"_c_{k}") for k in payloads}).drop(
-        *[f"_l_{k}" for k in payloads], *[f"_c_{k}" for k in payloads]
+def carry_neighbours(df: DataFrame, keys: list[str], order: list[Column], payloads: dict[str, Column]) -> DataFrame:
+    """Both directions at once: ``_p_<name>`` is the largest payload among earlier rows and
+    ``_n_<name>`` the smallest among later rows of the same keys.
+
+    The forward half equals :func:`carry_forward`; the backward half is its
+    mirror. Both frames share one window sort, one per-bucket aggregate and
+    one join.
+    """
+    base = Window.partitionBy(*keys, _B).orderBy(*order)
+    before = base.rowsBetween(Window.unboundedPreceding, -1)
+    after = base.rowsBetween(1, Window.unboundedFollowing)
+    local = df.withColumns(
+        {
+            **{f"_lp_{k}": F.max(p).over(before) for k, p in payloads.items()},
+            **{f"_ln_{k}": F.min(p).over(after) for k, p in payloads.items()},
+        }
     )
+    per_bucket = df.groupBy(*keys, _B).agg(
+        *[F.max(p).alias(f"_bp_{k}") for k, p in payloads.items()],
+        *[F.min(p).alias(f"_bn_{k}") for k, p in payloads.items()],
+    )
+    w = Window.partitionBy(*keys).orderBy(_B)
+    carry = per_bucket.select(
+        *keys,
+        _B,
+        *[F.max(f"_bp_{k}").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_cp_{k}") for k in payloads],
+        *[F.min(f"_bn_{k}").over(w.rowsBetween(1, Window.unboundedFollowing)).alias(f"_cn_{k}") for k in payloads],
+    )
+    out = local.join(carry, [*keys, _B], "left")
+    merged = {}
+    for k in payloads:
+        merged[f"_p_{k}"] = F.greatest(f"_lp_{k}", f"_cp_{k}")
+        merged[f"_n_{k}"] = F.least(f"_ln_{k}", f"_cn_{k}")
+    temps = [f"_{x}_{k}" for k in payloads for x in ("lp", "ln", "cp", "cn")]
+    return out.withColumns(merged).drop(*temps)
 
 
 def running_count(df: DataFrame, keys: list[str], order: list[Column], flag: Column, out: str) -> DataFrame:
@@ -159,8 +183,7 @@ def sensor_gap_fill(bronze: DataFrame, bucket_seconds: int = DAY_SECONDS) -> Dat
     def point(s):
         return F.when(F.col(f"_m_{s}").isNotNull(), F.struct(F.col("timestamp").alias("t"), F.col(f"_m_{s}").alias("v")))
 
-    fwd = carry_forward(b, keys, order, {f"_p_{s}": point(s) for s in SENSORS})
-    both = carry_backward(fwd, keys, order, {f"_n_{s}": point(s) for s in SENSORS})
+    both = carry_neighbours(b, keys, order, {s: point(s) for s in SENSORS})
     neighbours = both.select("functional_location", "timestamp", *[f"_p_{s}" for s in SENSORS], *[f"_n_{s}" for s in SENSORS])
     joined = rows.join(neighbours, ["functional_location", "timestamp"], "left")
     t = F.unix_micros("timestamp")
