@@ -222,3 +222,23 @@ def test_exact_percentiles_do_not_depend_on_partitioning(spark):
         sorted(map(tuple, stats.sensor_percentiles_by_type(b, num_partitions=n).collect()), key=repr) for n in (1, 3, 37)
     ]
     assert results[0] == results[1] == results[2]
+
+
+@pytest.mark.parametrize("job", ["status_transitions", "warning_episodes", "flatline_sensors", "sensor_gap_fill", "as_of"])
+def test_bucketed_scans_do_not_depend_on_bucket_width(spark, job):
+    from rigpulse.operators import asof, sequence
+    from tests.helpers import assert_same_rows
+
+    d = data_dir("sf0.001")
+    b, s = runs.bronze(spark, d), runs.silver(spark, d)
+    orders = orders_ops.order_current_state(runs._orders(spark, d))
+    build = {
+        "status_transitions": lambda **kw: sequence.status_transitions(s, **kw),
+        "warning_episodes": lambda **kw: sequence.warning_episodes(s, **kw),
+        "flatline_sensors": lambda **kw: sequence.flatline_sensors(b, **kw),
+        "sensor_gap_fill": lambda **kw: sequence.sensor_gap_fill(b, **kw),
+        "as_of": lambda **kw: asof.reading_last_order_asof(b, orders, **kw),
+    }[job]
+    wide = [tuple(r) for r in build(bucket_seconds=sequence.DAY_SECONDS).collect()]
+    narrow = [tuple(r) for r in build(bucket_rows=3).collect()]
+    assert_same_rows(narrow, wide)
