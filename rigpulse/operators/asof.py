@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigpulse.functions.timeparse import hours_between
-from rigpulse.operators.sequence import BUCKET_ROWS, carry_forward, with_bucket
+from rigpulse.operators.sequence import DAY_SECONDS, carry_forward, with_bucket
 from rigpulse.session import materialize, small_side
 
 
@@ -83,7 +83,7 @@ def register_feed_mismatch(bronze: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def reading_last_order_asof(
-    bronze: DataFrame, current_orders: DataFrame, bucket_seconds: int | None = None, bucket_rows: int = BUCKET_ROWS
+    bronze: DataFrame, current_orders: DataFrame, bucket_seconds: int = DAY_SECONDS, widths: DataFrame | None = None
 ) -> DataFrame:
     """Each reading with the latest order opened at its position at or before its time.
 
@@ -99,9 +99,7 @@ def reading_last_order_asof(
         F.lit(0).alias("_kind"),
         F.struct(F.col("opened_at"), F.col("order_id"), F.upper("order_type").alias("order_type")).alias("_order"),
     )
-    stream = with_bucket(
-        readings.unionByName(orders), ts="_t", seconds=bucket_seconds, keys=["functional_location"], bucket_rows=bucket_rows
-    )
+    stream = with_bucket(readings.unionByName(orders), ts="_t", seconds=bucket_seconds, widths=widths)
     # Orders sort before readings at the same instant, so "at or before" includes equality.
     scanned = carry_forward(
         stream, ["functional_location"], [F.col("_t"), F.col("_kind"), F.col("_order")], {"_last": F.col("_order")}, inclusive=True

@@ -9,10 +9,9 @@ row per position and bucket) carries values across bucket edges. Carries
 are associative (max, min, sum), so the result equals a scan over the whole
 position, whatever the bucket widths.
 
-Bucket widths adapt to each key: a day for ordinary keys, narrower for a key
-so busy that a day would hold more than ``bucket_rows`` rows (estimated from
-the key's row count and time span, one partially aggregated pass). A fixed
-``bucket_seconds`` may be given instead.
+Buckets are a day wide unless a table of per-position widths is given
+(:func:`position_bucket_widths`): a position so busy that a day would hold
+more than about a million rows then gets narrower buckets.
 """
 
 from __future__ import annotations
@@ -30,40 +29,41 @@ DAY_SECONDS = 86400
 _B = "_bucket"
 
 
-# Rows a time bucket of one key should hold at most, roughly.
+# Rows a time bucket of one position should hold at most, roughly.
 BUCKET_ROWS = 1_000_000
 
 
-def bucket_widths(df: DataFrame, keys: list[str], ts: str = "timestamp", bucket_rows: int = BUCKET_ROWS, max_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Per key, a bucket width in seconds (1 to ``max_seconds``) holding about ``bucket_rows`` rows."""
+def position_bucket_widths(
+    readings: DataFrame, ts: str = "timestamp", bucket_rows: int = BUCKET_ROWS, max_seconds: int = DAY_SECONDS
+) -> DataFrame:
+    """Per position, a bucket width in seconds (1 to ``max_seconds``) holding about ``bucket_rows`` rows.
+
+    Widths only steer how the work is split, never the result, so they may
+    be estimated from any frame with the positions' readings, such as the
+    raw feed with its times parsed: one partially aggregated pass over two
+    columns. The result is small and materialized.
+    """
     sec = F.unix_seconds(F.col(ts))
-    stats = df.groupBy(*keys).agg(F.count("*").alias("_rows"), F.min(sec).alias("_lo"), F.max(sec).alias("_hi"))
+    stats = readings.groupBy("functional_location").agg(
+        F.count("*").alias("_rows"), F.min(sec).alias("_lo"), F.max(sec).alias("_hi")
+    )
     span = F.greatest(F.col("_hi") - F.col("_lo") + 1, F.lit(1))
     width = F.least(F.lit(max_seconds), F.greatest(F.lit(1), F.floor(F.lit(bucket_rows) * span / F.col("_rows"))))
-    return materialize(stats.select(*keys, F.coalesce(width, F.lit(max_seconds)).cast("long").alias("_width")))
+    return materialize(stats.select("functional_location", F.coalesce(width, F.lit(max_seconds)).cast("long").alias("_width")))
 
 
-def with_bucket(
-    df: DataFrame,
-    ts: str = "timestamp",
-    seconds: int | None = DAY_SECONDS,
-    keys: list[str] | None = None,
-    bucket_rows: int = BUCKET_ROWS,
-) -> DataFrame:
-    """Add the time-bucket column: fixed ``seconds`` wide, or (``seconds=None``) adapted per key.
+def with_bucket(df: DataFrame, ts: str = "timestamp", seconds: int = DAY_SECONDS, widths: DataFrame | None = None) -> DataFrame:
+    """Add the time-bucket column: ``seconds`` wide, or per position from ``widths``.
 
-    Adapted widths come from :func:`bucket_widths`, joined on ``keys`` (a
-    broadcast when the width table is small; otherwise a shuffled join whose
-    skewed partitions adaptive execution splits). Rows whose keys are NULL
-    get the widest buckets.
+    ``widths`` (see :func:`position_bucket_widths`) is joined on
+    ``functional_location``: a broadcast when the table is small, otherwise a
+    shuffled join whose skewed partitions adaptive execution splits.
+    Positions missing from it get ``seconds``.
     """
-    if seconds is not None:
+    if widths is None:
         return df.withColumn(_B, epoch_bucket(ts, seconds))
-    if not keys:
-        raise ValueError("adaptive buckets need the scan keys")
-    widths = bucket_widths(df, keys, ts, bucket_rows)
-    joined = df.join(small_side(widths), keys, "left")
-    width = F.coalesce(F.col("_width"), F.lit(DAY_SECONDS))
+    joined = df.join(small_side(widths.select("functional_location", "_width")), ["functional_location"], "left")
+    width = F.coalesce(F.col("_width"), F.lit(seconds))
     return joined.withColumn(_B, F.floor(F.unix_seconds(F.col(ts)) / width).cast("long")).drop("_width")
 
 
@@ -139,7 +139,7 @@ def running_count(df: DataFrame, keys: list[str], order: list[Column], flag: Col
 # ---------------------------------------------------------------- analyses
 
 
-def status_transitions(silver: DataFrame, bucket_seconds: int | None = None, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def status_transitions(silver: DataFrame, bucket_seconds: int = DAY_SECONDS, widths: DataFrame | None = None) -> DataFrame:
     """Every change of status at a position between consecutive reading times.
 
     Readings sharing a time merge into one status, WARNING if any is.
@@ -147,7 +147,7 @@ def status_transitions(silver: DataFrame, bucket_seconds: int | None = None, buc
     per_time = silver.groupBy("functional_location", "timestamp").agg(
         F.max(F.col("equipment_status") == "WARNING").alias("_warn")
     ).withColumn("status", F.when(F.col("_warn"), "WARNING").otherwise("NORMAL"))
-    b = with_bucket(per_time, seconds=bucket_seconds, keys=["functional_location"], bucket_rows=bucket_rows)
+    b = with_bucket(per_time, seconds=bucket_seconds, widths=widths)
     prev = carry_forward(
         b, ["functional_location"], [F.col("timestamp")], {"_prev": F.struct(F.col("timestamp"), F.col("status"))}
     )
@@ -156,10 +156,10 @@ def status_transitions(silver: DataFrame, bucket_seconds: int | None = None, buc
     )
 
 
-def warning_episodes(silver: DataFrame, gap_hours: float = 6.0, bucket_seconds: int | None = None, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def warning_episodes(silver: DataFrame, gap_hours: float = 6.0, bucket_seconds: int = DAY_SECONDS, widths: DataFrame | None = None) -> DataFrame:
     """Warning readings grouped into episodes; a gap longer than ``gap_hours`` starts a new one."""
     warn = silver.where(F.col("equipment_status") == "WARNING").distinct()
-    b = with_bucket(warn, seconds=bucket_seconds, keys=["functional_location"], bucket_rows=bucket_rows)
+    b = with_bucket(warn, seconds=bucket_seconds, widths=widths)
     keys, order = ["functional_location"], [F.col("timestamp")]
     prev = carry_forward(b, keys, order, {"_prev_ts": F.col("timestamp")})
     gap = F.unix_micros("timestamp") - F.unix_micros("_prev_ts")
@@ -174,13 +174,13 @@ def warning_episodes(silver: DataFrame, gap_hours: float = 6.0, bucket_seconds:
     ).drop("_episode")
 
 
-def flatline_sensors(bronze: DataFrame, min_run: int = 5, bucket_seconds: int | None = None, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def flatline_sensors(bronze: DataFrame, min_run: int = 5, bucket_seconds: int = DAY_SECONDS, widths: DataFrame | None = None) -> DataFrame:
     """Runs of at least ``min_run`` consecutive identical non-NULL values of one sensor at a position.
 
     Rows are ordered by time, then value (NULL first); NaN equals NaN.
     """
     long = unpivot_sensors(bronze.distinct(), ["functional_location", "timestamp"])
-    b = with_bucket(long, seconds=bucket_seconds, keys=["functional_location", "sensor"], bucket_rows=bucket_rows)
+    b = with_bucket(long, seconds=bucket_seconds, widths=widths)
     keys = ["functional_location", "sensor"]
     order = [F.col("timestamp"), F.col("value").asc_nulls_first()]
     payload = F.struct(F.col("timestamp"), F.col("value").isNotNull().alias("nn"), F.col("value"))
@@ -203,7 +203,7 @@ def flatline_sensors(bronze: DataFrame, min_run: int = 5, bucket_seconds: int |
     )
 
 
-def sensor_gap_fill(bronze: DataFrame, bucket_seconds: int | None = None, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def sensor_gap_fill(bronze: DataFrame, bucket_seconds: int = DAY_SECONDS, widths: DataFrame | None = None) -> DataFrame:
     """Fill missing sensor values by linear interpolation in time between a position's neighbours.
 
     A value is missing when NULL or NaN. Neighbours are the latest present
@@ -215,7 +215,7 @@ def sensor_gap_fill(bronze: DataFrame, bucket_seconds: int | None = None, bucket
     per_time = rows.groupBy("functional_location", "timestamp").agg(
         *[F.avg(present_or_null(s)).alias(f"_m_{s}") for s in SENSORS]
     )
-    b = with_bucket(per_time, seconds=bucket_seconds, keys=["functional_location"], bucket_rows=bucket_rows)
+    b = with_bucket(per_time, seconds=bucket_seconds, widths=widths)
     keys, order = ["functional_location"], [F.col("timestamp")]
 
     def point(s):

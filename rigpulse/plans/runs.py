@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rigpulse.functions.timeparse import parse_feed_time
 from rigpulse.operators import asof, cleaning, corrections, enrich, models, preview, profile, sequence, sketches, stats
 from rigpulse.operators import orders as orders_ops
 from rigpulse.operators import star as star_ops
@@ -303,20 +304,34 @@ def stratified_reading_sample(spark: SparkSession, data_dir: str, seed: int = 7)
 # ---------------------------------------------------------------- ordered per-position analyses
 
 
+def bucket_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-position time-bucket widths for the ordered scans, estimated from the raw feed.
+
+    Two columns of the feed, positions upper-cased and times parsed as
+    cleaning does, and one partially aggregated pass: far cheaper than
+    cleaning, and repeats only make a busy position's buckets a little
+    narrower than needed.
+    """
+    raw = feed(spark, data_dir).select(
+        F.upper("functional_location").alias("functional_location"), parse_feed_time("timestamp").alias("timestamp")
+    )
+    return sequence.position_bucket_widths(raw)
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequence.status_transitions(silver(spark, data_dir))
+    return sequence.status_transitions(silver(spark, data_dir), widths=bucket_widths(spark, data_dir))
 
 
 def warning_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequence.warning_episodes(silver(spark, data_dir))
+    return sequence.warning_episodes(silver(spark, data_dir), widths=bucket_widths(spark, data_dir))
 
 
 def flatline_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequence.flatline_sensors(bronze(spark, data_dir))
+    return sequence.flatline_sensors(bronze(spark, data_dir), widths=bucket_widths(spark, data_dir))
 
 
 def sensor_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequence.sensor_gap_fill(bronze(spark, data_dir))
+    return sequence.sensor_gap_fill(bronze(spark, data_dir), widths=bucket_widths(spark, data_dir))
 
 
 def rolling_temperature_24h(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,7 +399,9 @@ def register_feed_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_last_order_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    return asof.reading_last_order_asof(bronze(spark, data_dir), orders_ops.order_current_state(_orders(spark, data_dir)))
+    return asof.reading_last_order_asof(
+        bronze(spark, data_dir), orders_ops.order_current_state(_orders(spark, data_dir)), widths=bucket_widths(spark, data_dir)
+    )
 
 
 # ---------------------------------------------------------------- late deliveries

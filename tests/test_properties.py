@@ -240,5 +240,6 @@ def test_bucketed_scans_do_not_depend_on_bucket_width(spark, job):
         "as_of": lambda **kw: asof.reading_last_order_asof(b, orders, **kw),
     }[job]
     wide = [tuple(r) for r in build(bucket_seconds=sequence.DAY_SECONDS).collect()]
-    narrow = [tuple(r) for r in build(bucket_rows=3).collect()]
+    # Buckets of about three rows per position: every scan crosses many bucket edges.
+    narrow = [tuple(r) for r in build(widths=sequence.position_bucket_widths(b, bucket_rows=3)).collect()]
     assert_same_rows(narrow, wide)
