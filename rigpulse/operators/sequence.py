@@ -23,7 +23,7 @@ from rigpulse.functions.numbers import is_present, present_or_null
 from rigpulse.functions.timeparse import epoch_bucket
 from rigpulse.operators.stats import unpivot_sensors
 from rigpulse.schemas import BRONZE_COLUMNS, SENSORS
-from rigpulse.session import materialize, small_side
+from rigpulse.session import materialize, materialize_table, small_side
 
 DAY_SECONDS = 86400
 _B = "_bucket"
@@ -136,6 +136,23 @@ def running_count(df: DataFrame, keys: list[str], order: list[Column], flag: Col
     )
 
 
+def running_sums(df: DataFrame, keys: list[str], order: list[Column], sums: dict[str, str]) -> DataFrame:
+    """Inclusive running sums of columns per keys, in ``order`` (bucketed, like :func:`running_count`).
+
+    ``sums`` maps each output column to the column it sums; NULLs add
+    nothing. ``order`` must not tie within the keys.
+    """
+    w = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = df.withColumns({f"_l_{k}": F.sum(c).over(w) for k, c in sums.items()})
+    per_bucket = df.groupBy(*keys, _B).agg(*[F.sum(c).alias(f"_b_{k}") for k, c in sums.items()])
+    prior = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*keys, _B, *[F.sum(f"_b_{k}").over(prior).alias(f"_c_{k}") for k in sums])
+    out = local.join(carry, [*keys, _B], "left")
+    return out.withColumns(
+        {k: F.coalesce(F.col(f"_l_{k}"), F.lit(0)) + F.coalesce(F.col(f"_c_{k}"), F.lit(0)) for k in sums}
+    ).drop(*[f"_l_{k}" for k in sums], *[f"_c_{k}" for k in sums])
+
+
 # ---------------------------------------------------------------- analyses
 
 
@@ -239,31 +256,57 @@ def sensor_gap_fill(bronze: DataFrame, bucket_seconds: int = DAY_SECONDS, widths
     return filled.select(*BRONZE_COLUMNS, "filled")
 
 
-def rolling_temperature_24h(silver: DataFrame, window_hours: int = 24) -> DataFrame:
+# Exact type for running sums of sensor values: differences of two running sums are then exact.
+EXACT_SUM = "decimal(38,12)"
+
+
+def rolling_temperature_24h(
+    silver: DataFrame, window_hours: int = 24, bucket_seconds: int = DAY_SECONDS, widths: DataFrame | None = None
+) -> DataFrame:
     """Trailing mean temperature over (t - window, t] at each reading of a position.
 
-    Rows are bucketed by window-wide time slices and each slice also receives
-    the previous slice's rows as context, so every window lies inside one
-    (position, slice) partition: the data is read twice, but no position is
-    ever handled whole by one task.
+    Identical readings collapse first; all readings at t are inside the
+    window. The window is the difference of two running totals per
+    position: the total up to t, and the total up to the last time at or
+    before t - window. A look-up point at t - window, contributing nothing,
+    is placed in the same time-ordered stream as the readings, so one
+    bucketed running-sum scan (see the module notes) yields both totals: a
+    busy position is split into as many buckets as its load needs, whatever
+    the window length. Totals are exact decimals, so the subtraction loses
+    nothing.
     """
-    width = window_hours * 3600
-    # Identical readings collapse; different readings sharing a time all count.
-    rows = silver.distinct().select("functional_location", "timestamp", "temperature")
-    b = rows.withColumn("_own", epoch_bucket("timestamp", width))
-    spread = b.withColumn("_slot", F.explode(F.array(F.col("_own"), F.col("_own") + 1)))
-    span = window_hours * 3_600_000_000 - 1
-    w = Window.partitionBy("functional_location", "_slot").orderBy(F.unix_micros("timestamp")).rangeBetween(-span, 0)
-    out = spread.select(
-        "functional_location",
+    # Computed once into a narrow table: the scan below reads it from several branches.
+    rows = materialize_table(silver.distinct().select("functional_location", "timestamp", "temperature"), "rolling_rows")
+    present = present_or_null("temperature").cast(EXACT_SUM)
+    per_time = rows.groupBy("functional_location", "timestamp").agg(
+        F.sum(present).alias("_s"), F.count(present).alias("_c"), F.count("*").alias("_r")
+    )
+    keys = ["functional_location"]
+    readings = per_time.select(*keys, F.col("timestamp").alias("_t"), F.lit(0).alias("_kind"), "_s", "_c", "_r", F.col("timestamp").alias("_ref"))
+    lookups = per_time.select(
+        *keys,
+        (F.col("timestamp") - F.make_interval(hours=F.lit(window_hours))).alias("_t"),
+        F.lit(1).alias("_kind"),
+        F.lit(None).cast(EXACT_SUM).alias("_s"),
+        F.lit(None).cast("long").alias("_c"),
+        F.lit(None).cast("long").alias("_r"),
+        F.col("timestamp").alias("_ref"),
+    )
+    # Readings sort before look-ups at the same instant, so a reading exactly one window back is left out.
+    stream = with_bucket(readings.unionByName(lookups), ts="_t", seconds=bucket_seconds, widths=widths)
+    totals = running_sums(stream, keys, [F.col("_t"), F.col("_kind")], {"_S": "_s", "_C": "_c", "_R": "_r"})
+    upto = totals.where(F.col("_kind") == 0).select(*keys, F.col("_ref").alias("timestamp"), "_S", "_C", "_R")
+    back = totals.where(F.col("_kind") == 1).select(
+        *keys, F.col("_ref").alias("timestamp"), F.col("_S").alias("_bS"), F.col("_C").alias("_bC"), F.col("_R").alias("_bR")
+    )
+    c = F.col("_C") - F.col("_bC")
+    stats = upto.join(back, [*keys, "timestamp"]).select(
+        *keys,
         "timestamp",
-        "temperature",
-        "_own",
-        "_slot",
-        F.avg(present_or_null("temperature")).over(w).alias("avg_temperature_24h"),
-        F.count("*").over(w).alias("readings_24h"),
+        F.when(c > 0, (F.col("_S") - F.col("_bS")).cast("double") / c).alias("avg_temperature_24h"),
+        (F.col("_R") - F.col("_bR")).cast("long").alias("readings_24h"),
     )
-    return out.where(F.col("_own") == F.col("_slot")).select(
+    return rows.join(stats, [*keys, "timestamp"], "left").select(
         "functional_location", "timestamp", "temperature", "avg_temperature_24h", "readings_24h"
     )
 

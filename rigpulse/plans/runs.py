@@ -335,7 +335,7 @@ def sensor_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_temperature_24h(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequence.rolling_temperature_24h(silver(spark, data_dir))
+    return sequence.rolling_temperature_24h(silver(spark, data_dir), widths=bucket_widths(spark, data_dir))
 
 
 def equipment_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:

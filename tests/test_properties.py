@@ -224,7 +224,9 @@ def test_exact_percentiles_do_not_depend_on_partitioning(spark):
     assert results[0] == results[1] == results[2]
 
 
-@pytest.mark.parametrize("job", ["status_transitions", "warning_episodes", "flatline_sensors", "sensor_gap_fill", "as_of"])
+@pytest.mark.parametrize(
+    "job", ["status_transitions", "warning_episodes", "flatline_sensors", "sensor_gap_fill", "as_of", "rolling_temperature_24h"]
+)
 def test_bucketed_scans_do_not_depend_on_bucket_width(spark, job):
     from rigpulse.operators import asof, sequence
     from tests.helpers import assert_same_rows
@@ -238,6 +240,7 @@ def test_bucketed_scans_do_not_depend_on_bucket_width(spark, job):
         "flatline_sensors": lambda **kw: sequence.flatline_sensors(b, **kw),
         "sensor_gap_fill": lambda **kw: sequence.sensor_gap_fill(b, **kw),
         "as_of": lambda **kw: asof.reading_last_order_asof(b, orders, **kw),
+        "rolling_temperature_24h": lambda **kw: sequence.rolling_temperature_24h(s, **kw),
     }[job]
     wide = [tuple(r) for r in build(bucket_seconds=sequence.DAY_SECONDS).collect()]
     # Buckets of about three rows per position: every scan crosses many bucket edges.
