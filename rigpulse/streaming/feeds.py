@@ -2,15 +2,17 @@
 
 Files landing in a folder are read as a stream under the declared feed
 schema, cleaned row by row as in batch cleaning, and de-duplicated across
-the whole stream: the de-duplication state is keyed by the full row and
-evicted by an event-time watermark, so it stays bounded while still catching
-copies that arrive within the lateness allowance. The file sink commits each
+the whole stream: the de-duplication state is keyed by the reading time and
+a 128-bit hash of the row and evicted by an event-time watermark, so it
+stays bounded while still catching copies that arrive within the lateness
+allowance. The file sink commits each
 micro-batch with the checkpoint, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rigpulse.operators.cleaning import cast_measures, parse_timestamps, uppercase_labels
@@ -37,7 +39,13 @@ def clean_feed_stream(raw: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataF
     complete depends only on its values.
     """
     parsed = parse_timestamps(raw.select(*FEED_COLUMNS)).dropna(how="any")
-    deduped = parsed.withWatermark("timestamp", lateness).dropDuplicates(FEED_COLUMNS)
+    # The state remembers each row for the lateness allowance. Keying it on the reading time
+    # and two independent 64-bit hashes of the row keeps about 24 bytes per row instead of
+    # the whole row; two rows are taken as copies only if their times are equal and both
+    # hashes collide. The time stays in the key so the watermark can evict old entries.
+    cols = [F.col(c) for c in FEED_COLUMNS]
+    keyed = parsed.withColumns({"_h1": F.xxhash64(F.lit(1), *cols), "_h2": F.xxhash64(F.lit(2), *cols)})
+    deduped = keyed.withWatermark("timestamp", lateness).dropDuplicates(["timestamp", "_h1", "_h2"]).drop("_h1", "_h2")
     return uppercase_labels(cast_measures(deduped)).select(*BRONZE_COLUMNS)
 
 
