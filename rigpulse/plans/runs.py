@@ -464,6 +464,19 @@ def feed_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.csv_scan(spark, path, schema=FEED_SCHEMA)
 
 
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feed as CSV with a header, then read it back with column types inferred from the text.
+
+    Inference costs one extra pass over the files and its result follows the
+    data (a column with any malformed value stays text), which is why the
+    daily ingest reads under the declared schema instead; this job shows
+    what inference makes of a delivery.
+    """
+    path = f"{work_root(spark, 'landing')}/sensor_readings_csv"
+    lake.csv_write(feed(spark, data_dir), path)
+    return lake.csv_scan(spark, path, inferSchema=True)
+
+
 # ---------------------------------------------------------------- streams
 
 
