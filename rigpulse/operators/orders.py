@@ -197,3 +197,43 @@ def merge_order_log(spark, log: DataFrame, path: str, buckets: int = ORDER_BUCKE
     else:
         merged = order_current_state(incoming.drop("_bucket"))
     overwrite_partitions(materialize(merged.withColumn("_bucket", bucket)), path, "_bucket")
+
+
+def repeat_failures(current: DataFrame, window_days: int = 30, bucket_seconds: int = 30 * 86400) -> DataFrame:
+    """Corrective orders opened within ``window_days`` after an earlier corrective order at the same
+    position was closed: the usual sign of a repair that did not hold.
+
+    ``current`` is :func:`order_current_state`. For each corrective order the
+    previous failure is the corrective order at its position with the latest
+    ``closed_at`` strictly before this order's ``opened_at`` (ties to the
+    greatest order id). Closings and openings are merged into one
+    time-ordered stream per position and each opening takes the latest
+    closing seen so far, the bucketed as-of scan of the reading analyses, so
+    no order is paired with every earlier order of its position.
+    """
+    from rigpulse.operators.sequence import carry_forward, with_bucket
+
+    corrective = current.where(F.upper("order_type") == "CORRECTIVE")
+    payload = "struct<closed_at:timestamp,order_id:bigint>"
+    closings = corrective.where((F.col("status") == "CLOSED") & F.col("closed_at").isNotNull()).select(
+        "functional_location",
+        F.col("closed_at").alias("_t"),
+        F.lit(1).alias("_kind"),
+        F.struct(F.col("closed_at"), F.col("order_id")).alias("_close"),
+        F.lit(None).cast("bigint").alias("order_id"),
+    )
+    openings = corrective.select(
+        "functional_location", F.col("opened_at").alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast(payload).alias("_close"), "order_id"
+    )
+    # Openings sort before closings at the same instant: a closing counts only when strictly earlier.
+    stream = with_bucket(closings.unionByName(openings), ts="_t", seconds=bucket_seconds)
+    scanned = carry_forward(stream, ["functional_location"], [F.col("_t"), F.col("_kind"), F.col("_close")], {"_prev": F.col("_close")})
+    days = (F.unix_micros("_t") - F.unix_micros("_prev.closed_at")) / F.lit(86_400_000_000.0)
+    return scanned.where((F.col("_kind") == 0) & F.col("_prev").isNotNull() & (days <= window_days)).select(
+        "functional_location",
+        "order_id",
+        F.col("_t").alias("opened_at"),
+        F.col("_prev.order_id").alias("previous_order_id"),
+        F.col("_prev.closed_at").alias("previous_closed_at"),
+        days.alias("days_since_previous"),
+    )

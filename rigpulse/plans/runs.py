@@ -390,6 +390,11 @@ def mtbf_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders_ops.mtbf_by_model(orders_ops.order_current_state(_orders(spark, data_dir)), _register(spark, data_dir))
 
 
+def repeat_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrective orders opened within 30 days of the previous corrective order's closing at the same position."""
+    return orders_ops.repeat_failures(orders_ops.order_current_state(_orders(spark, data_dir)))
+
+
 def readings_install_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return asof.readings_install_asof(bronze(spark, data_dir), _register(spark, data_dir))
 

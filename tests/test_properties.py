@@ -246,3 +246,13 @@ def test_bucketed_scans_do_not_depend_on_bucket_width(spark, job):
     # Buckets of about three rows per position: every scan crosses many bucket edges.
     narrow = [tuple(r) for r in build(widths=sequence.position_bucket_widths(b, bucket_rows=3)).collect()]
     assert_same_rows(narrow, wide)
+
+
+def test_repeat_failures_do_not_depend_on_bucket_width(spark):
+    from tests.helpers import assert_same_rows
+
+    current = orders_ops.order_current_state(runs._orders(spark, data_dir("sf0.01")))
+    wide = [tuple(r) for r in orders_ops.repeat_failures(current).collect()]
+    narrow = [tuple(r) for r in orders_ops.repeat_failures(current, bucket_seconds=3600).collect()]
+    assert_same_rows(narrow, wide)
+    assert wide
