@@ -237,3 +237,55 @@ def repeat_failures(current: DataFrame, window_days: int = 30, bucket_seconds: i
         F.col("_prev.closed_at").alias("previous_closed_at"),
         days.alias("days_since_previous"),
     )
+
+
+def maintenance_effect(silver: DataFrame, current: DataFrame, days: int = 7) -> DataFrame:
+    """Sensor levels before and after each closed work order at its position.
+
+    For every closed order, readings of its position on the ``days`` calendar
+    days before the closing day and on the ``days`` days after it (UTC; the
+    closing day itself belongs to neither side) give, per side, the reading
+    count, mean temperature and vibration (NaN and NULL skipped) and the
+    share of WARNING readings. Readings are first reduced to one row per
+    position and day; each order then expands to its ``2 * days`` days and
+    joins those rows on (position, day), so a busy position never meets all
+    its orders at once.
+    """
+    from rigpulse.functions.numbers import present_or_null
+
+    temp, vib = present_or_null("temperature"), present_or_null("vibration")
+    daily = silver.groupBy("functional_location", utc_date("timestamp").alias("day")).agg(
+        F.count("*").alias("n"),
+        F.sum(temp).alias("st"),
+        F.count(temp).alias("ct"),
+        F.sum(vib).alias("sv"),
+        F.count(vib).alias("cv"),
+        F.count_if(F.col("equipment_status") == "WARNING").alias("w"),
+    )
+    closed = current.where((F.col("status") == "CLOSED") & F.col("closed_at").isNotNull()).select(
+        "order_id", "functional_location", "order_type", "closed_at", utc_date("closed_at").alias("_cday")
+    )
+    spans = (
+        closed.select("order_id", "functional_location", "_cday", F.explode(F.sequence(F.lit(-days), F.lit(days))).alias("_off"))
+        .where(F.col("_off") != 0)
+        .select("order_id", "functional_location", F.date_add("_cday", F.col("_off")).alias("day"), (F.col("_off") < 0).alias("_before"))
+    )
+    joined = spans.join(daily, ["functional_location", "day"])
+
+    def side(c: str, before: bool):
+        return F.sum(F.when(F.col("_before") == F.lit(before), F.col(c)))
+
+    per_order = joined.groupBy("order_id").agg(
+        *[side(c, b).alias(f"{'b' if b else 'a'}_{c}") for b in (True, False) for c in ("n", "st", "ct", "sv", "cv", "w")]
+    )
+    out = closed.join(per_order, "order_id", "left")
+    cols = []
+    for prefix, name in (("b", "before"), ("a", "after")):
+        n = F.coalesce(F.col(f"{prefix}_n"), F.lit(0)).cast("long")
+        cols += [
+            n.alias(f"{name}_readings"),
+            (F.col(f"{prefix}_st") / F.col(f"{prefix}_ct")).alias(f"{name}_avg_temperature"),
+            (F.col(f"{prefix}_sv") / F.col(f"{prefix}_cv")).alias(f"{name}_avg_vibration"),
+            F.when(n > 0, F.col(f"{prefix}_w") / n).alias(f"{name}_warning_share"),
+        ]
+    return out.select("order_id", "functional_location", "order_type", "closed_at", *cols)

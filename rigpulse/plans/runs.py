@@ -395,6 +395,11 @@ def repeat_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders_ops.repeat_failures(orders_ops.order_current_state(_orders(spark, data_dir)))
 
 
+def maintenance_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor levels in the 7 days before and after each closed work order at its position."""
+    return orders_ops.maintenance_effect(silver(spark, data_dir), orders_ops.order_current_state(_orders(spark, data_dir)))
+
+
 def readings_install_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return asof.readings_install_asof(bronze(spark, data_dir), _register(spark, data_dir))
 
