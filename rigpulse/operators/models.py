@@ -30,7 +30,8 @@ def _finite(c: str) -> Column:
 
 def standardized_sensors(bronze: DataFrame) -> tuple[DataFrame, dict[str, tuple[float, float]]]:
     """Rows with all four sensors finite, each standardized by mean and population deviation."""
-    rows = bronze.where(reduce(lambda a, b: a & b, [_finite(s) for s in SENSORS])).select(*SENSORS)
+    # Stored once: the moments and the standardized points both read it.
+    rows = materialize_table(bronze.where(reduce(lambda a, b: a & b, [_finite(s) for s in SENSORS])).select(*SENSORS), "finite_sensors")
     moments = rows.agg(*[F.avg(s).alias(f"m_{s}") for s in SENSORS], *[F.stddev_pop(s).alias(f"s_{s}") for s in SENSORS]).first()
     scale = {s: (float(moments[f"m_{s}"]), float(moments[f"s_{s}"]) or 1.0) for s in SENSORS}
     z = rows.select(*[((F.col(s) - scale[s][0]) / scale[s][1]).alias(f"{s}_z") for s in SENSORS])

@@ -285,7 +285,7 @@ def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.sensor_zscore_outliers(silver(spark, data_dir))
+    return stats.sensor_zscore_outliers(stored_silver(spark, data_dir))
 
 
 def approx_daily_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,9 +448,10 @@ def daily_stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the daily statistics a late delivery touches and merge them into the stored table."""
     root = work_root(spark, "stats")
     stats_path, readings_path = f"{root}/daily_position_stats", f"{root}/readings"
-    b = bronze(spark, data_dir)
-    corrections.store_daily_stats(stats.daily_position_stats(enrich.silver_enrich(b, DEFAULT_RUN_DATE)), stats_path)
-    corrections.store_readings(b, readings_path)
+    # Readings are stored first and the statistics computed from the stored copy, so cleaning runs once.
+    corrections.store_readings(bronze(spark, data_dir), readings_path)
+    stored = spark.read.parquet(readings_path).select(*BRONZE_COLUMNS)
+    corrections.store_daily_stats(stats.daily_position_stats(enrich.silver_enrich(stored, DEFAULT_RUN_DATE)), stats_path)
     delta = corrections.clean_delivery(_delivery(spark, data_dir))
     merged = corrections.merge_delivery(spark, readings_path, delta)
     return corrections.backfill_daily_stats(spark, stats_path, merged, delta, DEFAULT_RUN_DATE)
@@ -584,7 +585,7 @@ def sensor_operating_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading scored against its equipment type's normal sensor behaviour."""
-    return models.learned_reading_anomalies(silver(spark, data_dir))
+    return models.learned_reading_anomalies(stored_silver(spark, data_dir))
 
 
 def corrective_order_risk(spark: SparkSession, data_dir: str) -> DataFrame:
