@@ -267,3 +267,37 @@ def sensor_zscore_outliers(silver: DataFrame, threshold: float = 3.0, min_values
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def sensor_drift(silver: DataFrame, k: float = 0.5, h: float = 5.0) -> DataFrame:
+    """Slow drifts of a position's daily sensor mean away from its equipment type's level (CUSUM).
+
+    Each (position, type, sensor) series of daily means (NaN and NULL
+    skipped) is standardized by the mean and sample deviation of all daily
+    means of that type and sensor. Two one-sided cumulative sums run over the
+    days, ``S = max(0, S_prev + z - k)`` upwards and the same with ``-z``
+    downwards; a series drifts in a direction on the days its sum exceeds
+    ``h``. The recursion equals the running sum minus its running minimum
+    (floored at 0), so it is a window over the series' days: one row per
+    position and day, never per reading. One row per series and direction
+    that drifts: the first such day, the number of such days and the peak sum.
+    """
+    long = unpivot_sensors(silver, ["functional_location", "equipment_type", "timestamp"]).where(is_present("value"))
+    series = ["functional_location", "equipment_type", "sensor"]
+    daily = long.groupBy(*series, utc_date("timestamp").alias("day")).agg(F.avg("value").alias("daily_mean"))
+    level = materialize(
+        daily.groupBy("equipment_type", "sensor").agg(F.avg("daily_mean").alias("_mu"), F.stddev_samp("daily_mean").alias("_sd"))
+    )
+    z = (F.col("daily_mean") - F.col("_mu")) / F.col("_sd")
+    scored = daily.join(small_side(level), ["equipment_type", "sensor"]).where(F.col("_sd") > 0).withColumn("_z", z)
+    sides = scored.select(*series, "day", F.explode(F.array(
+        F.struct(F.lit("up").alias("direction"), (F.col("_z") - F.lit(k)).alias("x")),
+        F.struct(F.lit("down").alias("direction"), (-F.col("_z") - F.lit(k)).alias("x")),
+    )).alias("_s")).select(*series, "day", "_s.direction", "_s.x")
+    w = Window.partitionBy(*series, "direction").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    running = sides.withColumn("_p", F.sum("x").over(w))
+    cusum = running.withColumn("cusum", F.col("_p") - F.least(F.min("_p").over(w), F.lit(0.0)))
+    alarms = cusum.where(F.col("cusum") > h)
+    return alarms.groupBy(*series, "direction").agg(
+        F.min("day").alias("first_drift_day"), F.count("*").alias("drift_days"), F.max("cusum").alias("peak_cusum")
+    )

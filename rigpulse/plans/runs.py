@@ -276,6 +276,11 @@ def stale_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.stale_positions(bronze(spark, data_dir))
 
 
+def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions whose daily sensor means drift away from their equipment type's level (CUSUM, k = 0.5, h = 5)."""
+    return stats.sensor_drift(silver(spark, data_dir))
+
+
 def sensor_percentiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.sensor_percentiles_by_type(bronze(spark, data_dir))
 

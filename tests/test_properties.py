@@ -256,3 +256,36 @@ def test_repeat_failures_do_not_depend_on_bucket_width(spark):
     narrow = [tuple(r) for r in orders_ops.repeat_failures(current, bucket_seconds=3600).collect()]
     assert_same_rows(narrow, wide)
     assert wide
+
+
+def test_sensor_drift_matches_the_cusum_recursion(spark):
+    from rigpulse.operators import stats
+
+    silver = runs.silver(spark, data_dir("sf0.01"))
+    got = {
+        (r["functional_location"], r["equipment_type"], r["sensor"], r["direction"]): (r["first_drift_day"], r["drift_days"], r["peak_cusum"])
+        for r in stats.sensor_drift(silver).collect()
+    }
+    s = silver.toPandas()
+    long = s.melt(id_vars=["functional_location", "equipment_type", "timestamp"], value_vars=list(SENSORS), var_name="sensor")
+    long = long[long["value"].notna() & np.isfinite(long["value"].astype(float))]
+    long["day"] = pd.to_datetime(long["timestamp"]).dt.date
+    daily = long.groupby(["functional_location", "equipment_type", "sensor", "day"])["value"].mean().rename("m").reset_index()
+    level = daily.groupby(["equipment_type", "sensor"])["m"].agg(["mean", "std"]).reset_index()
+    daily = daily.merge(level, on=["equipment_type", "sensor"])
+    daily = daily[daily["std"] > 0]
+    expected = {}
+    for key, g in daily.sort_values("day").groupby(["functional_location", "equipment_type", "sensor"]):
+        z = ((g["m"] - g["mean"]) / g["std"]).to_numpy()
+        for direction, sign in (("up", 1.0), ("down", -1.0)):
+            total, hits = 0.0, []
+            for day, x in zip(g["day"], sign * z - 0.5):
+                total = max(0.0, total + x)  # the recursion itself
+                if total > 5.0:
+                    hits.append((day, total))
+            if hits:
+                expected[(*key, direction)] = (hits[0][0], len(hits), max(t for _, t in hits))
+    assert expected and set(got) == set(expected)
+    for key, (day, n, peak) in expected.items():
+        assert got[key][0] == day and got[key][1] == n
+        assert got[key][2] == pytest.approx(peak, rel=1e-9)
