@@ -112,3 +112,50 @@ def reading_last_order_asof(
         F.col("_last.opened_at").alias("opened_at"),
         hours_between(F.col("_t"), F.col("_last.opened_at")).alias("hours_since_order"),
     )
+
+
+def register_coverage(bronze: DataFrame, register: DataFrame) -> DataFrame:
+    """Positions where the feed and the asset register disagree about what is installed when.
+
+    Per position: its readings, those at times no registered installation
+    covers (``unregistered_readings``, with the first such time), its
+    installations after collapsing double registrations, and those that
+    never report a reading while installed (``silent_installations``). Only
+    positions with something to repair are returned. Readings are reduced to
+    one row per (position, time) with their count before the interval join,
+    and the join broadcasts the register only when its counted size allows.
+    """
+    from rigpulse.operators.orders import register_dedup
+
+    units = materialize(register_dedup(register).select("install_id", "functional_location", "installed_at", "removed_at"))
+    times = bronze.groupBy("functional_location", "timestamp").agg(F.count("*").alias("_n"))
+    reg = units.select(F.col("functional_location").alias("_fl"), "install_id", "installed_at", "removed_at")
+    cond = (
+        (times["functional_location"] == reg["_fl"])
+        & (reg["installed_at"] <= times["timestamp"])
+        & (reg["removed_at"].isNull() | (times["timestamp"] < reg["removed_at"]))
+    )
+    matched = times.join(small_side(reg), cond, "left").select("functional_location", "timestamp", "_n", "install_id")
+    per_time = matched.groupBy("functional_location", "timestamp").agg(
+        F.max("_n").alias("_n"), F.max(F.col("install_id").isNotNull()).alias("_covered")
+    )
+    reading_side = per_time.groupBy("functional_location").agg(
+        F.sum("_n").alias("readings"),
+        F.sum(F.when(~F.col("_covered"), F.col("_n")).otherwise(0)).alias("unregistered_readings"),
+        F.min(F.when(~F.col("_covered"), F.col("timestamp"))).alias("first_unregistered"),
+    )
+    reporting = matched.where(F.col("install_id").isNotNull()).select("install_id").distinct().withColumn("_reports", F.lit(True))
+    unit_side = units.join(reporting, "install_id", "left").groupBy("functional_location").agg(
+        F.count("*").alias("installations"), F.count_if(F.col("_reports").isNull()).alias("silent_installations")
+    )
+    both = reading_side.join(unit_side, "functional_location", "full_outer")
+    zero = F.lit(0).cast("long")
+    out = both.select(
+        "functional_location",
+        F.coalesce("readings", zero).alias("readings"),
+        F.coalesce("unregistered_readings", zero).alias("unregistered_readings"),
+        "first_unregistered",
+        F.coalesce("installations", zero).alias("installations"),
+        F.coalesce("silent_installations", zero).alias("silent_installations"),
+    )
+    return out.where((F.col("unregistered_readings") > 0) | (F.col("silent_installations") > 0))

@@ -409,6 +409,11 @@ def readings_install_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return asof.readings_install_asof(bronze(spark, data_dir), _register(spark, data_dir))
 
 
+def register_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings no registered installation covers, and installations that never report, per position."""
+    return asof.register_coverage(bronze(spark, data_dir), _register(spark, data_dir))
+
+
 def register_feed_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return asof.register_feed_mismatch(bronze(spark, data_dir), _register(spark, data_dir))
 
