@@ -23,7 +23,7 @@ from rigpulse.functions.numbers import is_present, present_or_null
 from rigpulse.functions.timeparse import epoch_bucket
 from rigpulse.operators.stats import unpivot_sensors
 from rigpulse.schemas import BRONZE_COLUMNS, SENSORS
-from rigpulse.session import materialize, materialize_table, small_side
+from rigpulse.session import materialize, small_side
 
 DAY_SECONDS = 86400
 _B = "_bucket"
@@ -266,17 +266,55 @@ def rolling_temperature_24h(
     """Trailing mean temperature over (t - window, t] at each reading of a position.
 
     Identical readings collapse first; all readings at t are inside the
-    window. The window is the difference of two running totals per
-    position: the total up to t, and the total up to the last time at or
-    before t - window. A look-up point at t - window, contributing nothing,
-    is placed in the same time-ordered stream as the readings, so one
-    bucketed running-sum scan (see the module notes) yields both totals: a
-    busy position is split into as many buckets as its load needs, whatever
-    the window length. Totals are exact decimals, so the subtraction loses
+    window; the mean skips NaN and NULL and ``readings_24h`` counts every row.
+    Ordinary positions are cut into window-wide time slices, each slice also
+    receiving the previous slice's rows as context, so every window lies in
+    one (position, slice) partition. Positions so busy that ``widths`` gives
+    them buckets narrower than the window use running totals instead (see
+    :func:`rolling_by_totals`), which split them as finely as needed.
+    """
+    rows = silver.distinct().select("functional_location", "timestamp", "temperature")
+    if widths is None:
+        return rolling_by_slices(rows, window_hours)
+    busy = small_side(materialize(widths.where(F.col("_width") < window_hours * 3600).select("functional_location")))
+    calm = rows.join(busy, "functional_location", "left_anti")
+    hot = rows.join(busy, "functional_location", "left_semi")
+    return rolling_by_slices(calm, window_hours).unionByName(rolling_by_totals(hot, window_hours, bucket_seconds, widths))
+
+
+def rolling_by_slices(rows: DataFrame, window_hours: int = 24) -> DataFrame:
+    """The trailing mean by window-wide slices with the previous slice as context (rows read twice)."""
+    width = window_hours * 3600
+    b = rows.withColumn("_own", epoch_bucket("timestamp", width))
+    spread = b.withColumn("_slot", F.explode(F.array(F.col("_own"), F.col("_own") + 1)))
+    span = window_hours * 3_600_000_000 - 1
+    w = Window.partitionBy("functional_location", "_slot").orderBy(F.unix_micros("timestamp")).rangeBetween(-span, 0)
+    out = spread.select(
+        "functional_location",
+        "timestamp",
+        "temperature",
+        "_own",
+        "_slot",
+        F.avg(present_or_null("temperature")).over(w).alias("avg_temperature_24h"),
+        F.count("*").over(w).alias("readings_24h"),
+    )
+    return out.where(F.col("_own") == F.col("_slot")).select(
+        "functional_location", "timestamp", "temperature", "avg_temperature_24h", "readings_24h"
+    )
+
+
+def rolling_by_totals(
+    rows: DataFrame, window_hours: int = 24, bucket_seconds: int = DAY_SECONDS, widths: DataFrame | None = None
+) -> DataFrame:
+    """The trailing mean as a difference of two running totals per position.
+
+    The total up to t minus the total up to the last time at or before
+    t - window. A look-up point at t - window, contributing nothing, is
+    placed in the same time-ordered stream as the readings, so one bucketed
+    running-sum scan (see the module notes) yields both totals, whatever the
+    bucket widths. Totals are exact decimals, so the subtraction loses
     nothing.
     """
-    # Computed once into a narrow table: the scan below reads it from several branches.
-    rows = materialize_table(silver.distinct().select("functional_location", "timestamp", "temperature"), "rolling_rows")
     present = present_or_null("temperature").cast(EXACT_SUM)
     per_time = rows.groupBy("functional_location", "timestamp").agg(
         F.sum(present).alias("_s"), F.count(present).alias("_c"), F.count("*").alias("_r")

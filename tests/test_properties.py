@@ -289,3 +289,15 @@ def test_sensor_drift_matches_the_cusum_recursion(spark):
     for key, (day, n, peak) in expected.items():
         assert got[key][0] == day and got[key][1] == n
         assert got[key][2] == pytest.approx(peak, rel=1e-9)
+
+
+def test_both_trailing_mean_methods_agree_on_every_position(spark):
+    from rigpulse.operators import sequence
+    from tests.helpers import assert_same_rows
+
+    silver = runs.silver(spark, data_dir("sf0.001"))
+    rows = silver.distinct().select("functional_location", "timestamp", "temperature")
+    widths = sequence.position_bucket_widths(silver, bucket_rows=2)
+    by_slices = [tuple(r) for r in sequence.rolling_by_slices(rows).collect()]
+    by_totals = [tuple(r) for r in sequence.rolling_by_totals(rows, widths=widths).collect()]
+    assert_same_rows(by_totals, by_slices)
