@@ -88,7 +88,9 @@ def merge_delivery(spark: SparkSession, path: str, delta_clean: DataFrame) -> Da
 
 def _representative(df: DataFrame, cols: list[str]) -> Column:
     """Struct of ``cols`` from the row with the greatest temperature, NULLs last."""
-    return F.max(F.struct(F.col("temperature").isNotNull().alias("_tn"), *[F.col(c) for c in cols]))
+    return F.max(
+        F.struct(F.col("temperature").isNotNull().alias("_tn"), F.col("temperature").alias("_temp"), *[F.col(c) for c in cols])
+    )
 
 
 def delta_corrections_audit(bronze: DataFrame, delta_clean: DataFrame) -> DataFrame:

@@ -188,3 +188,24 @@ def test_null_natural_key_gets_a_row_but_no_match(spark):
     assert loc.where(F.col("region").isNull()).count() == 1
     fact = star_ops.fact_measurements(silver, loc, star_ops.dim_equipment(silver))
     assert fact.first()["location_id"] is None
+
+
+def test_snapshot_diff_compares_the_hottest_row_of_an_identity(spark):
+    from rigpulse.operators import corrections
+
+    t = dt.datetime(2024, 2, 1, 10, 0)
+    schema = "functional_location string, timestamp timestamp, temperature double, equipment_status string, maintenance_needed string"
+    # Two different old rows share an identity; the hotter one is NORMAL/NO, the cooler one WARNING/YES.
+    old = spark.createDataFrame(
+        [("TST-1", t, 99.0, "NORMAL", "NO"), ("TST-1", t, 50.0, "WARNING", "YES"), ("TST-2", t, None, "WARNING", "NO"),
+         ("TST-2", t, 10.0, "NORMAL", "NO")],
+        schema,
+    )
+    new = spark.createDataFrame([("TST-1", t, 99.0, "NORMAL", "NO"), ("TST-2", t, 10.0, "NORMAL", "NO")], schema)
+    # The hottest row (NULLs last) stands for its identity on each side, so nothing changed.
+    assert corrections.silver_snapshot_diff(old, new).count() == 0
+    hotter_warning = new.union(spark.createDataFrame([("TST-1", t, 120.0, "WARNING", "YES")], schema))
+    rows = corrections.silver_snapshot_diff(old, hotter_warning).collect()
+    assert [(r["functional_location"], r["change"], r["old_status"], r["new_status"]) for r in rows] == [
+        ("TST-1", "flag_changed", "NORMAL", "WARNING")
+    ]
