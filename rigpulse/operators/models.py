@@ -105,18 +105,10 @@ def _warm_start(pts: DataFrame, cent: np.ndarray, seed: int) -> np.ndarray:
     return _lloyd_local(np.array([[float(r[c]) for c in cols] for r in sample]), cent)
 
 
-def kmeans_fixed_point(z: DataFrame, k: int = 4, seed: int = 17, max_iter: int = 200) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd iterations until the assignment stops changing; returns (centroids, sizes).
-
-    The centroids are first converged on a bounded sample, then each
-    iteration is one distributed pass over all points (assign, then a
-    partially aggregated ``groupBy`` on the cluster); the points are
-    materialized once. An emptied cluster is re-seeded with the point
-    farthest from its centroid.
-    """
+def _lloyd_passes(pts: DataFrame, cent: np.ndarray, max_iter: int) -> tuple[np.ndarray, np.ndarray]:
+    """Plain Lloyd iterations, one full pass each; an emptied cluster is re-seeded with the farthest point."""
     cols = [f"{s}_z" for s in SENSORS]
-    pts = materialize_table(z.select(*cols), "kmeans_points")
-    cent = _warm_start(pts, _initial_centroids(pts, k, seed), seed)
+    k = len(cent)
     sizes = np.zeros(k, dtype=np.int64)
     for _ in range(max_iter):
         stats = pts.withColumn("cluster", _assign(cent)).groupBy("cluster").agg(F.count("*").alias("n"), *[F.avg(c).alias(c) for c in cols]).collect()
@@ -137,6 +129,83 @@ def kmeans_fixed_point(z: DataFrame, k: int = 4, seed: int = 17, max_iter: int =
     return cent, sizes
 
 
+def _margin_table(pts: DataFrame, cent: np.ndarray, parts: int) -> DataFrame:
+    """Each point with its nearest centroid ``a`` and margin ``m`` (second-nearest minus nearest distance).
+
+    Stored sorted by margin, so Parquet row-group statistics let a filter on
+    ``m`` skip every group of points far from any boundary.
+    """
+    cols = [f"{s}_z" for s in SENSORS]
+    sq = [reduce(lambda a, b: a + b, [(F.col(c) - F.lit(float(v[j]))) ** 2 for j, c in enumerate(cols)]) for v in cent]
+    ordered = F.array_sort(F.array(*sq))
+    margin = F.sqrt(ordered[1]) - F.sqrt(ordered[0])
+    table = pts.select(*cols, _assign(cent).alias("a"), margin.alias("m"))
+    return materialize_table(table.repartitionByRange(parts, "m").sortWithinPartitions("m"), "kmeans_margins")
+
+
+def _sums_by(df: DataFrame, keys: list[str]) -> list:
+    cols = [f"{s}_z" for s in SENSORS]
+    return df.groupBy(*keys).agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in cols]).collect()
+
+
+def kmeans_fixed_point(
+    z: DataFrame, k: int = 4, seed: int = 17, max_iter: int = 200, rescan_fraction: float = 0.5
+) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd iterations until the assignment stops changing; returns (centroids, sizes).
+
+    The centroids are first converged on a bounded sample. Then one full
+    pass stores every point's nearest centroid and its margin (distance to
+    the second-nearest minus distance to the nearest), sorted by margin.
+    When the centroids have since moved by at most D, a point whose margin
+    exceeds 2 D keeps its nearest centroid (triangle inequality), so each
+    later iteration re-assigns only the points with a smaller margin, a
+    prefix of the stored table, and corrects the per-cluster sums by the few
+    that moved. The result is the exact fixed point the full passes would
+    reach. Once more than ``rescan_fraction`` of the points would need a
+    look, the margins are stored afresh. If a cluster empties, plain full
+    passes with re-seeding take over.
+    """
+    cols = [f"{s}_z" for s in SENSORS]
+    pts = materialize_table(z.select(*cols), "kmeans_points")
+    total = pts.count()
+    parts = max(1, int(pts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    cent = _warm_start(pts, _initial_centroids(pts, k, seed), seed)
+
+    def rescan(at: np.ndarray):
+        table = _margin_table(pts, at, parts)
+        sums, counts = np.zeros((k, len(cols))), np.zeros(k, dtype=np.int64)
+        for r in _sums_by(table, ["a"]):
+            sums[r["a"]] = [r[c] for c in cols]
+            counts[r["a"]] = r["n"]
+        return table, at.copy(), sums, counts
+
+    table, then, base_sums, base_counts = rescan(cent)
+    sums, counts = base_sums.copy(), base_counts.copy()
+    for _ in range(max_iter):
+        if (counts == 0).any():
+            return _lloyd_passes(pts, cent, max_iter)
+        new = sums / counts[:, None]
+        if np.allclose(new, cent, rtol=1e-12, atol=1e-12):
+            return new, counts
+        cent = new
+        # Slack keeps the bound safe against rounding in the stored margins.
+        bound = 2.0 * float(np.linalg.norm(cent - then, axis=1).max()) * (1 + 1e-9) + 1e-12
+        moves = _sums_by(table.where(F.col("m") <= F.lit(bound)).withColumn("c", _assign(cent)), ["a", "c"])
+        if sum(r["n"] for r in moves) > rescan_fraction * total:
+            table, then, base_sums, base_counts = rescan(cent)
+            sums, counts = base_sums.copy(), base_counts.copy()
+            continue
+        sums, counts = base_sums.copy(), base_counts.copy()
+        for r in moves:
+            if r["a"] != r["c"]:
+                v = np.array([r[c] for c in cols])
+                sums[r["a"]] -= v
+                sums[r["c"]] += v
+                counts[r["a"]] -= r["n"]
+                counts[r["c"]] += r["n"]
+    return cent, counts
+
+
 def sensor_operating_clusters(bronze: DataFrame, k: int = 4, seed: int = 17) -> DataFrame:
     """Operating regimes: k-means (k=4) over standardized sensors, one row per cluster."""
     z, _scale = standardized_sensors(bronze)
