@@ -101,3 +101,26 @@ def test_flags_follow_the_rules(spark, rows):
     assert len(got) == len(rows)
     for i, r in enumerate(rows):
         assert got[f"TST-0001-PMP-{i:05d}"] == expected_flags(r), r
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["A", "B", "b", None]), st.integers(min_value=-3, max_value=3) | st.none()),
+        min_size=0,
+        max_size=60,
+    ),
+    st.integers(min_value=1, max_value=9),
+)
+def test_sequential_ids_are_dense_unique_and_partition_free(spark, rows, parts):
+    from rigpulse.operators.keys import sequential_ids
+
+    df = spark.createDataFrame(rows, "k string, v int")
+    one = sorted(map(tuple, sequential_ids(df.repartition(1), "id", ["k", "v"], num_partitions=3).collect()), key=repr)
+    many = sorted(map(tuple, sequential_ids(df.repartition(parts), "id", ["k", "v"], num_partitions=parts).collect()), key=repr)
+    assert one == many
+    assert sorted(r[2] for r in one) == list(range(len(rows)))
+    # Ids follow the order of the natural key, NULLs first.
+    ordered = sorted(one, key=lambda r: r[2])
+    keys = [((r[0] is not None, r[0] or ""), (r[1] is not None, r[1] or 0)) for r in ordered]
+    assert keys == sorted(keys)
