@@ -6,10 +6,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension, in rows, that a join may broadcast. Dimensions are
-# counted after they are materialized, so the check costs a metadata-sized job.
+# Largest table a join may broadcast: at most this many rows and about this many bytes, the
+# bytes estimated from the counted rows and the schema (see :func:`estimated_row_bytes`).
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+
+# Bytes assumed per value of a type when sizing a broadcast; text is taken generously.
+_VALUE_BYTES = {"string": 64, "binary": 64, "boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4}
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -62,12 +67,27 @@ def materialize_table(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``limit`` rows.
+def estimated_row_bytes(schema: T.StructType) -> int:
+    """A generous estimate of one row's in-memory size, from its column types (nested types included)."""
+
+    def size(dt: T.DataType) -> int:
+        if isinstance(dt, T.StructType):
+            return sum(size(f.dataType) for f in dt.fields) + 8
+        if isinstance(dt, (T.ArrayType, T.MapType)):
+            return 256
+        return _VALUE_BYTES.get(dt.typeName(), 8)
+
+    return size(schema) + 16
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only if its counted size is within both limits.
 
-    The caller passes a materialized frame, so counting it is cheap. Above the
-    limit the frame is returned unmarked and Spark picks a shuffled join, with
-    adaptive execution splitting skewed partitions.
+    The caller passes a materialized frame, so counting it is cheap; the
+    byte size is the count times :func:`estimated_row_bytes`. Above either
+    limit the frame is returned unmarked and Spark picks a shuffled join,
+    with adaptive execution splitting skewed partitions.
     """
     n = df.count()
-    return F.broadcast(df) if n <= limit else df
+    fits = n <= limit and n * estimated_row_bytes(df.schema) <= byte_limit
+    return F.broadcast(df) if fits else df
