@@ -59,3 +59,9 @@ def test_readback_scans_only_the_columns_it_needs(spark):
 def test_no_python_evaluation(spark, job):
     plan = plan_of(getattr(runs, job)(spark, data_dir("sf0.001")))
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|PythonUDF|FlatMapGroupsInPandas|MapInPandas", plan)
+
+
+def test_preview_is_a_top_n_without_a_global_sort(spark):
+    plan = plan_of(runs.readings_preview(spark, data_dir("sf0.001")))
+    assert "TakeOrderedAndProject" in plan
+    assert "rangepartitioning" not in plan
