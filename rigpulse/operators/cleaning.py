@@ -94,6 +94,9 @@ def bronze_quarantine(raw: DataFrame) -> DataFrame:
     is tagged with a unique id, the smallest id per distinct row is found by a
     partially aggregated ``groupBy``, and the rows are joined back on the row
     values, a join that adaptive execution splits when one row has many copies.
+    The ids follow the input's partitioning and are computed in both uses,
+    so ``raw`` must be a scan of stored files (as the feed is) or a
+    materialized frame, never the output of a shuffle.
     """
     base = raw.select(*FEED_COLUMNS)
     parsed = {c: parse_feed_time(c) for c in TIME_COLUMNS}
