@@ -124,3 +124,53 @@ def test_sequential_ids_are_dense_unique_and_partition_free(spark, rows, parts):
     ordered = sorted(one, key=lambda r: r[2])
     keys = [((r[0] is not None, r[0] or ""), (r[1] is not None, r[1] or 0)) for r in ordered]
     assert keys == sorted(keys)
+
+
+series_row = st.tuples(
+    st.sampled_from(["P-1", "P-2", "P-3"]),
+    st.integers(min_value=0, max_value=3 * 24 * 60),  # minute of a three-day span; repeats likely
+    st.booleans(),
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(series_row, min_size=1, max_size=80), st.integers(min_value=1, max_value=6))
+def test_bucketed_scans_match_brute_force_on_generated_series(spark, rows, per_bucket):
+    from rigpulse.operators import sequence
+
+    start = dt.datetime(2024, 1, 1)
+    data = [
+        (p, start + dt.timedelta(minutes=m), "WARNING" if w else "NORMAL", float(m % 97), float(m % 13))
+        for p, m, w in rows
+    ]
+    silver = spark.createDataFrame(
+        data, "functional_location string, timestamp timestamp, equipment_status string, temperature double, vibration double"
+    )
+    widths = sequence.position_bucket_widths(silver, bucket_rows=per_bucket)
+
+    got = sorted(tuple(r) for r in sequence.status_transitions(silver, widths=widths).collect())
+    expected = []
+    for p in sorted({r[0] for r in data}):
+        by_time = {}
+        for q, t, s, _, _ in data:
+            if q == p:
+                by_time[t] = "WARNING" if s == "WARNING" or by_time.get(t) == "WARNING" else "NORMAL"
+        times = sorted(by_time)
+        expected += [(p, t1, by_time[t0], by_time[t1]) for t0, t1 in zip(times, times[1:]) if by_time[t0] != by_time[t1]]
+    assert got == sorted(expected)
+
+    episodes = sorted((r[0], r[1], r[2], r[3]) for r in sequence.warning_episodes(silver, widths=widths).collect())
+    expected_episodes = []
+    for p in sorted({r[0] for r in data}):
+        warn = sorted({(t, temp, vib) for q, t, s, temp, vib in data if q == p and s == "WARNING"})
+        current = None
+        for t, _, _ in warn:
+            if current and t - current[1] <= dt.timedelta(hours=6):
+                current = (current[0], t, current[2] + 1)
+            else:
+                if current:
+                    expected_episodes.append((p, *current))
+                current = (t, t, 1)
+        if current:
+            expected_episodes.append((p, *current))
+    assert episodes == sorted(expected_episodes)
