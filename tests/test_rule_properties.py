@@ -174,3 +174,36 @@ def test_bucketed_scans_match_brute_force_on_generated_series(spark, rows, per_b
         if current:
             expected_episodes.append((p, *current))
     assert episodes == sorted(expected_episodes)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.sampled_from(["P-1", "P-2"]), st.integers(min_value=0, max_value=40)), min_size=1, max_size=40),
+    st.lists(
+        st.tuples(st.sampled_from(["P-1", "P-2", "P-9"]), st.integers(min_value=0, max_value=40), st.integers(min_value=1, max_value=30)),
+        min_size=0,
+        max_size=15,
+        unique_by=lambda o: o[2],
+    ),
+    st.integers(min_value=1, max_value=4),
+)
+def test_as_of_orders_match_brute_force(spark, readings, orders, per_bucket):
+    from rigpulse.operators import asof, sequence
+
+    start = dt.datetime(2024, 1, 1)
+    hour = dt.timedelta(hours=1)
+    bronze = spark.createDataFrame(
+        [(p, start + h * hour) for p, h in readings], "functional_location string, timestamp timestamp"
+    )
+    current = spark.createDataFrame(
+        [(o, p, start + h * hour, "Corrective") for p, h, o in orders],
+        "order_id long, functional_location string, opened_at timestamp, order_type string",
+    )
+    widths = sequence.position_bucket_widths(bronze, bucket_rows=per_bucket)
+    got = sorted((r[0], r[1], r[2]) for r in asof.reading_last_order_asof(bronze, current, widths=widths).collect())
+    expected = []
+    for p, h in readings:
+        t = start + h * hour
+        match = [(start + oh * hour, o) for q, oh, o in orders if q == p and start + oh * hour <= t]
+        expected.append((p, t, max(match)[1] if match else None))
+    assert got == sorted(expected, key=lambda r: (r[0], r[1], -1 if r[2] is None else r[2]))
