@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigpulse.functions.timeparse import days_between, utc_date, utc_month_start
@@ -53,20 +53,32 @@ def order_current_state(log: DataFrame, seen: DataFrame | None = None) -> DataFr
     ).select(*ORDER_COLUMNS, "revisions", "_revisions")
 
 
+# Revisions per bucket of the ordered scan over one order's revisions.
+REVISION_BUCKET = 1024
+
+
 def order_status_history(log: DataFrame) -> DataFrame:
     """Status periods of each order: one row per revision, valid until the next revision.
 
-    An order has few revisions, so a window per order is small.
+    Each revision's period ends where the next revision of its order starts.
+    The next revision is found by the bucketed scan of the reading analyses
+    (buckets of ``REVISION_BUCKET`` revision numbers), and the current
+    revision by a partially aggregated maximum, so even an order with an
+    enormous number of revisions is never handled whole by one task.
     """
+    from rigpulse.operators.sequence import carry_neighbours
+
     rows = log.select("order_id", "revision", "status", "updated_at").distinct()
-    w = Window.partitionBy("order_id").orderBy("revision")
-    return rows.select(
+    bucketed = rows.withColumn("_bucket", F.floor(F.col("revision") / F.lit(REVISION_BUCKET)).cast("long"))
+    scanned = carry_neighbours(bucketed, ["order_id"], [F.col("revision")], {"next": F.struct("revision", "updated_at")})
+    latest = rows.groupBy("order_id").agg(F.max("revision").alias("_last"))
+    return scanned.join(latest, "order_id").select(
         "order_id",
         "revision",
         "status",
         F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(w).alias("valid_to"),
-        (F.col("revision") == F.max("revision").over(Window.partitionBy("order_id"))).alias("is_current"),
+        F.col("_n_next.updated_at").alias("valid_to"),
+        (F.col("revision") == F.col("_last")).alias("is_current"),
     )
 
 

@@ -301,3 +301,13 @@ def test_both_trailing_mean_methods_agree_on_every_position(spark):
     by_slices = [tuple(r) for r in sequence.rolling_by_slices(rows).collect()]
     by_totals = [tuple(r) for r in sequence.rolling_by_totals(rows, widths=widths).collect()]
     assert_same_rows(by_totals, by_slices)
+
+
+def test_order_history_does_not_depend_on_revision_buckets(spark, monkeypatch):
+    from tests.helpers import assert_same_rows
+
+    log = runs._orders(spark, data_dir("sf0.01"))
+    wide = [tuple(r) for r in orders_ops.order_status_history(log).collect()]
+    monkeypatch.setattr(orders_ops, "REVISION_BUCKET", 2)
+    narrow = [tuple(r) for r in orders_ops.order_status_history(log).collect()]
+    assert_same_rows(narrow, wide)
