@@ -12,7 +12,7 @@ import datetime as dt
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigpulse.functions.numbers import is_present, present_or_null
@@ -354,7 +354,8 @@ def corrective_order_risk(
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="_score").evaluate(
         test.withColumn("_score", score)
     )
-    latest = feats.withColumn("_last", F.max("day").over(Window.partitionBy("functional_location"))).where(F.col("day") == F.col("_last"))
+    last_day_of = feats.groupBy("functional_location").agg(F.max("day").alias("_last"))
+    latest = feats.join(last_day_of, "functional_location").where(F.col("day") == F.col("_last"))
     scored = latest.select("functional_location", F.col("day").alias("as_of_day"), score.alias("risk_score"))
     return scored, {"held_out_auc": auc, "train_rows": train.count(), "test_rows": test.count(), "cutoff": cutoff}
 
