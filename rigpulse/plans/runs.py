@@ -43,10 +43,12 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned readings of the feed in ``data_dir`` (lazy)."""
     return cleaning.bronze_clean(feed(spark, data_dir))
 
 
 def silver(spark: SparkSession, data_dir: str, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    """Cleaned readings with age, status and maintenance flag as of ``as_of`` (lazy)."""
     return enrich.silver_enrich(bronze(spark, data_dir), as_of)
 
 
@@ -103,19 +105,23 @@ def _star(spark: SparkSession, data_dir: str, match: str = "model", fractional_q
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct (country, region) of silver with a unique, partition-independent key."""
     return star_ops.dim_location(silver(spark, data_dir))
 
 
 def dim_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct (equipment_type, manufacturer) of silver with a unique, partition-independent key."""
     return star_ops.dim_equipment(silver(spark, data_dir))
 
 
 def equipment_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which equipment model was installed at which position when, keyed by the equipment dimension."""
     s = stored_silver(spark, data_dir)
     return star_ops.equipment_bridge(s, star_ops.dim_equipment(s))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar and April-start fiscal attributes of every observed last-maintenance day."""
     return star_ops.dim_date(silver(spark, data_dir))
 
 
@@ -125,6 +131,7 @@ def dim_date_literal_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fact row per silver reading with its location and equipment keys and its flags."""
     s = stored_silver(spark, data_dir)
     return star_ops.fact_measurements(s, star_ops.dim_location(s), star_ops.dim_equipment(s))
 
@@ -139,6 +146,7 @@ def fact_measurements_by_position(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each of the five star tables, as one small table."""
     return star_ops.table_counts(_star(spark, data_dir).tables())
 
 
@@ -243,26 +251,32 @@ def daily_position_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warning_rate_by_type_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of warning readings and maintenance flags per equipment type and manufacturer."""
     return stats.warning_rate_by_type_month(silver(spark, data_dir))
 
 
 def location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, warnings and positions by country and region, with country subtotals and a grand total."""
     return stats.location_rollup(silver(spark, data_dir))
 
 
 def status_flag_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each (status, maintenance flag) pair per equipment type."""
     return stats.status_flag_crosstab(silver(spark, data_dir))
 
 
 def top_warning_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 positions with the most warning readings, for the maintenance planner."""
     return stats.top_warning_positions(silver(spark, data_dir), k=20)
 
 
 def position_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest reading of every position with its flags: the current health board."""
     return stats.position_latest_status(silver(spark, data_dir))
 
 
 def equipment_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions and those needing maintenance per equipment type and whole years of age."""
     return stats.equipment_age_profile(silver(spark, data_dir))
 
 
@@ -273,6 +287,7 @@ def fiscal_maintenance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions silent for more than 72 hours before the end of the feed."""
     return stats.stale_positions(bronze(spark, data_dir))
 
 
@@ -282,22 +297,27 @@ def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_percentiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact p50, p95 and p99 of each sensor per equipment type, the basis for rule limits."""
     return stats.sensor_percentiles_by_type(bronze(spark, data_dir))
 
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-pass approximate p50, p95 and p99 of each sensor per equipment type."""
     return stats.approx_sensor_quantiles(bronze(spark, data_dir))
 
 
 def sensor_zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings more than three standard deviations from their position's own level, per sensor."""
     return stats.sensor_zscore_outliers(stored_silver(spark, data_dir))
 
 
 def approx_daily_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct reporting positions per day (HyperLogLog), with exact reading counts."""
     return sketches.approx_daily_positions(bronze(spark, data_dir))
 
 
 def heavy_hitter_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions producing at least 1% of all readings: the hot keys that skew joins."""
     return sketches.heavy_hitter_positions(bronze(spark, data_dir), share=0.01)
 
 
@@ -324,26 +344,32 @@ def bucket_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of equipment status at a position, in reading-time order."""
     return sequence.status_transitions(silver(spark, data_dir), widths=bucket_widths(spark, data_dir))
 
 
 def warning_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each position's warning readings grouped into episodes separated by quiet gaps over 6 hours."""
     return sequence.warning_episodes(silver(spark, data_dir), widths=bucket_widths(spark, data_dir))
 
 
 def flatline_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stuck sensors: runs of at least 5 identical consecutive values at one position."""
     return sequence.flatline_sensors(bronze(spark, data_dir), widths=bucket_widths(spark, data_dir))
 
 
 def sensor_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing sensor values filled by straight-line interpolation between a position's neighbouring readings."""
     return sequence.sensor_gap_fill(bronze(spark, data_dir), widths=bucket_widths(spark, data_dir))
 
 
 def rolling_temperature_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 24-hour mean temperature at each reading of a position."""
     return sequence.rolling_temperature_24h(silver(spark, data_dir), widths=bucket_widths(spark, data_dir))
 
 
 def equipment_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of which equipment model stood at each position, as seen in the feed."""
     return sequence.equipment_history_scd2(bronze(spark, data_dir))
 
 
@@ -373,14 +399,17 @@ def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status periods of every work order: when it entered and left each status."""
     return orders_ops.order_status_history(_orders(spark, data_dir))
 
 
 def register_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The asset register with double registrations of one installation collapsed to one row."""
     return orders_ops.register_dedup(_register(spark, data_dir))
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open work orders per site at the end of each day of the quarter."""
     log = _orders(spark, data_dir)
     return orders_ops.open_order_backlog(
         orders_ops.order_status_history(log), orders_ops.order_current_state(log), _register(spark, data_dir)
@@ -388,10 +417,12 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def maintenance_cost_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed work-order cost per region, month closed and order type."""
     return orders_ops.maintenance_cost_by_region(orders_ops.order_current_state(_orders(spark, data_dir)), _register(spark, data_dir))
 
 
 def mtbf_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean days between corrective work orders per equipment type and manufacturer."""
     return orders_ops.mtbf_by_model(orders_ops.order_current_state(_orders(spark, data_dir)), _register(spark, data_dir))
 
 
@@ -406,6 +437,7 @@ def maintenance_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_install_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading with the registered installation valid at its time."""
     return asof.readings_install_asof(bronze(spark, data_dir), _register(spark, data_dir))
 
 
@@ -415,10 +447,12 @@ def register_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_feed_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions whose readings name a model the register does not show at that time."""
     return asof.register_feed_mismatch(bronze(spark, data_dir), _register(spark, data_dir))
 
 
 def reading_last_order_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading with the latest work order opened at its position at or before it."""
     return asof.reading_last_order_asof(
         bronze(spark, data_dir), orders_ops.order_current_state(_orders(spark, data_dir)), widths=bucket_widths(spark, data_dir)
     )
@@ -440,6 +474,7 @@ def delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delta_corrections_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings the later delivery changed, with sensor values before and after."""
     return corrections.delta_corrections_audit(bronze(spark, data_dir), corrections.clean_delivery(_delivery(spark, data_dir)))
 
 
@@ -468,6 +503,7 @@ def daily_stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_delivery_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed and the later delivery read as one table despite their schema drift."""
     return corrections.merged_delivery_scan(feed(spark, data_dir), _delivery(spark, data_dir))
 
 
@@ -475,6 +511,7 @@ def merged_delivery_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed column: rows, missing, malformed and distinct values."""
     return profile.feed_quality_profile(feed(spark, data_dir))
 
 
