@@ -207,3 +207,39 @@ def test_as_of_orders_match_brute_force(spark, readings, orders, per_bucket):
         match = [(start + oh * hour, o) for q, oh, o in orders if q == p and start + oh * hour <= t]
         expected.append((p, t, max(match)[1] if match else None))
     assert got == sorted(expected, key=lambda r: (r[0], r[1], -1 if r[2] is None else r[2]))
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["P-1", "P-2"]),
+            st.integers(min_value=0, max_value=96).map(lambda h: h * 30),  # half-hour steps: exact 24-hour gaps occur
+            st.one_of(st.none(), st.just(float("nan")), st.integers(min_value=20, max_value=120).map(float)),
+        ),
+        min_size=1,
+        max_size=60,
+    ),
+    st.integers(min_value=1, max_value=5),
+)
+def test_trailing_mean_matches_brute_force(spark, rows, per_bucket):
+    from rigpulse.operators import sequence
+
+    start = dt.datetime(2024, 1, 1)
+    data = [(p, start + dt.timedelta(minutes=m), t) for p, m, t in rows]
+    frame = spark.createDataFrame(data, "functional_location string, timestamp timestamp, temperature double").distinct()
+    distinct_rows = {(p, t, None if v is None else ("nan" if math.isnan(v) else v)) for p, t, v in data}
+    expected = []
+    for p, t, v in distinct_rows:
+        window = [w for q, s, w in distinct_rows if q == p and t - dt.timedelta(hours=24) < s <= t]
+        present = [w for w in window if w is not None and w != "nan"]
+        expected.append((p, t, sum(present) / len(present) if present else None, len(window)))
+    widths = sequence.position_bucket_widths(frame, bucket_rows=per_bucket)
+    for got_rows in (sequence.rolling_by_slices(frame), sequence.rolling_by_totals(frame, widths=widths)):
+        got = [(r[0], r[1], r[3], r[4]) for r in got_rows.collect()]
+        assert len(got) == len(expected)
+        exp = {(p, t): (a, n) for p, t, a, n in expected}
+        for p, t, a, n in got:
+            ea, en = exp[(p, t)]
+            assert n == en
+            assert (a is None and ea is None) or abs(a - ea) <= 1e-9 * max(1.0, abs(ea))
