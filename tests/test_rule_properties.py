@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -243,3 +245,59 @@ def test_trailing_mean_matches_brute_force(spark, rows, per_bucket):
             ea, en = exp[(p, t)]
             assert n == en
             assert (a is None and ea is None) or abs(a - ea) <= 1e-9 * max(1.0, abs(ea))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["P-1", "P-2"]),
+            st.integers(min_value=0, max_value=200),
+            st.one_of(st.none(), st.just(float("nan")), st.integers(min_value=0, max_value=100).map(float)),
+        ),
+        min_size=1,
+        max_size=50,
+    ),
+    st.integers(min_value=1, max_value=4),
+)
+def test_gap_fill_matches_brute_force_interpolation(spark, rows, per_bucket):
+    from rigpulse.operators import sequence
+    from rigpulse.schemas import BRONZE_SCHEMA
+
+    start = dt.datetime(2024, 1, 1)
+    base = dict(equipment_type="PUMP", manufacturer="ACME", installation_date=start, country="NORWAY", region="NORTH SEA",
+                pressure=1.0, vibration=1.0, flow_rate=1.0, last_maintenance_date=start, maintenance_type="Preventive",
+                days_since_last_maintenance=1, year=2024, month=1, day=1, hour=0, equipment_age=1, efficiency=1.0,
+                anomaly_score=0.5)
+    data = [
+        tuple({**base, "timestamp": start + dt.timedelta(minutes=10 * m), "functional_location": p, "temperature": v}[f.name]
+              for f in BRONZE_SCHEMA.fields)
+        for p, m, v in rows
+    ]
+    bronze = spark.createDataFrame(data, BRONZE_SCHEMA)
+    widths = sequence.position_bucket_widths(bronze, bucket_rows=per_bucket)
+    got = {(r["functional_location"], r["timestamp"], r["temperature"] if r["temperature"] is None or not math.isnan(r["temperature"]) else "nan")
+           for r in bronze.collect()}  # the input rows, for the count
+    filled = sequence.sensor_gap_fill(bronze, widths=widths).collect()
+    assert len(filled) == len(got)
+
+    def present(v):
+        return v is not None and not math.isnan(v)
+
+    for r in filled:
+        p, t = r["functional_location"], r["timestamp"]
+        same = [(start + dt.timedelta(minutes=10 * m), v) for q, m, v in rows if q == p]
+        if r["filled"] == 0 and present(r["temperature"]):
+            # A present reading keeps its own value.
+            assert r["temperature"] in [v for s, v in same if s == t and present(v)]
+            continue
+        before = [s for s, v in same if s < t and present(v)]
+        after = [s for s, v in same if s > t and present(v)]
+        if not before or not after:
+            assert r["temperature"] is None and r["filled"] == 0
+            continue
+        t1, t2 = max(before), min(after)
+        v1 = np.mean([v for s, v in same if s == t1 and present(v)])
+        v2 = np.mean([v for s, v in same if s == t2 and present(v)])
+        expect = v1 + (v2 - v1) * (t - t1).total_seconds() / (t2 - t1).total_seconds()
+        assert r["filled"] == 1 and abs(r["temperature"] - expect) <= 1e-9 * max(1.0, abs(expect))
