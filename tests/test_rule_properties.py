@@ -301,3 +301,57 @@ def test_gap_fill_matches_brute_force_interpolation(spark, rows, per_bucket):
         v2 = np.mean([v for s, v in same if s == t2 and present(v)])
         expect = v1 + (v2 - v1) * (t - t1).total_seconds() / (t2 - t1).total_seconds()
         assert r["filled"] == 1 and abs(r["temperature"] - expect) <= 1e-9 * max(1.0, abs(expect))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["P-1", "P-2"]),
+            st.integers(min_value=0, max_value=40),
+            st.one_of(st.none(), st.just(float("nan")), st.sampled_from([1.0, 2.0])),
+        ),
+        min_size=1,
+        max_size=60,
+    ),
+    st.integers(min_value=1, max_value=4),
+)
+def test_flatline_runs_match_brute_force(spark, rows, per_bucket):
+    from rigpulse.operators import sequence
+    from rigpulse.schemas import BRONZE_SCHEMA
+
+    start = dt.datetime(2024, 1, 1)
+    base = dict(equipment_type="PUMP", manufacturer="ACME", installation_date=start, country="NORWAY", region="NORTH SEA",
+                pressure=1.0, vibration=1.0, flow_rate=1.0, last_maintenance_date=start, maintenance_type="Preventive",
+                days_since_last_maintenance=1, year=2024, month=1, day=1, hour=0, equipment_age=1, efficiency=1.0,
+                anomaly_score=0.5)
+    data = [
+        tuple({**base, "timestamp": start + dt.timedelta(minutes=m), "functional_location": p, "temperature": v}[f.name]
+              for f in BRONZE_SCHEMA.fields)
+        for p, m, v in rows
+    ]
+    bronze = spark.createDataFrame(data, BRONZE_SCHEMA)
+    widths = sequence.position_bucket_widths(bronze, bucket_rows=per_bucket)
+    got = sorted(
+        (r["functional_location"], r["value"] if not math.isnan(r["value"]) else "nan", r["run_start"], r["run_end"], r["run_length"])
+        for r in sequence.flatline_sensors(bronze, widths=widths).where("sensor = 'temperature'").collect()
+    )
+
+    def order_key(item):
+        t, v = item
+        rank = 0 if v is None else (2 if v == "nan" else 1)  # NULLs first, NaN above every number
+        return (t, rank, 0.0 if rank != 1 else v)
+
+    expected = []
+    for p in ("P-1", "P-2"):
+        distinct = {(start + dt.timedelta(minutes=m), None if v is None else ("nan" if math.isnan(v) else v)) for q, m, v in rows if q == p}
+        seq = sorted(distinct, key=order_key)
+        run = []
+        for t, v in seq + [(None, None)]:
+            if run and v is not None and v == run[-1][1]:
+                run.append((t, v))
+                continue
+            if len(run) >= 5:
+                expected.append((p, run[0][1], run[0][0], run[-1][0], len(run)))
+            run = [(t, v)] if v is not None else []
+    assert got == sorted(expected)
