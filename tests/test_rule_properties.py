@@ -355,3 +355,44 @@ def test_flatline_runs_match_brute_force(spark, rows, per_bucket):
                 expected.append((p, run[0][1], run[0][0], run[-1][0], len(run)))
             run = [(t, v)] if v is not None else []
     assert got == sorted(expected)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["P-1", "P-2"]),
+            st.integers(min_value=0, max_value=90),  # opening day
+            st.one_of(st.none(), st.integers(min_value=0, max_value=40)),  # days until closed, or still open
+            st.sampled_from(["Corrective", "CORRECTIVE", "Preventive"]),
+        ),
+        min_size=1,
+        max_size=25,
+    ),
+    st.sampled_from([1, 24 * 3600]),
+)
+def test_repeat_failures_match_brute_force(spark, orders, bucket_seconds):
+    from rigpulse.operators import orders as orders_ops
+
+    start = dt.datetime(2024, 1, 1)
+    day = dt.timedelta(days=1)
+    rows = []
+    for i, (p, opened, days_open, kind) in enumerate(orders):
+        closed = None if days_open is None else start + (opened + days_open) * day
+        rows.append((i + 1, p, kind, "CLOSED" if closed else "OPEN", start + opened * day, closed))
+    current = spark.createDataFrame(
+        rows, "order_id long, functional_location string, order_type string, status string, opened_at timestamp, closed_at timestamp"
+    )
+    got = sorted(
+        (r["order_id"], r["previous_order_id"])
+        for r in orders_ops.repeat_failures(current, bucket_seconds=bucket_seconds).collect()
+    )
+    corrective = [r for r in rows if r[2].upper() == "CORRECTIVE"]
+    expected = []
+    for oid, p, _, _, opened, _ in corrective:
+        earlier = [(c[5], c[0]) for c in corrective if c[1] == p and c[3] == "CLOSED" and c[5] < opened]
+        if earlier:
+            closed_at, prev = max(earlier)
+            if (opened - closed_at) <= 30 * day:
+                expected.append((oid, prev))
+    assert got == sorted(expected)
