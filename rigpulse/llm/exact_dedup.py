@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigpulse.llm.rows import documents_of
+from rigpulse.session import materialize_table, small_side
 
 WHITE_SPACE = b" \t\n\v\f\r"
 REMAINDER_BITS = 48
@@ -118,7 +119,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     keyed = rows.mapInArrow(
         _fingerprinted, f"doc_id {id_type}, n_chars bigint, fingerprint bigint, digest binary, body binary"
     )
-    repeated = repeated_fingerprints(docs, id_col, text_col)
+    repeated = small_side(materialize_table(repeated_fingerprints(docs, id_col, text_col), "fingerprints"))
     # Grouping by the text itself compares whole byte strings; copies collapse before they are shuffled.
     verified = (
         keyed.join(repeated, "fingerprint", "left_semi")
