@@ -9,6 +9,7 @@ operations, and any block decodes alone.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -24,6 +25,7 @@ COUNTS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 ESCAPE_BITS = 20
 BLOCK_IDS = 1 << 18
 CACHED_WORDS = 300_000
+LATIN_END = 0x250
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,11 +71,16 @@ def unpack(words: np.ndarray, places: np.ndarray, values: np.ndarray, n: int) ->
     return ids[:n]
 
 
+def _bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Encoder:
     """Encodes texts word by word and remembers words.
 
     For tokenizers that drop white space and never join characters across it, so that a text's ids are those of
-    its words one after another.
+    its words one after another. Most words are Latin letters with a punctuation mark or none; where the tokenizer
+    splits these apart and changes letters one by one, such letters go straight to its model.
     """
 
     def __init__(self, definition: str):
@@ -81,17 +88,45 @@ class _Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.letters = {n: self._pieces(chr(n)) for n in range(LATIN_END) if chr(n).isalpha()}
+        probe = "QuéßZażółć"
+        self.splits = self._encoded(f"{probe},") == self._direct(probe.translate(self.letters)) + self._encoded(",")
+
+    def _pieces(self, text: str) -> str:
+        """What the tokenizer's model gets to see of a text."""
+        normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        split = self.tokenizer.pre_tokenizer
+        return "".join(p for p, _ in split.pre_tokenize_str(normal)) if split else normal
+
+    def _encoded(self, text: str) -> bytes:
+        return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _direct(self, pieces: str) -> bytes:
+        return _bytes([t.id for t in self.tokenizer.model.tokenize(pieces)])
+
+    def _word(self, word: str) -> bytes:
+        letters = word.rstrip(".,;:!?")
+        if not (self.splits and letters.isalpha() and ord(max(letters)) < LATIN_END):
+            return self._encoded(word)
+        mark = word[len(letters) :]
+        letters = letters.translate(self.letters)
+        if (ids := self.parts.get(letters)) is None:
+            ids = self.parts[letters] = self._direct(letters)
+        if mark and mark not in self.parts:
+            self.parts[mark] = self._encoded(mark)
+        return ids + self.parts[mark] if mark else ids
 
     def __call__(self, text: str) -> bytes:
         words = text.encode().split()  # at ASCII white space
-        new = list({w for w in words if w not in self.known})
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(set(words))
-        for word in new:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            self.known[word] = np.array(ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        known = self.known
+        for word in set(words).difference(known):
+            known[word] = self._word(word.decode())
+        ids = b"".join(map(known.__getitem__, words))
+        for cache in (self.known, self.parts):
+            if len(cache) > CACHED_WORDS:
+                cache.clear()
+        return ids
 
 
 # By definition; a Python worker serves many tasks.
