@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 MEASURE_PATTERN = r"(?i)^[+-]?((\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)$"
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_measure(c) -> Column:
     """Sensor text to double: white space ignored, NaN text gives NaN, bad text NULL."""
-    text = F.trim(_col(c))
+    text = F.btrim(_col(c), F.lit(WHITE_SPACE))
     return F.when(text.rlike(MEASURE_PATTERN), text.try_cast("double"))
 
 

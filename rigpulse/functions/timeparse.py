@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Accepted feed time text: a date, optionally followed by a space or "T" and a
 # time of day with up to six fractional digits.
-FEED_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
+FEED_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?\z"
 
 _SECONDS_PER_DAY = 86400
 

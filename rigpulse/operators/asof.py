@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rigpulse.functions.numbers import WHITE_SPACE
 from rigpulse.functions.timeparse import hours_between
 from rigpulse.operators.sequence import DAY_SECONDS, carry_forward, with_bucket
 from rigpulse.session import materialize, small_side
@@ -68,7 +69,7 @@ def register_feed_mismatch(bronze: DataFrame, register: DataFrame) -> DataFrame:
     )
 
     def norm(c):
-        return F.upper(F.trim(F.col(c)))
+        return F.upper(F.btrim(F.col(c), F.lit(WHITE_SPACE)))
 
     same = (norm("reading_type") == norm("registered_type")) & (norm("reading_manufacturer") == norm("registered_manufacturer"))
     verdict = asof.groupBy(*keys).agg(

@@ -16,10 +16,6 @@ from rigpulse.functions import rules as R
 from rigpulse.functions.timeparse import utc_date
 from rigpulse.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 
-# Largest rule table accepted by :func:`compile_rule_table`; rule tables are
-# hand-maintained configuration, and a bigger one signals a wrong input.
-MAX_RULE_CONDITIONS = 10_000
-
 
 def _as_date(as_of) -> dt.date:
     if isinstance(as_of, dt.datetime):
@@ -97,9 +93,7 @@ def load_rule_table(rule_limits: DataFrame) -> list:
     """Read the rule table (a small configuration table) to the driver."""
     rows = rule_limits.select(
         "condition_id", "clause_id", "flag", "flag_value", "equipment_type", "measure", "op", "limit_value"
-    ).take(MAX_RULE_CONDITIONS + 1)
-    if len(rows) > MAX_RULE_CONDITIONS:
-        raise ValueError(f"rule table holds more than {MAX_RULE_CONDITIONS} conditions")
+    ).collect()
     return [r.asDict() for r in rows]
 
 

@@ -126,7 +126,9 @@ def _lloyd_passes(pts: DataFrame, cent: np.ndarray, max_iter: int) -> tuple[np.n
         if not empty and np.allclose(new, cent, rtol=1e-12, atol=1e-12):
             return new, sizes
         cent = new
-    return cent, sizes
+    if (sizes > 0).all():
+        raise RuntimeError(f"no fixed point after {max_iter} passes")
+    return cent, sizes  # fewer distinct points than clusters
 
 
 def _margin_table(pts: DataFrame, cent: np.ndarray, parts: int) -> DataFrame:
@@ -181,7 +183,7 @@ def kmeans_fixed_point(
 
     table, then, base_sums, base_counts = rescan(cent)
     sums, counts = base_sums.copy(), base_counts.copy()
-    for _ in range(max_iter):
+    while True:  # each pass brings the points nearer to their centroids, so this ends
         if (counts == 0).any():
             return _lloyd_passes(pts, cent, max_iter)
         new = sums / counts[:, None]
@@ -203,7 +205,6 @@ def kmeans_fixed_point(
                 sums[r["c"]] += v
                 counts[r["a"]] -= r["n"]
                 counts[r["c"]] += r["n"]
-    return cent, counts
 
 
 def sensor_operating_clusters(bronze: DataFrame, k: int = 4, seed: int = 17) -> DataFrame:
@@ -282,7 +283,7 @@ RISK_FEATURES = [
 
 
 def _corrective_opened(current_orders: DataFrame) -> DataFrame:
-    return current_orders.where(F.upper("order_type") == "CORRECTIVE").select(
+    return current_orders.where((F.upper("order_type") == "CORRECTIVE") & (F.col("status") != "CANCELLED")).select(
         "functional_location", utc_date("opened_at").alias("opened_day")
     )
 

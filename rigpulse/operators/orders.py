@@ -82,6 +82,51 @@ def order_status_history(log: DataFrame) -> DataFrame:
     )
 
 
+# Hours an order may be open or in progress, by priority; any other priority counts as the last.
+SLA_HOURS = {1: 24, 2: 72, 3: 168, 4: 336}
+
+
+def order_sla_breaches(log: DataFrame, as_of: str, allowances: dict[int, int] = SLA_HOURS) -> DataFrame:
+    """Orders whose total time in OPEN or IN_PROGRESS up to ``as_of`` (UTC) exceeds the allowance of their priority.
+
+    Each revision's status lasts until the order's next revision, the last one's until ``as_of``. Time after reopening
+    adds up, and cancelled orders are left out.
+    """
+    end = F.lit(f"{as_of}Z").cast("timestamp")
+    known = log.where(F.col("updated_at") <= end).select(
+        "order_id", "revision", "functional_location", "priority", "status", "updated_at"
+    )
+    hours = (F.unix_micros(F.coalesce("valid_to", end)) - F.unix_micros("valid_from")) / F.lit(3_600_000_000.0)
+    active = (
+        order_status_history(known)
+        .where(F.col("status").isin("OPEN", "IN_PROGRESS"))
+        .groupBy("order_id")
+        .agg(F.sum(F.greatest(hours, F.lit(0.0))).alias("hours_active"))
+    )
+    last = known.groupBy("order_id").agg(
+        F.max(F.struct("revision", "functional_location", "priority", "status")).alias("r")
+    )
+    allowed = F.lit(allowances[max(allowances)])
+    for priority, most in allowances.items():
+        allowed = F.when(F.col("priority") == priority, most).otherwise(allowed)
+    return (
+        last.select("order_id", "r.functional_location", "r.priority", "r.status")
+        .where(F.col("status").isin("OPEN", "IN_PROGRESS", "CLOSED"))
+        .join(active, "order_id")
+        .withColumn("allowance_hours", allowed.cast("int"))
+        .where(F.col("hours_active") > F.col("allowance_hours"))
+        .select(
+            "order_id",
+            "functional_location",
+            "priority",
+            "status",
+            "allowance_hours",
+            "hours_active",
+            (F.col("hours_active") - F.col("allowance_hours")).alias("hours_over"),
+        )
+    )
+
+
 def register_dedup(register: DataFrame) -> DataFrame:
     """One row per installation (same position, type, manufacturer and install time), the smallest id kept."""
     rest = [c for c in REGISTER_COLUMNS if c != "install_id"]
@@ -225,7 +270,7 @@ def repeat_failures(current: DataFrame, window_days: int = 30, bucket_seconds: i
     """
     from rigpulse.operators.sequence import carry_forward, with_bucket
 
-    corrective = current.where(F.upper("order_type") == "CORRECTIVE")
+    corrective = current.where((F.upper("order_type") == "CORRECTIVE") & (F.col("status") != "CANCELLED"))
     payload = "struct<closed_at:timestamp,order_id:bigint>"
     closings = corrective.where((F.col("status") == "CLOSED") & F.col("closed_at").isNotNull()).select(
         "functional_location",

@@ -124,8 +124,11 @@ def carry_neighbours(df: DataFrame, keys: list[str], order: list[Column], payloa
 
 
 def running_count(df: DataFrame, keys: list[str], order: list[Column], flag: Column, out: str) -> DataFrame:
-    """Inclusive running count of rows where ``flag`` holds, per keys, in ``order``."""
-    w = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    """Inclusive running count of rows where ``flag`` holds, per keys, in ``order``.
+
+    Rows that tie in ``order`` count together and get the same number, whatever order they come in.
+    """
+    w = Window.partitionBy(*keys, _B).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     one = F.when(flag, 1).otherwise(0)
     local = df.withColumn("_l_run", F.sum(one).over(w))
     per_bucket = df.groupBy(*keys, _B).agg(F.sum(one).alias("_b_run"))
@@ -313,14 +316,19 @@ def rolling_by_totals(
     placed in the same time-ordered stream as the readings, so one bucketed
     running-sum scan (see the module notes) yields both totals, whatever the
     bucket widths. Totals are exact decimals, so the subtraction loses
-    nothing.
+    nothing. Infinite values have running counts of their own.
     """
-    present = present_or_null("temperature").cast(EXACT_SUM)
+    value = present_or_null("temperature")
+    above, below = value == float("inf"), value == float("-inf")
     per_time = rows.groupBy("functional_location", "timestamp").agg(
-        F.sum(present).alias("_s"), F.count(present).alias("_c"), F.count("*").alias("_r")
+        F.sum(F.when(~above & ~below, value).cast(EXACT_SUM)).alias("_s"),
+        F.count(value).alias("_c"),
+        F.count("*").alias("_r"),
+        F.count_if(above).alias("_a"),
+        F.count_if(below).alias("_d"),
     )
     keys = ["functional_location"]
-    readings = per_time.select(*keys, F.col("timestamp").alias("_t"), F.lit(0).alias("_kind"), "_s", "_c", "_r", F.col("timestamp").alias("_ref"))
+    readings = per_time.select(*keys, F.col("timestamp").alias("_t"), F.lit(0).alias("_kind"), "_s", "_c", "_r", "_a", "_d", F.col("timestamp").alias("_ref"))
     lookups = per_time.select(
         *keys,
         (F.col("timestamp") - F.make_interval(hours=F.lit(window_hours))).alias("_t"),
@@ -328,20 +336,28 @@ def rolling_by_totals(
         F.lit(None).cast(EXACT_SUM).alias("_s"),
         F.lit(None).cast("long").alias("_c"),
         F.lit(None).cast("long").alias("_r"),
+        F.lit(None).cast("long").alias("_a"),
+        F.lit(None).cast("long").alias("_d"),
         F.col("timestamp").alias("_ref"),
     )
     # Readings sort before look-ups at the same instant, so a reading exactly one window back is left out.
     stream = with_bucket(readings.unionByName(lookups), ts="_t", seconds=bucket_seconds, widths=widths)
-    totals = running_sums(stream, keys, [F.col("_t"), F.col("_kind")], {"_S": "_s", "_C": "_c", "_R": "_r"})
-    upto = totals.where(F.col("_kind") == 0).select(*keys, F.col("_ref").alias("timestamp"), "_S", "_C", "_R")
+    sums = ["_s", "_c", "_r", "_a", "_d"]
+    totals = running_sums(stream, keys, [F.col("_t"), F.col("_kind")], {t.upper(): t for t in sums})
+    upto = totals.where(F.col("_kind") == 0).select(*keys, F.col("_ref").alias("timestamp"), *(t.upper() for t in sums))
     back = totals.where(F.col("_kind") == 1).select(
-        *keys, F.col("_ref").alias("timestamp"), F.col("_S").alias("_bS"), F.col("_C").alias("_bC"), F.col("_R").alias("_bR")
+        *keys, F.col("_ref").alias("timestamp"), *(F.col(t.upper()).alias(f"_b{t[1:].upper()}") for t in sums)
     )
     c = F.col("_C") - F.col("_bC")
+    up, down = F.col("_A") > F.col("_bA"), F.col("_D") > F.col("_bD")
     stats = upto.join(back, [*keys, "timestamp"]).select(
         *keys,
         "timestamp",
-        F.when(c > 0, (F.col("_S") - F.col("_bS")).cast("double") / c).alias("avg_temperature_24h"),
+        F.when(up & down, float("nan"))
+        .when(up, float("inf"))
+        .when(down, float("-inf"))
+        .when(c > 0, F.coalesce((F.col("_S") - F.col("_bS")).cast("double"), F.lit(0.0)) / c)
+        .alias("avg_temperature_24h"),
         (F.col("_R") - F.col("_bR")).cast("long").alias("readings_24h"),
     )
     return rows.join(stats, [*keys, "timestamp"], "left").select(

@@ -403,6 +403,11 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders_ops.order_status_history(_orders(spark, data_dir))
 
 
+def order_sla_breaches(spark: SparkSession, data_dir: str, as_of: str = "2024-04-01 00:00:00") -> DataFrame:
+    """Work orders that were open or in progress for longer than their priority allows."""
+    return orders_ops.order_sla_breaches(_orders(spark, data_dir), as_of)
+
+
 def register_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset register with double registrations of one installation collapsed to one row."""
     return orders_ops.register_dedup(_register(spark, data_dir))
@@ -549,7 +554,7 @@ def streaming_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving feed files streamed into bronze; a restart from the checkpoint adds nothing twice."""
     root, table = _stream_bronze(spark, data_dir)
     feeds.start_bronze_ingest(spark, data_dir, table, f"{root}/checkpoints/bronze").awaitTermination()
-    return spark.read.parquet(table)
+    return feeds.read_bronze(spark, table)
 
 
 def _stream_rollup(spark: SparkSession, data_dir: str, name: str, build, keys: list[str], day_col: str) -> DataFrame:

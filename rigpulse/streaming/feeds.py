@@ -1,24 +1,35 @@
 """Streaming ingest of arriving feed files into bronze.
 
 Files landing in a folder are read as a stream under the declared feed
-schema, cleaned row by row as in batch cleaning, and de-duplicated across
-the whole stream: the de-duplication state is keyed by the reading time and
-a 128-bit hash of the row and evicted by an event-time watermark, so it
-stays bounded while still catching copies that arrive within the lateness
-allowance. The file sink commits each
-micro-batch with the checkpoint, so a restart neither loses nor repeats rows.
+schema and cleaned as in batch cleaning. However late a row arrives, it is
+kept, and a copy of a row is dropped, however long ago the first one came:
+every stored row carries a 128-bit hash of its delivered values, and a
+micro-batch is compared with the stored rows of the reading days it touches.
+Each micro-batch is written once, to a folder of its own, so a replay after
+a failure neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from rigpulse.functions.timeparse import utc_date
 from rigpulse.operators.cleaning import cast_measures, parse_timestamps, uppercase_labels
-from rigpulse.schemas import BRONZE_COLUMNS, FEED_COLUMNS, FEED_SCHEMA
+from rigpulse.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, FEED_COLUMNS, FEED_SCHEMA
+from rigpulse.sources.lake import path_exists
 
-DEFAULT_LATENESS = "16 days"
+_ROW_HASHES = ["row_hash_1", "row_hash_2"]
+# What the stored table holds besides the bronze columns; the last two are its folders.
+_STORED_SCHEMA = T.StructType(
+    [
+        *BRONZE_SCHEMA.fields,
+        *(T.StructField(name, T.LongType()) for name in (*_ROW_HASHES, "batch_id")),
+        T.StructField("reading_day", T.DateType()),
+    ]
+)
 
 
 def feed_stream(spark: SparkSession, source_dir: str, glob: str = "sensor_readings*", max_files_per_trigger: int = 1) -> DataFrame:
@@ -31,22 +42,36 @@ def feed_stream(spark: SparkSession, source_dir: str, glob: str = "sensor_readin
     )
 
 
-def clean_feed_stream(raw: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming bronze cleaning: the batch rules, with repeats dropped across the stream.
+def add_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Clean one micro-batch of raw feed rows and store those that no earlier batch has.
 
     Incomplete rows are dropped before de-duplication here (batch cleaning
     drops them after); both orders keep the same rows, since whether a row is
-    complete depends only on its values.
+    complete depends only on its values. A batch already stored is left as it is.
     """
-    parsed = parse_timestamps(raw.select(*FEED_COLUMNS)).dropna(how="any")
-    # The state remembers each row for the lateness allowance. Keying it on the reading time
-    # and two independent 64-bit hashes of the row keeps about 24 bytes per row instead of
-    # the whole row; two rows are taken as copies only if their times are equal and both
-    # hashes collide. The time stays in the key so the watermark can evict old entries.
+    spark = batch.sparkSession
+    target = f"{table_path}/batch_id={batch_id}"
+    if path_exists(spark, f"{target}/_SUCCESS"):
+        return
+    parsed = parse_timestamps(batch.select(*FEED_COLUMNS)).dropna(how="any")
     cols = [F.col(c) for c in FEED_COLUMNS]
-    keyed = parsed.withColumns({"_h1": F.xxhash64(F.lit(1), *cols), "_h2": F.xxhash64(F.lit(2), *cols)})
-    deduped = keyed.withWatermark("timestamp", lateness).dropDuplicates(["timestamp", "_h1", "_h2"]).drop("_h1", "_h2")
-    return uppercase_labels(cast_measures(deduped)).select(*BRONZE_COLUMNS)
+    hashes = {name: F.xxhash64(F.lit(n), *cols) for n, name in enumerate(_ROW_HASHES, 1)}
+    rows = parsed.withColumns({**hashes, "reading_day": utc_date("timestamp")}).dropDuplicates(_ROW_HASHES)
+    if path_exists(spark, table_path):
+        days = [r[0] for r in rows.select("reading_day").distinct().collect()]  # one value for each day in the batch
+        stored = _stored(spark, table_path).where(F.col("reading_day").isin(days) & (F.col("batch_id") < batch_id))
+        rows = rows.join(stored.select(*_ROW_HASHES), _ROW_HASHES, "left_anti")
+    cleaned = uppercase_labels(cast_measures(rows)).select(*BRONZE_COLUMNS, *_ROW_HASHES, "reading_day")
+    cleaned.write.mode("overwrite").partitionBy("reading_day").parquet(target)
+
+
+def _stored(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(_STORED_SCHEMA).parquet(table_path)
+
+
+def read_bronze(spark: SparkSession, table_path: str) -> DataFrame:
+    """The bronze readings stored so far by :func:`start_bronze_ingest`."""
+    return _stored(spark, table_path).select(*BRONZE_COLUMNS)
 
 
 def start_bronze_ingest(
@@ -57,12 +82,10 @@ def start_bronze_ingest(
     available_now: bool = True,
     glob: str = "sensor_readings*",
 ) -> StreamingQuery:
-    """Start appending cleaned feed rows to the bronze table at ``table_path``."""
+    """Start adding cleaned feed rows to the bronze table at ``table_path``."""
     writer = (
-        clean_feed_stream(feed_stream(spark, source_dir, glob))
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", table_path)
+        feed_stream(spark, source_dir, glob)
+        .writeStream.foreachBatch(lambda batch, batch_id: add_batch(batch, batch_id, table_path))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -70,5 +93,5 @@ def start_bronze_ingest(
 
 
 def bronze_stream(spark: SparkSession, table_path: str) -> DataFrame:
-    """The bronze table written by :func:`start_bronze_ingest`, read as a stream of its committed files."""
-    return spark.readStream.schema(spark.read.parquet(table_path).schema).parquet(table_path)
+    """The bronze table written by :func:`start_bronze_ingest`, read as a stream of its files."""
+    return spark.readStream.schema(_STORED_SCHEMA).parquet(table_path).select(*BRONZE_COLUMNS)

@@ -20,9 +20,11 @@ from rigpulse.functions.timeparse import utc_date
 from rigpulse.operators.orders import merge_order_log
 from rigpulse.schemas import ORDER_COLUMNS
 from rigpulse.session import materialize
-from rigpulse.streaming.feeds import DEFAULT_LATENESS
 from rigpulse.streaming.sinks import merge_by_key, upsert_by_key
 
+# How late a reading may be for a window to stay open.
+DEFAULT_LATENESS = "16 days"
+
 
 def _run(df: DataFrame, handler, checkpoint_path: str, mode: str = "update", available_now: bool = True) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint_path)
