@@ -84,10 +84,10 @@ def _any(conds: list[Column]) -> Column:
 def bronze_quarantine(raw: DataFrame) -> DataFrame:
     """The feed rows that cleaning removes, each with its original values and a reason.
 
-    Reasons, first match wins: ``duplicate`` for every copy but one of a row
-    (rows are copies when they agree in every column, time columns compared
-    after parsing when they parse); ``bad_time`` when a time column holds text
-    that does not parse; ``missing`` when any column is NULL or NaN.
+    Reasons, first match wins: ``duplicate`` for every copy but one of a row;
+    ``bad_time`` when a time column holds text that does not parse; ``missing``
+    when any column is NULL or NaN. Copies agree in every original value; in
+    rows that could stay, times count as equal once parsed.
     Input rows equal the cleaned rows plus the quarantined rows as multisets.
 
     Picking the copy that stays needs no group to meet in one task: each row
@@ -98,33 +98,22 @@ def bronze_quarantine(raw: DataFrame) -> DataFrame:
     so ``raw`` must be a scan of stored files (as the feed is) or a
     materialized frame, never the output of a shuffle.
     """
-    base = raw.select(*FEED_COLUMNS)
-    parsed = {c: parse_feed_time(c) for c in TIME_COLUMNS}
-    # Copy identity: parsed time when it parses, else the original text.
-    key_exprs = []
-    for c in FEED_COLUMNS:
-        if c in TIME_COLUMNS:
-            key_exprs.append(
-                F.when(parsed[c].isNotNull(), F.date_format(parsed[c], "yyyy-MM-dd HH:mm:ss.SSSSSS"))
-                .otherwise(F.concat(F.lit("\u0000"), F.col(c)))
-                .alias(f"_k_{c}")
-            )
-        else:
-            key_exprs.append(F.col(c).alias(f"_k_{c}"))
-    keys = [f"_k_{c}" for c in FEED_COLUMNS]
-    tagged = base.select("*", *key_exprs, F.monotonically_increasing_id().alias("_row_id"))
-    firsts = tagged.groupBy(*keys).agg(F.min("_row_id").alias("_first_id"))
-    cond = reduce(lambda a, b: a & b, [tagged[k].eqNullSafe(firsts[k]) for k in keys])
-    joined = tagged.join(firsts, cond, "inner").select(tagged["*"], firsts["_first_id"])
-
     bad_time = _any([is_bad_time_text(c) for c in TIME_COLUMNS])
     missing = _any(
         [F.col(c).isNull() for c in FEED_COLUMNS]
         + [F.isnan(c) for c in ("efficiency", "anomaly_score")]
     )
-    reason = (
-        F.when(F.col("_row_id") != F.col("_first_id"), "duplicate")
-        .when(bad_time, "bad_time")
-        .when(missing, "missing")
-    )
+    rejected = F.when(bad_time, "bad_time").when(missing, "missing")
+
+    def value(c):
+        return F.when(F.col("_rejected").isNull(), parse_feed_time(c)).alias(f"{c}_parsed") if c in TIME_COLUMNS else F.col(c)
+
+    # One struct, in which NULLs are equal. A rejected row has its time texts in place of the parsed times.
+    texts = [F.when(F.col("_rejected").isNotNull(), F.col(c)).alias(f"{c}_text") for c in TIME_COLUMNS]
+    content = F.struct("_rejected", *[value(c) for c in FEED_COLUMNS], *texts)
+    tagged = raw.select(*FEED_COLUMNS, rejected.alias("_rejected"), F.monotonically_increasing_id().alias("_row_id"))
+    tagged = tagged.withColumn("_content", content)
+    firsts = tagged.groupBy("_content").agg(F.min("_row_id").alias("_first_id"))
+    joined = tagged.join(firsts, "_content")
+    reason = F.when(F.col("_row_id") != F.col("_first_id"), "duplicate").otherwise(F.col("_rejected"))
     return joined.select(*FEED_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -22,7 +22,7 @@ from rigpulse.operators.enrich import silver_enrich
 from rigpulse.operators.stats import daily_position_stats
 from rigpulse.schemas import BRONZE_COLUMNS, DAILY_STATS_COLUMNS, FEED_COLUMNS, SENSORS
 from rigpulse.session import materialize, materialize_table
-from rigpulse.sources.lake import overwrite_partitions, path_exists, write_partitioned
+from rigpulse.sources.lake import overwrite_partitions, path_exists, read_partitions, write_partitioned
 
 IDENTITY = ["functional_location", "timestamp"]
 DELTA_CONTENT = [c for c in FEED_COLUMNS if c != "anomaly_score"]
@@ -71,13 +71,11 @@ def store_readings(bronze: DataFrame, path: str) -> None:
 def merge_delivery(spark: SparkSession, path: str, delta_clean: DataFrame) -> DataFrame:
     """Merge a cleaned delivery into the stored readings at ``path``, in place.
 
-    Only the reading days the delivery touches are read (the semi-join on the
-    partition column prunes the rest) and rewritten. Returns the merged rows
-    of those days.
+    Only the reading days the delivery touches are read and rewritten.
+    Returns the merged rows of those days.
     """
-    touched = delta_clean.select(utc_date("timestamp").alias("reading_date")).distinct()
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).join(F.broadcast(touched), "reading_date", "left_semi")
+        stored = read_partitions(spark, path, "reading_date", delta_clean.select(utc_date("timestamp").alias("reading_date")))
         merged = upsert_readings(stored.select(*MERGED_COLUMNS), delta_clean)
     else:
         merged = _delivery_as_readings(delta_clean)
@@ -162,8 +160,7 @@ def backfill_daily_stats(spark: SparkSession, stats_path: str, merged_readings:
     rows = merged_readings.select(*BRONZE_COLUMNS).withColumn("reading_date", utc_date("timestamp"))
     touched_rows = rows.join(keys, ["functional_location", "reading_date"], "left_semi").drop("reading_date")
     fresh = materialize(daily_position_stats(silver_enrich(touched_rows, as_of)))
-    days = keys.select("reading_date").distinct()
-    stored = spark.read.parquet(stats_path).join(F.broadcast(days), "reading_date", "left_semi")
+    stored = read_partitions(spark, stats_path, "reading_date", keys)
     kept = stored.join(keys, ["functional_location", "reading_date"], "left_anti").select(*DAILY_STATS_COLUMNS)
     overwrite_partitions(materialize(kept.unionByName(fresh)), stats_path, "reading_date")
     return fresh

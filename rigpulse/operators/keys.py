@@ -5,9 +5,9 @@ columns. Rows that tie on every ordering column are interchangeable, so the
 multiset of (key, row) pairs depends only on the input, never on how it is
 partitioned.
 
-The numbering is fully distributed: the frame is range-partitioned on the
-ordering columns (a fixed partition count, which adaptive execution leaves
-alone), sorted within partitions and tagged with Spark's per-partition row
+The numbering is fully distributed: the frame is cut into ranges of the
+ordering columns, or of a hash of the row (a fixed partition count, which
+adaptive execution leaves alone), sorted within partitions and tagged with Spark's per-partition row
 ids; after a lineage cut (a Parquet table in the shared checkpoint
 folder), the per-partition row counts (one small row per
 partition) give each partition its offset. No step brings a key group, or
@@ -35,12 +35,27 @@ def sequential_ids(df: DataFrame, name: str, order_by: list, num_partitions: int
     n = num_partitions or _partition_count(df)
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ordered = cols + [F.col(c) for c in df.columns if c not in {str(x) for x in order_by}]
-    tagged = (
-        df.repartitionByRange(n, *[c.asc_nulls_first() for c in ordered])
-        .sortWithinPartitions(*[c.asc_nulls_first() for c in ordered])
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-    )
+    ranges = df.repartitionByRange(n, *[c.asc_nulls_first() for c in ordered])
+    return _number(ranges.sortWithinPartitions(*[c.asc_nulls_first() for c in ordered]), name)
+
+
+def content_ids(df: DataFrame, name: str, content: list[str], keep: list[str], num_partitions: int | None = None) -> DataFrame:
+    """The columns ``keep`` with a 64-bit ``name`` column numbering rows 0..n-1 in the order of a hash of ``content``.
+
+    For long tables: hashes are spread evenly, so their ranges need no pass
+    that samples the rows, and only the kept columns are shuffled and sorted.
+    Rows with equal hashes follow the order of the kept columns, so ties are
+    interchangeable.
+    """
+    n = num_partitions or _partition_count(df)
+    hashed = df.select(*keep, F.xxhash64(*content).alias("_hash"))
+    part = F.least(F.floor((F.col("_hash") / F.lit(2.0**64) + 0.5) * n), F.lit(n - 1)).cast("int")
+    return _number(hashed.repartitionById(n, part).sortWithinPartitions("_hash", *keep).drop("_hash"), name)
+
+
+def _number(ranges: DataFrame, name: str) -> DataFrame:
+    """Number the rows of sorted partitions, one partition after another."""
+    tagged = ranges.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
     tagged = materialize_table(tagged, "keys")
     # One row per partition: a bounded table, so a global window over it is cheap.
     sizes = tagged.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))

@@ -9,10 +9,12 @@ the small model table, broadcast after its size is counted.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigpulse.functions.numbers import is_present, present_or_null
@@ -61,48 +63,16 @@ def _dist_to_assigned(centroids: np.ndarray) -> Column:
     return out
 
 
-def _initial_centroids(z: DataFrame, k: int, seed: int) -> np.ndarray:
-    """``k`` distinct points, picked by a content hash (deterministic, no driver pass over the data)."""
-    cols = [f"{s}_z" for s in SENSORS]
-    picked = z.select(*cols).distinct().orderBy(F.xxhash64(F.lit(seed), *cols)).limit(k).collect()
-    if len(picked) < k:
-        raise ValueError(f"need at least {k} distinct points, found {len(picked)}")
-    return np.array([[float(r[c]) for c in cols] for r in picked])
-
-
-# Most points of the sample that warm-starts k-means; the only rows that reach the driver.
-WARM_START_POINTS = 20_000
-
-
-def _lloyd_local(x: np.ndarray, cent: np.ndarray, max_iter: int = 500) -> np.ndarray:
-    """Lloyd steps on a small in-memory sample (nearest centroid, ties to the lower index)."""
-    for _ in range(max_iter):
-        assign = ((x[:, None, :] - cent[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-        new = cent.copy()
-        for i in range(len(cent)):
-            members = x[assign == i]
-            if len(members):
-                new[i] = members.mean(axis=0)
-        if np.allclose(new, cent, rtol=1e-12, atol=1e-12):
-            return new
-        cent = new
-    return cent
+def _start_centroids(pts: DataFrame, k: int, seed: int) -> np.ndarray:
+    """Centroids of Spark's own k-means over all points, which are a few steps short of the fixed point."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
 
-
-def _warm_start(pts: DataFrame, cent: np.ndarray, seed: int) -> np.ndarray:
-    """Centroids converged on a content-hashed sample of at most ``WARM_START_POINTS`` points.
-
-    Starting the distributed passes here leaves them only the last few steps
-    to the fixed point of the whole data.
-    """
-    cols = [f"{s}_z" for s in SENSORS]
-    n = pts.count()
-    fraction = min(1.0, WARM_START_POINTS / max(n, 1))
-    draw = F.xxhash64(F.lit(seed + 1), *cols).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
-    sample = pts.where(draw < fraction).limit(WARM_START_POINTS).collect()
-    if len(sample) < len(cent):
-        return cent
-    return _lloyd_local(np.array([[float(r[c]) for c in cols] for r in sample]), cent)
+    vectors = VectorAssembler(inputCols=[f"{s}_z" for s in SENSORS], outputCol="features").transform(pts).select("features")
+    found = KMeans(k=k, seed=seed, maxIter=100).fit(vectors).clusterCenters()
+    if len(found) < k:
+        raise ValueError(f"need at least {k} distinct points, found {len(found)}")
+    return np.array(found)
 
 
 def _lloyd_passes(pts: DataFrame, cent: np.ndarray, max_iter: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +125,7 @@ def kmeans_fixed_point(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd iterations until the assignment stops changing; returns (centroids, sizes).
 
-    The centroids are first converged on a bounded sample. Then one full
+    Spark's k-means over all points gives the start. Then one full
     pass stores every point's nearest centroid and its margin (distance to
     the second-nearest minus distance to the nearest), sorted by margin.
     When the centroids have since moved by at most D, a point whose margin
@@ -171,7 +141,7 @@ def kmeans_fixed_point(
     pts = materialize_table(z.select(*cols), "kmeans_points")
     total = pts.count()
     parts = max(1, int(pts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    cent = _warm_start(pts, _initial_centroids(pts, k, seed), seed)
+    cent = _start_centroids(pts, k, seed)
 
     def rescan(at: np.ndarray):
         table = _margin_table(pts, at, parts)
@@ -227,30 +197,26 @@ CHI2_4DOF_999 = 18.4668
 def fit_type_models(silver: DataFrame) -> DataFrame:
     """Mean and inverse covariance of the four sensors per equipment type, fitted on NORMAL readings.
 
-    Moments are sums over rows (one partially aggregated pass); the 4x4
-    inversions run per type on the small moments table.
+    Moments come from one partially aggregated pass; the 4x4 inversions run
+    on the table of moments, one row per type.
     """
     normal = silver.where((F.col("equipment_status") == "NORMAL") & reduce(lambda a, b: a & b, [_finite(s) for s in SENSORS]))
-    aggs = [F.count("*").alias("n")] + [F.sum(s).alias(f"s_{s}") for s in SENSORS]
-    for i, a in enumerate(SENSORS):
-        for b in SENSORS[i:]:
-            aggs.append(F.sum(F.col(a) * F.col(b)).alias(f"p_{a}__{b}"))
-    moments = normal.groupBy("equipment_type").agg(*aggs).where(F.col("n") > len(SENSORS)).collect()
-    rows = []
-    for m in moments:
-        n = m["n"]
-        mean = np.array([m[f"s_{s}"] / n for s in SENSORS])
-        cov = np.zeros((4, 4))
-        for i, a in enumerate(SENSORS):
-            for j, b in enumerate(SENSORS):
-                key = f"p_{a}__{b}" if i <= j else f"p_{b}__{a}"
-                cov[i, j] = (m[key] - n * mean[i] * mean[j]) / (n - 1)
-        inv = np.linalg.pinv(cov)
-        rows.append((m["equipment_type"], *[float(x) for x in mean], *[float(x) for x in inv.flatten()]))
+    moments = normal.groupBy("equipment_type").agg(
+        F.count("*").alias("n"),
+        *[F.avg(s).alias(f"mu_{s}") for s in SENSORS],
+        F.array(*[F.covar_samp(a, b) for a in SENSORS for b in SENSORS]).alias("covariance"),
+    )
+
+    def inverted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            inverse = [np.linalg.pinv(np.reshape(c, (4, 4))).flatten() for c in frame.pop("covariance")]
+            cells = pd.DataFrame(inverse, columns=[f"inv_{i}{j}" for i in range(4) for j in range(4)], index=frame.index, dtype=float)
+            yield pd.concat([frame.drop(columns="n"), cells], axis=1)
+
     schema = "equipment_type string, " + ", ".join(f"mu_{s} double" for s in SENSORS) + ", " + ", ".join(
         f"inv_{i}{j} double" for i in range(4) for j in range(4)
     )
-    return silver.sparkSession.createDataFrame(rows, schema)
+    return moments.where(F.col("n") > len(SENSORS)).mapInPandas(inverted, schema)
 
 
 def learned_reading_anomalies(silver: DataFrame, threshold: float = CHI2_4DOF_999) -> DataFrame:
@@ -322,27 +288,12 @@ def risk_features(silver: DataFrame, current_orders: DataFrame, horizon_days: in
     )
 
 
-def corrective_order_risk(
-    silver: DataFrame, current_orders: DataFrame, cutoff: dt.date | None = None, horizon_days: int = 7
-) -> tuple[DataFrame, dict]:
-    """Train a logistic model of "corrective order within ``horizon_days``" and score each position.
-
-    Days before ``cutoff`` train the model, the labelled days after it are
-    held out for evaluation (area under ROC), and every position is scored
-    on its latest day. Returns (scores, metrics).
-    """
+def _fit_risk(train: DataFrame) -> Column:
+    """The learned probability of a corrective order, as arithmetic on the features."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = materialize(risk_features(silver, current_orders, horizon_days))
-    last_day = feats.agg(F.max("day")).first()[0]
-    if cutoff is None:
-        cutoff = last_day - dt.timedelta(days=21)
-    labelled_until = last_day - dt.timedelta(days=horizon_days)
-    train = feats.where(F.col("day") < F.lit(cutoff))
-    test = feats.where((F.col("day") >= F.lit(cutoff)) & (F.col("day") <= F.lit(labelled_until)))
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw"),
@@ -351,14 +302,41 @@ def corrective_order_risk(
         ]
     )
     model = pipe.fit(train)
-    score = _logistic_score(model.stages[1], model.stages[2])
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="_score").evaluate(
-        test.withColumn("_score", score)
-    )
+    return _logistic_score(model.stages[1], model.stages[2])
+
+
+def corrective_order_risk(silver: DataFrame, current_orders: DataFrame, horizon_days: int = 7) -> DataFrame:
+    """Score each position's latest day with a logistic model of "corrective order within ``horizon_days``".
+
+    The model learns from all days whose following ``horizon_days`` the data covers.
+    """
+    feats = materialize(risk_features(silver, current_orders, horizon_days))
+    last_day = feats.agg(F.max("day")).first()[0]
+    score = _fit_risk(feats.where(F.col("day") <= F.date_sub(F.lit(last_day), horizon_days)))
     last_day_of = feats.groupBy("functional_location").agg(F.max("day").alias("_last"))
     latest = feats.join(last_day_of, "functional_location").where(F.col("day") == F.col("_last"))
-    scored = latest.select("functional_location", F.col("day").alias("as_of_day"), score.alias("risk_score"))
-    return scored, {"held_out_auc": auc, "train_rows": train.count(), "test_rows": test.count(), "cutoff": cutoff}
+    return latest.select("functional_location", F.col("day").alias("as_of_day"), score.alias("risk_score"))
+
+
+def risk_split(feats: DataFrame, test_days: int = 21, horizon_days: int = 7) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows of :func:`risk_features`: the last ``test_days`` days are held out.
+
+    Training ends ``horizon_days`` earlier, so no training label looks into
+    the test period, and days too late to be labelled in full are left out.
+    """
+    last_day = F.lit(feats.agg(F.max("day")).first()[0])
+    cutoff = F.date_sub(last_day, test_days)
+    train = feats.where(F.col("day") < F.date_sub(cutoff, horizon_days))
+    return train, feats.where((F.col("day") >= cutoff) & (F.col("day") <= F.date_sub(last_day, horizon_days)))
+
+
+def held_out_risk_auc(silver: DataFrame, current_orders: DataFrame, test_days: int = 21, horizon_days: int = 7) -> float:
+    """Area under the ROC curve of the risk model on its last days, learned without them."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    train, test = risk_split(materialize(risk_features(silver, current_orders, horizon_days)), test_days, horizon_days)
+    scored = test.withColumn("_score", _fit_risk(train))
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="_score").evaluate(scored)
 
 
 def _logistic_score(scaler, lr) -> Column:
@@ -379,45 +357,128 @@ def _logistic_score(scaler, lr) -> Column:
 # ---------------------------------------------------------------- remaining useful life
 
 
-def remaining_useful_life(silver: DataFrame, current_orders: DataFrame, register: DataFrame, as_of: dt.date, recent_days: int = 30) -> DataFrame:
-    """Days left until the next expected corrective failure of each installed unit.
+LIFE_FEATURES = [
+    *[f"level_{s}" for s in SENSORS], *[f"trend_{s}" for s in SENSORS],
+    "warning_share", "age_years", "failures", "quiet_share",
+]
+
+
+def _sensor_periods(silver: DataFrame, as_of: dt.date, period_days: int) -> DataFrame:
+    """Sensor means of each position over the periods that end at ``as_of`` (``back`` 0) and before, with their change."""
+    day = utc_date("timestamp")
+    back = F.floor((F.datediff(F.lit(as_of), day) - 1) / period_days).cast("int")
+    means = silver.where(day < F.lit(as_of)).groupBy("functional_location", back.alias("back")).agg(
+        *[F.avg(F.when(_finite(s), F.col(s))).alias(f"level_{s}") for s in SENSORS],
+        F.avg((F.col("equipment_status") == "WARNING").cast("double")).alias("warning_share"),
+    )
+    before = Window.partitionBy("functional_location").orderBy(F.desc("back"))  # a row for each period
+    trends = {f"trend_{s}": F.coalesce(F.col(f"level_{s}") - F.lag(f"level_{s}").over(before), F.lit(0.0)) for s in SENSORS}
+    return means.withColumns(trends)
+
+
+def life_periods(
+    silver: DataFrame, current_orders: DataFrame, register: DataFrame, as_of: dt.date, period_days: int = 14
+) -> DataFrame:
+    """What was known of each installed unit at the end of each period, and how long it then ran.
 
-    Expected interval: the mean time between corrective orders of the unit's
-    model (from all installations), shortened by the unit's recent warning
-    share. Remaining life is that interval minus the days since the unit's
-    last corrective order (or its installation), floored at zero.
+    ``days`` counts to the unit's next corrective order, or, where ``failed``
+    is 0, to its removal or ``as_of``. Sensor levels are relative to the mean
+    of the equipment type; units without readings in a period have no row.
     """
-    from rigpulse.operators.orders import mtbf_by_model, register_dedup
-
-    units = register_dedup(register).where(F.col("removed_at").isNull() | (F.col("removed_at") > F.lit(as_of).cast("timestamp")))
-    mtbf = mtbf_by_model(current_orders, register).select("equipment_type", "manufacturer", "mtbf_days")
-    last_fail = (
-        current_orders.where(F.upper("order_type") == "CORRECTIVE")
-        .groupBy("functional_location")
-        .agg(F.max("opened_at").alias("last_corrective_at"))
+    from rigpulse.operators.orders import register_dedup
+
+    end = F.date_sub(F.lit(as_of), F.col("back") * period_days)
+    units = register_dedup(register).select(
+        "install_id", "functional_location", "equipment_type",
+        utc_date("installed_at").alias("installed"), utc_date("removed_at").alias("removed"),
     )
-    since = F.lit(as_of) - F.expr(f"INTERVAL {recent_days} DAYS")
-    stress = (
-        silver.where(utc_date("timestamp") >= since)
-        .groupBy("functional_location")
-        .agg(F.avg(F.when(F.col("equipment_status") == "WARNING", 1.0).otherwise(0.0)).alias("recent_warning_share"))
+    seen = (
+        _sensor_periods(silver, as_of, period_days)
+        .withColumn("period_end", end)
+        .join(units, "functional_location")
+        .where((F.col("installed") <= F.col("period_end")) & (F.col("removed").isNull() | (F.col("removed") > F.col("period_end"))))
     )
-    j = units.join(mtbf, ["equipment_type", "manufacturer"], "left").join(last_fail, "functional_location", "left").join(stress, "functional_location", "left")
-    start = F.greatest(F.coalesce("last_corrective_at", "installed_at"), F.col("installed_at"))
-    elapsed = F.datediff(F.lit(as_of), utc_date(start)).cast("double")
-    share = F.coalesce("recent_warning_share", F.lit(0.0))
-    expected = F.col("mtbf_days") * (F.lit(1.0) - F.lit(0.5) * share)
-    return j.select(
+    failures = _corrective_opened(current_orders).where(F.col("opened_day") < F.lit(as_of))
+    failures = failures.join(units.select("install_id", "functional_location", "installed", "removed"), "functional_location").where(
+        (F.col("opened_day") >= F.col("installed")) & (F.col("removed").isNull() | (F.col("opened_day") <= F.col("removed")))
+    )
+    past = F.col("opened_day") < F.col("period_end")
+    history = (
+        seen.select("install_id", "period_end")
+        .join(failures.select("install_id", "opened_day"), "install_id")
+        .groupBy("install_id", "period_end")
+        .agg(
+            F.count_if(past).alias("failures"),
+            F.max(F.when(past, F.col("opened_day"))).alias("last_failure"),
+            F.min(F.when(~past, F.col("opened_day"))).alias("next_failure"),
+        )
+    )
+    typical = materialize(seen.groupBy("equipment_type").agg(*[F.avg(f"level_{s}").alias(f"_{s}") for s in SENSORS]))
+    until = F.coalesce("next_failure", F.least("removed", F.lit(as_of)))
+    quiet = F.datediff("period_end", F.coalesce("last_failure", "installed"))
+    return (
+        seen.join(history, ["install_id", "period_end"], "left")
+        .join(small_side(typical), "equipment_type", "left")
+        .withColumns({f"level_{s}": F.coalesce(F.col(f"level_{s}") - F.col(f"_{s}"), F.lit(0.0)) for s in SENSORS})
+        .withColumns(
+            {
+                "failures": F.coalesce("failures", F.lit(0)).cast("double"),
+                "age_years": F.datediff("period_end", "installed") / 365.25,
+                "quiet_share": quiet / (quiet + 30.0),
+                "failed": F.col("next_failure").isNotNull().cast("double"),
+                "days": F.datediff(until, "period_end") + 0.5,
+            }
+        )
+        .select("install_id", "back", "period_end", *LIFE_FEATURES, "failed", "days")
+    )
+
+
+def _median_life(periods: DataFrame) -> Column:
+    """Median days to the next failure, as arithmetic on the features; NULL where no failure was ever seen.
+
+    An accelerated-failure-time model: units that have not failed yet count
+    with the time they have lasted so far.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import AFTSurvivalRegression
+
+    if periods.where("failed = 1").isEmpty():
+        return F.lit(None).cast("double")
+    rows = VectorAssembler(inputCols=LIFE_FEATURES, outputCol="features").transform(periods)
+    model = AFTSurvivalRegression(labelCol="days", censorCol="failed", maxIter=200).fit(rows)
+    log_scale = F.lit(float(model.intercept))
+    for name, weight in zip(LIFE_FEATURES, model.coefficients.toArray()):
+        log_scale = log_scale + F.lit(float(weight)) * F.col(name)
+    return F.exp(log_scale) * F.lit(float(np.log(2) ** model.scale))
+
+
+def remaining_useful_life(
+    silver: DataFrame, current_orders: DataFrame, register: DataFrame, as_of: dt.date, period_days: int = 14
+) -> DataFrame:
+    """Median days left until the next corrective order of each unit installed at ``as_of``.
+
+    Learned from how long all units ran on after earlier periods, given their
+    sensor levels and trends, age and failures until then. ``rul_days`` is
+    NULL for units without readings in the last period, and for all units
+    where no failure has been seen.
+    """
+    from rigpulse.operators.orders import register_dedup
+
+    periods = materialize(life_periods(silver, current_orders, register, as_of, period_days))
+    life = _median_life(periods.where("back > 0"))
+    now = periods.where("back = 0").select("install_id", "failures", "warning_share", life.alias("rul_days"))
+    units = register_dedup(register).where(
+        (utc_date("installed_at") <= F.lit(as_of)) & (F.col("removed_at").isNull() | (utc_date("removed_at") > F.lit(as_of)))
+    )
+    return units.join(now, "install_id", "left").select(
         "install_id",
         "functional_location",
         "equipment_type",
         "manufacturer",
         "installed_at",
-        "last_corrective_at",
-        elapsed.alias("days_since_failure"),
-        "mtbf_days",
-        share.alias("recent_warning_share"),
-        F.greatest(expected - elapsed, F.lit(0.0)).alias("rul_days"),
+        F.col("failures").cast("long").alias("failures"),
+        F.col("warning_share").alias("recent_warning_share"),
+        "rul_days",
     )
 
 

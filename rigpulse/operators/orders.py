@@ -231,25 +231,25 @@ def mtbf_by_model(current: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
-ORDER_BUCKETS = 64
+# Order numbers in one partition of the stored current state.
+ORDERS_PER_PARTITION = 100_000
 
 
-def merge_order_log(spark, log: DataFrame, path: str, buckets: int = ORDER_BUCKETS) -> None:
+def merge_order_log(spark, log: DataFrame, path: str, partition_orders: int = ORDERS_PER_PARTITION) -> None:
     """Merge log rows into the stored current-state table at ``path``, in place.
 
-    The table is partitioned by a hash bucket of ``order_id``; only buckets
-    that the new rows touch are read, merged and rewritten. The merged rows
+    The table is partitioned by ranges of ``order_id``. Orders are numbered as
+    they are opened, so new rows touch few, mostly recent ranges, and only
+    those are read, merged and rewritten. The merged rows
     are materialized before the overwrite, so the table is never read while
     it is being replaced. Applying the same rows again changes nothing.
     """
-    from rigpulse.sources.lake import overwrite_partitions, path_exists
+    from rigpulse.sources.lake import overwrite_partitions, path_exists, read_partitions
 
-    bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+    bucket = F.coalesce(F.floor(F.col("order_id") / partition_orders), F.lit(-1)).cast("int")
     incoming = log.select(*ORDER_COLUMNS).withColumn("_bucket", bucket)
     if path_exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = incoming.select("_bucket").distinct()
-        seen = stored.join(F.broadcast(touched), "_bucket", "left_semi")
+        seen = read_partitions(spark, path, "_bucket", incoming)
         merged = order_current_state(incoming.drop("_bucket"), seen.drop("_bucket"))
     else:
         merged = order_current_state(incoming.drop("_bucket"))

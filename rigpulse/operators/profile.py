@@ -14,31 +14,30 @@ from rigpulse.schemas import SENSORS, TIME_COLUMNS
 def feed_quality_profile(raw: DataFrame) -> DataFrame:
     """Per column: rows, NULLs (NaN counts as NULL for doubles), malformed and distinct values.
 
-    One aggregation computes every column's counts; the exact distinct
-    counts are partially aggregated per (column, value), so no column's
-    values meet in a single task.
+    The columns become (name, value) rows, counted once for each distinct
+    value, so no column's values meet in a single task and whether a value is
+    malformed is tested once.
     """
-    aggs, names = [], raw.columns
-    for f in raw.schema.fields:
-        c = F.col(f.name)
-        missing = c.isNull() | F.isnan(c) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else c.isNull()
-        if f.name in TIME_COLUMNS:
-            bad = is_bad_time_text(c)
-        elif f.name in SENSORS:
-            bad = is_bad_measure_text(c)
-        else:
-            bad = F.lit(False)
-        aggs += [
-            F.count_if(missing).alias(f"{f.name}__nulls"),
-            F.count_if(bad).alias(f"{f.name}__malformed"),
-            F.count_distinct(c).alias(f"{f.name}__distinct"),
-        ]
-    wide = raw.agg(F.count("*").alias("_rows"), *aggs)
-    stack = ", ".join(f"'{n}', `{n}__nulls`, `{n}__malformed`, `{n}__distinct`" for n in names)
-    return wide.selectExpr(f"stack({len(names)}, {stack}) as (column_name, nulls, malformed, distinct_values)", "_rows").select(
-        "column_name",
-        F.col("_rows").cast("long").alias("rows"),
-        F.col("nulls").cast("long"),
-        F.col("malformed").cast("long"),
-        F.col("distinct_values").cast("long"),
+    fractional = [f.name for f in raw.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    # Adding 0.0 turns -0.0 into 0.0, which equals it.
+    text = {c: ((F.col(c) + F.lit(0.0)) if c in fractional else F.col(c)).cast("string") for c in raw.columns}
+    cells = raw.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), v.alias("value")) for c, v in text.items()])).alias("c")
+    )
+    values = cells.select("c.*").groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    # A column of an empty feed has a row as well.
+    names = raw.sparkSession.createDataFrame([(c, None, 0) for c in raw.columns], "column_name string, value string, n bigint")
+    values = values.unionByName(names)
+    name, value = F.col("column_name"), F.col("value")
+    missing = value.isNull() | (name.isin(fractional) & (value == "NaN"))
+    bad = (name.isin(list(TIME_COLUMNS)) & is_bad_time_text("value")) | (name.isin(list(SENSORS)) & is_bad_measure_text("value"))
+
+    def rows_where(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    return values.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        rows_where(missing).alias("nulls"),
+        rows_where(bad).alias("malformed"),
+        F.count("value").alias("distinct_values"),
     )

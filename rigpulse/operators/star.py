@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rigpulse.functions.calendar import calendar_columns
 from rigpulse.functions.timeparse import utc_date
-from rigpulse.operators.keys import sequential_ids
+from rigpulse.operators.keys import content_ids, sequential_ids
 from rigpulse.schemas import (
     BRIDGE_COLUMNS,
     DIM_EQUIPMENT_COLUMNS,
@@ -104,8 +104,8 @@ def fact_measurements(
     bridge row of the reading's position instead, so a position with k bridge
     rows repeats each reading k times.
 
-    ``measurement_id`` numbers rows in the order of all silver columns (plus
-    the equipment key), so rows that tie are identical.
+    ``measurement_id`` follows a hash of all silver columns and both keys, so
+    it depends on the rows alone.
     """
     located = join_location_key(silver.select(*SILVER_COLUMNS), dim_location_df)
     if match == "model":
@@ -117,9 +117,8 @@ def fact_measurements(
         keyed = located.join(small_side(b), ["functional_location"], "left")
     else:
         raise ValueError(f"unknown match {match!r}")
-    order = ["functional_location", "timestamp"] + [c for c in SILVER_COLUMNS if c not in ("functional_location", "timestamp")]
-    order += ["equipment_id", "location_id"]
-    return sequential_ids(keyed, "measurement_id", order).select(*FACT_COLUMNS)
+    kept = [c for c in FACT_COLUMNS if c != "measurement_id"]
+    return content_ids(keyed, "measurement_id", [*SILVER_COLUMNS, "equipment_id", "location_id"], kept).select(*FACT_COLUMNS)
 
 
 def gold_star(silver: DataFrame, match: str = "model", fractional_quarter: bool = False) -> Star:
@@ -159,11 +158,6 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def table_shape(df: DataFrame) -> DataFrame:
-    """One row: ``row_count`` and ``column_count`` of a frame."""
-    return df.agg(F.count("*").alias("row_count")).select("row_count", F.lit(len(df.columns)).cast("int").alias("column_count"))
-
-
 def star_integrity_check(star: Star) -> DataFrame:
     """Broken or duplicate keys in a star, one row per check; all zero when sound."""
     loc, eq, bridge, dd, fact = (star.dim_location, star.dim_equipment, star.equipment_bridge, star.dim_date, star.fact_measurements)

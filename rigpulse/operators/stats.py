@@ -9,7 +9,6 @@ fields are the ordering keys: an associative aggregate, not a window.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -265,10 +264,6 @@ def sensor_zscore_outliers(silver: DataFrame, threshold: float = 3.0, min_values
     )
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def sensor_drift(silver: DataFrame, k: float = 0.5, h: float = 5.0) -> DataFrame:
     """Slow drifts of a position's daily sensor mean away from its equipment type's level (CUSUM).
 

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigpulse.functions.timeparse import parse_feed_time
+from rigpulse.functions.timeparse import parse_feed_time, utc_date
 from rigpulse.operators import asof, cleaning, corrections, enrich, models, preview, profile, sequence, sketches, stats
 from rigpulse.operators import orders as orders_ops
 from rigpulse.operators import star as star_ops
@@ -587,9 +587,8 @@ def streaming_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame
     keys = ["functional_location", "session_start"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch.withColumn("_part", sessions.session_bucket()))
-        upserts = rows.where(~F.col("retract")).drop("retract")
-        sinks.upsert_by_key(spark, upserts, out, keys, "_part", deletes=rows.where(F.col("retract")).drop("retract"))
+        rows = materialize(batch.withColumn("start_day", utc_date("session_start")))
+        sinks.upsert_by_key(spark, rows, out, keys, "start_day")
 
     live = sessions.activity_sessions(feeds.bronze_stream(spark, table))
     (
@@ -600,7 +599,8 @@ def streaming_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame
         .start()
         .awaitTermination()
     )
-    return spark.read.parquet(out).select("functional_location", "session_start", "session_end", "readings")
+    stored = spark.read.parquet(out).where(~F.col("retract"))
+    return stored.select("functional_location", "session_start", "session_end", "readings")
 
 
 def streaming_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -616,15 +616,7 @@ def streaming_late_reading_monitor(spark: SparkSession, data_dir: str) -> DataFr
     root = work_root(spark, "stream")
     out = f"{root}/lateness"
     rollups.start_lateness_monitor(spark, data_dir, out, f"{root}/checkpoints/lateness").awaitTermination()
-    t = spark.read.parquet(out)
-    return t.select(
-        "site_code",
-        "reading_date",
-        "readings",
-        "late_readings",
-        "max_lateness_hours",
-        F.when(F.col("late_readings") > 0, F.col("total_lateness_hours") / F.col("late_readings")).alias("avg_lateness_hours"),
-    )
+    return rollups.read_lateness(spark, out)
 
 
 # ---------------------------------------------------------------- learned models
@@ -642,14 +634,11 @@ def learned_reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrective_order_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk that each position gets a corrective work order in the next 7 days, from a learned model."""
-    scores, _metrics = models.corrective_order_risk(
-        silver(spark, data_dir), orders_ops.order_current_state(_orders(spark, data_dir))
-    )
-    return scores
+    return models.corrective_order_risk(silver(spark, data_dir), orders_ops.order_current_state(_orders(spark, data_dir)))
 
 
 def remaining_useful_life(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days left until the next expected corrective failure of each installed unit."""
+    """Days left until the next corrective failure of each installed unit, from its sensors and its order history."""
     return models.remaining_useful_life(
         silver(spark, data_dir), orders_ops.order_current_state(_orders(spark, data_dir)), _register(spark, data_dir), DEFAULT_RUN_DATE
     )

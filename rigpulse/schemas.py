@@ -98,8 +98,3 @@ ORDER_COLUMNS = [
     "order_id", "revision", "functional_location", "order_type", "status", "priority",
     "opened_at", "updated_at", "closed_at", "cost", "failure_code", "notes",
 ]
-
-
-def ddl(schema: T.StructType) -> str:
-    """DDL string of a flat schema, for readers that take one."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

@@ -28,6 +28,10 @@ def snapshot_path(root: str, layer: str, table: str, run_date) -> str:
     return f"{root.rstrip('/')}/{layer}/{table}/run_date={_date_text(run_date)}"
 
 
+# Quoted line breaks make a CSV file one task when it is read, so written files stay short.
+CSV_FILE_ROWS = 1_000_000
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, **options) -> DataFrame:
     """Read CSV files with a header row.
 
@@ -60,6 +64,7 @@ def csv_write(df: DataFrame, path: str, **options) -> str:
     """
     writer = (
         df.write.mode("overwrite")
+        .option("maxRecordsPerFile", CSV_FILE_ROWS)
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -115,11 +120,6 @@ def declared_schema_scan(spark: SparkSession, path: str, schema: T.StructType) -
     return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def star_write(tables: dict[str, DataFrame], root: str, run_date, layer: str = "gold") -> dict[str, str]:
-    """Store each gold table as its own dated snapshot; returns the paths."""
-    return {name: snapshot_write(df, root, layer, name, run_date) for name, df in tables.items()}
-
-
 def star_scan(spark: SparkSession, root: str, run_date, layer: str = "gold", names=STAR_TABLES) -> dict[str, DataFrame]:
     """Open the stored gold tables of one date by name (lazy)."""
     return {name: snapshot_scan(spark, root, layer, name, run_date) for name in names}
@@ -150,6 +150,17 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, dynamic: boo
     writer.partitionBy(partition_col).parquet(path)
 
 
+def read_partitions(spark: SparkSession, path: str, partition_col: str, touched: DataFrame) -> DataFrame:
+    """Rows of the table at ``path`` in the partitions whose values occur in ``touched``.
+
+    The values, one for each touched folder and never NULL, become a literal
+    filter: planning then prunes the other folders, which a join on the
+    partition column does not.
+    """
+    values = [r[0] for r in touched.select(partition_col).distinct().collect()]
+    return spark.read.parquet(path).where(F.col(partition_col).isin(values))
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace only the partitions of ``path`` that ``df`` holds rows for.
 

@@ -20,7 +20,7 @@ from rigpulse.functions.timeparse import utc_date
 from rigpulse.operators.orders import merge_order_log
 from rigpulse.schemas import ORDER_COLUMNS
 from rigpulse.session import materialize
-from rigpulse.streaming.sinks import merge_by_key, upsert_by_key
+from rigpulse.streaming.sinks import store_batch, upsert_by_key
 
 # How late a reading may be for a window to stay open.
 DEFAULT_LATENESS = "16 days"
@@ -115,8 +115,8 @@ def start_order_state_stream(
     return _run(log, handle, checkpoint_path, "append", available_now)
 
 
-def lateness_monitor(spark: SparkSession, batch: DataFrame, high_water, table_path: str) -> None:
-    """Fold one batch of arrivals into per (site, reading day) lateness figures.
+def batch_lateness(batch: DataFrame, high_water) -> DataFrame:
+    """Lateness figures of one batch of arrivals, per site and reading day.
 
     A reading's lateness is how far its time lies behind the newest reading
     time seen before it in arrival order (earlier batches' high-water mark and
@@ -139,33 +139,35 @@ def lateness_monitor(spark: SparkSession, batch: DataFrame, high_water, table_pa
         utc_date("timestamp").alias("reading_date"),
         F.coalesce(lag_h, F.lit(0.0)).alias("lag"),
     )
-    agg = per.groupBy("site_code", "reading_date").agg(
+    return per.groupBy("site_code", "reading_date").agg(
         F.count("*").alias("readings"),
         F.count_if(F.col("lag") > 0).alias("late_readings"),
         F.sum("lag").alias("total_lateness_hours"),
         F.max("lag").alias("max_lateness_hours"),
     )
-    merge_by_key(
-        spark,
-        agg,
-        table_path,
-        ["site_code", "reading_date"],
-        "reading_date",
-        {
-            "readings": F.sum("readings"),
-            "late_readings": F.sum("late_readings"),
-            "total_lateness_hours": F.sum("total_lateness_hours"),
-            "max_lateness_hours": F.max("max_lateness_hours"),
-        },
+
+
+def read_lateness(spark: SparkSession, table_path: str) -> DataFrame:
+    """Lateness per site and reading day over all batches that :func:`start_lateness_monitor` has stored."""
+    late = F.sum("late_readings")
+    return (
+        spark.read.parquet(table_path)
+        .groupBy("site_code", "reading_date")
+        .agg(
+            F.sum("readings").alias("readings"),
+            late.alias("late_readings"),
+            F.max("max_lateness_hours").alias("max_lateness_hours"),
+            F.when(late > 0, F.sum("total_lateness_hours") / late).alias("avg_lateness_hours"),
+        )
     )
 
 
 def start_lateness_monitor(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
     """Measure how late feed readings arrive, per site and reading day, as files stream in.
 
-    The newest reading time seen so far is kept beside the table (one row per
-    batch; replaying a batch rewrites the same row), so lateness carries
-    across batches and restarts.
+    Each batch stores its own figures, and beside them the newest reading time
+    it saw, so lateness carries across batches and restarts and a replayed
+    batch replaces what it stored before.
     """
     from rigpulse.functions.timeparse import parse_feed_time
     from rigpulse.sources.lake import path_exists
@@ -181,8 +183,7 @@ def start_lateness_monitor(spark: SparkSession, source_dir: str, table_path: str
         if path_exists(spark, marks):
             high = spark.read.parquet(marks).where(F.col("batch_id") < batch_id).agg(F.max("high_water")).first()[0]
         rows = materialize(batch)
-        lateness_monitor(spark, rows, high, table_path)
-        mark = rows.agg(F.max("timestamp").alias("high_water")).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        mark.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(marks)
+        store_batch(batch_lateness(rows, high), batch_id, table_path)
+        store_batch(rows.agg(F.max("timestamp").alias("high_water")), batch_id, marks)
 
     return _run(arrivals, handle, checkpoint_path, "append", available_now)

@@ -94,7 +94,7 @@ def _session_updater(gap_us: int):
 
 
 def activity_sessions(readings: DataFrame, gap_hours: float = 2.0, lateness: str = "16 days") -> DataFrame:
-    """Session changes per position: upserts and retractions (``retract`` true) for a keyed sink."""
+    """Session changes per position, for a sink keyed by position and start; ``retract`` marks sessions that are gone."""
     # The state function travels by value, so Python workers need nothing but pandas and numpy.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     gap_us = int(gap_hours * 3_600_000_000)
@@ -106,8 +106,3 @@ def activity_sessions(readings: DataFrame, gap_hours: float = 2.0, lateness: str
             _session_updater(gap_us), SESSION_OUTPUT, SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout
         )
     )
-
-
-def session_bucket(col: str = "functional_location", buckets: int = 64):
-    """Sink partition of a position, so a session and its retractions share a partition."""
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")

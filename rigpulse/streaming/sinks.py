@@ -1,51 +1,34 @@
 """Idempotent table sinks for ``foreachBatch``.
 
 A micro-batch may be replayed after a failure (its output written, its
-commit not yet recorded), so every sink here is an upsert that gives the
-same table when the same batch is applied twice. Tables are partitioned,
-and a batch reads and rewrites only the partitions it touches; the merged
-rows are materialized before the overwrite so a table is never read while
-it is being replaced.
+commit not yet recorded), so both sinks give the same table when the same
+batch is applied twice. Tables are partitioned, and a batch reads and
+rewrites only the partitions it touches; merged rows are materialized before
+the overwrite so a table is never read while it is being replaced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigpulse.session import materialize
-from rigpulse.sources.lake import overwrite_partitions, path_exists
+from rigpulse.sources.lake import overwrite_partitions, path_exists, read_partitions
 
 
-def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], partition_col: str, deletes: DataFrame | None = None) -> None:
-    """Replace rows of ``path`` whose ``keys`` appear in ``batch`` (or in ``deletes``) and add the rest.
+def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
+    """Replace rows of ``path`` whose ``keys`` appear in ``batch`` and add the rest.
 
     ``partition_col`` must be a function of ``keys``, so every row of a key
-    lives in one partition, and every deleted key's partition must also
-    receive rows from ``batch`` (partitions are replaced only where rows are
-    written).
+    lives in one partition.
     """
-    touched = batch.select(partition_col)
-    gone = batch.select(*keys)
-    if deletes is not None:
-        touched = touched.unionByName(deletes.select(partition_col))
-        gone = gone.unionByName(deletes.select(*keys))
-    touched = touched.distinct()
+    merged = batch
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).join(F.broadcast(touched), partition_col, "left_semi")
-        kept = stored.join(gone.distinct(), keys, "left_anti").select(*batch.columns)
-        merged = kept.unionByName(batch)
-    else:
-        merged = batch
+        stored = read_partitions(spark, path, partition_col, batch)
+        merged = stored.join(batch.select(*keys).distinct(), keys, "left_anti").select(*batch.columns).unionByName(batch)
     overwrite_partitions(materialize(merged), path, partition_col)
 
 
-def merge_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], partition_col: str, combine: dict[str, Column]) -> None:
-    """Fold ``batch`` into ``path`` with associative per-key aggregates (``combine``: column -> aggregate)."""
-    touched = batch.select(partition_col).distinct()
-    rows = batch
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path).join(F.broadcast(touched), partition_col, "left_semi").select(*batch.columns)
-        rows = stored.unionByName(batch)
-    merged = rows.groupBy(*keys).agg(*[agg.alias(c) for c, agg in combine.items() if c not in keys])
-    overwrite_partitions(materialize(merged.select(*batch.columns)), path, partition_col)
+def store_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Store a batch's rows under its own ``batch_id`` partition, which a replay replaces."""
+    overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), path, "batch_id")

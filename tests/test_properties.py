@@ -125,21 +125,56 @@ def test_anomaly_scores_match_numpy(spark):
 
 def test_risk_model_beats_chance_on_held_out_days(spark):
     d = data_dir("sf0.01")
-    scores, metrics = models.corrective_order_risk(runs.silver(spark, d), orders_ops.order_current_state(runs._orders(spark, d)))
-    assert metrics["held_out_auc"] > 0.6
-    assert metrics["test_rows"] > 0 and metrics["train_rows"] > 0
-    pdf = scores.toPandas()
+    assert models.held_out_risk_auc(runs.silver(spark, d), orders_ops.order_current_state(runs._orders(spark, d))) > 0.6
+    pdf = runs.corrective_order_risk(spark, d).toPandas()
     assert pdf["functional_location"].is_unique
     assert pdf["risk_score"].between(0, 1).all()
 
 
-def test_remaining_life_follows_its_formula(spark):
-    got = runs.remaining_useful_life(spark, data_dir("sf0.01")).toPandas()
-    assert got["install_id"].is_unique
-    assert (got["rul_days"].dropna() >= 0).all()
-    known = got.dropna(subset=["mtbf_days"])
-    expected = np.maximum(known["mtbf_days"] * (1 - 0.5 * known["recent_warning_share"]) - known["days_since_failure"], 0)
-    np.testing.assert_allclose(known["rul_days"], expected, rtol=1e-9)
+def test_no_risk_label_in_training_reaches_the_test_days(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=n) for n in range(60)]
+    train, test = models.risk_split(spark.createDataFrame([(d,) for d in days], "day date"), test_days=21, horizon_days=7)
+    last, first = train.agg(F.max("day")).first()[0], test.agg(F.min("day")).first()[0]
+    assert last + dt.timedelta(days=7) < first
+    assert test.agg(F.max("day")).first()[0] + dt.timedelta(days=7) == days[-1]
+
+
+def test_remaining_life_beats_the_mean_interval_on_later_failures(spark):
+    from rigpulse.operators.orders import mtbf_by_model
+
+    d, as_of = data_dir("sf0.1"), dt.date(2024, 3, 1)
+    orders, register = orders_ops.order_current_state(runs._orders(spark, d)), runs._register(spark, d)
+    known = orders.where(F.col("opened_at") < F.lit(as_of))
+    got = models.remaining_useful_life(runs.silver(spark, d), known, register, as_of).dropna(subset=["rul_days"])
+    later = orders.where(
+        (F.col("order_type") == "CORRECTIVE") & (F.col("status") != "CANCELLED") & (F.col("opened_at") >= F.lit(as_of))
+    )
+    first = later.groupBy("functional_location").agg(F.datediff(F.min("opened_at"), F.lit(as_of)).alias("actual"))
+    mean = mtbf_by_model(known, register).select("equipment_type", "manufacturer", "mtbf_days")
+    rows = got.join(first, "functional_location", "left").join(mean, ["equipment_type", "manufacturer"]).toPandas()
+    rows = rows.dropna(subset=["mtbf_days"])
+
+    def ranked(estimate):
+        """Share of pairs in which the unit that failed first also had the lower estimate."""
+        when = rows["actual"].fillna(np.inf).to_numpy()
+        sooner = when[:, None] < when[None, :]
+        e = rows[estimate].to_numpy()
+        return ((e[:, None] < e[None, :]) + 0.5 * (e[:, None] == e[None, :]))[sooner].mean()
+
+    assert ranked("rul_days") > max(0.55, ranked("mtbf_days"))
+
+
+def test_remaining_life_is_null_where_nothing_can_be_said(spark):
+    d = data_dir("sf0.001")
+    silver, orders, register = runs.silver(spark, d), orders_ops.order_current_state(runs._orders(spark, d)), runs._register(spark, d)
+    as_of = runs.DEFAULT_RUN_DATE
+    none = models.remaining_useful_life(silver, orders.limit(0), register, as_of).toPandas()
+    assert len(none) and none["rul_days"].isna().all()
+    got = models.remaining_useful_life(silver, orders, register, as_of).toPandas()
+    assert got["install_id"].is_unique and len(got) == len(none)
+    assert (got["installed_at"].dt.date <= as_of).all()
+    assert (got["rul_days"].dropna() > 0).all()
+    assert got["rul_days"].isna().equals(got["recent_warning_share"].isna())
 
 
 def test_temperature_forecast_matches_pandas(spark, bronze_pdf):
@@ -209,9 +244,9 @@ def test_risk_model_scores_after_observed_writes(spark):
     ).save()
     assert obs.get["n"] > 0
     d = data_dir("sf0.001")
-    scores, metrics = models.corrective_order_risk(runs.silver(spark, d), orders_ops.order_current_state(runs._orders(spark, d)))
-    assert scores.count() > 0
-    assert 0.0 <= metrics["held_out_auc"] <= 1.0
+    assert runs.corrective_order_risk(spark, d).count() > 0
+    auc = models.held_out_risk_auc(runs.silver(spark, d), orders_ops.order_current_state(runs._orders(spark, d)))
+    assert 0.0 <= auc <= 1.0
 
 
 def test_exact_percentiles_do_not_depend_on_partitioning(spark):
