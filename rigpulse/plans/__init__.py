@@ -22,7 +22,8 @@ def statement(name: str) -> str:
     These statements state, independently of Spark, what the jobs return.
     Each reads the input tables as views named after them
     (``sensor_readings``, ``readings_delta``, ``maintenance_orders``,
-    ``asset_register``, ``rule_limits``) and may name ``bronze`` and
+    ``asset_register``, ``rule_limits``, ``order_lines``,
+    ``equipment_models``) and may name ``bronze`` and
     ``silver`` (cleaned and enriched readings), ``delivery`` (the cleaned
     later delivery) and ``merged`` (readings after merging it), which are
     prepended as common table expressions.

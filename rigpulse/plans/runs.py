@@ -2,8 +2,8 @@
 
 ``data_dir`` is a folder of Parquet input tables named ``<table>.parquet``
 (``sensor_readings``, ``readings_delta``, ``maintenance_orders``,
-``asset_register``, ``rule_limits``). Jobs that store tables write under a
-fresh folder inside the session's shared checkpoint folder, so runs never
+``asset_register``, ``rule_limits``, ``order_lines``, ``equipment_models``).
+Jobs that store tables write under a fresh folder inside the session's shared checkpoint folder, so runs never
 collide and nothing lands on a machine-local path.
 
 The rules' ``as_of`` and the daily jobs' run date default to
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigpulse.functions.timeparse import parse_feed_time, utc_date
-from rigpulse.operators import asof, cleaning, corrections, enrich, models, preview, profile, sequence, sketches, stats
+from rigpulse.operators import asof, cleaning, corrections, enrich, models, preview, profile, sequence, sketches, stats, upkeep
 from rigpulse.operators import orders as orders_ops
 from rigpulse.operators import star as star_ops
 from rigpulse.plans import daily
@@ -463,6 +463,53 @@ def reading_last_order_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- upkeep of the equipment
+
+
+def _current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders_ops.order_current_state(_orders(spark, data_dir))
+
+
+def overdue_services(spark: SparkSession, data_dir: str, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    """Installed units whose last service lies further back than their model's service interval."""
+    return upkeep.overdue_services(
+        bronze(spark, data_dir), _current_orders(spark, data_dir), _register(spark, data_dir), read_input(spark, data_dir, "equipment_models"), as_of
+    )
+
+
+def rated_limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installations that ran above the limits their model is rated for, per measure."""
+    return upkeep.rated_limit_exceedances(
+        bronze(spark, data_dir), _register(spark, data_dir), read_input(spark, data_dir, "equipment_models")
+    )
+
+
+def order_cost_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labour and parts cost of closed work orders per equipment model and order type."""
+    return upkeep.order_cost_breakdown(
+        _current_orders(spark, data_dir), read_input(spark, data_dir, "order_lines"), _register(spark, data_dir)
+    )
+
+
+def position_availability(
+    spark: SparkSession, data_dir: str, first_month: dt.date = dt.date(2024, 1, 1), last_month: dt.date = dt.date(2024, 3, 1)
+) -> DataFrame:
+    """Monthly share of time that each position was not held down by corrective work orders."""
+    return upkeep.position_availability(_orders(spark, data_dir), _register(spark, data_dir), first_month, last_month)
+
+
+def rule_backtest(
+    spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2024, 1, 1), last_day: dt.date = dt.date(2024, 3, 24)
+) -> DataFrame:
+    """How often each warning and maintenance rule was followed by a corrective order within a week."""
+    return upkeep.rule_backtest(silver(spark, data_dir), _current_orders(spark, data_dir), first_day, last_day)
+
+
+def unattended_warnings(spark: SparkSession, data_dir: str, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    """Warning episodes that no work order answered within 72 hours."""
+    return upkeep.unattended_warnings(warning_episodes(spark, data_dir), _current_orders(spark, data_dir), as_of)
+
+
 # ---------------------------------------------------------------- late deliveries
 
 

@@ -13,7 +13,9 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-INPUT_TABLES = ("sensor_readings", "readings_delta", "maintenance_orders", "asset_register", "rule_limits")
+INPUT_TABLES = (
+    "sensor_readings", "readings_delta", "maintenance_orders", "asset_register", "rule_limits", "order_lines", "equipment_models",
+)
 
 
 def data_dir(scale: str = "sf0.01") -> str:
