@@ -7,6 +7,7 @@ the run date and limits into constants inside one generated-code stage.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,15 +33,20 @@ def equipment_age_days(df: DataFrame, as_of) -> DataFrame:
     )
 
 
-def silver_enrich(bronze: DataFrame, as_of, thresholds: R.Thresholds = R.DEFAULT_THRESHOLDS) -> DataFrame:
-    """Add ``equipment_age_days``, ``equipment_status`` and ``maintenance_needed`` to every row."""
-    aged = equipment_age_days(bronze.select(*BRONZE_COLUMNS), as_of)
+def silver_enrich(
+    bronze: DataFrame, as_of, thresholds: R.Thresholds = R.DEFAULT_THRESHOLDS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``equipment_age_days``, ``equipment_status`` and ``maintenance_needed`` to every row.
+
+    Of other columns only those in ``keep`` stay.
+    """
+    aged = equipment_age_days(bronze.select(*BRONZE_COLUMNS, *keep), as_of)
     return aged.withColumns(
         {
             "equipment_status": R.equipment_status(thresholds),
             "maintenance_needed": R.maintenance_needed(thresholds),
         }
-    ).select(*SILVER_COLUMNS)
+    ).select(*SILVER_COLUMNS, *keep)
 
 
 def _condition(measure: str, op: str, limit: float, equipment_type) -> Column:

@@ -6,11 +6,18 @@ stays consistent. Each stage reads what the previous stage stored, counts
 the rows it writes while writing them (``DataFrame.observe``, no second
 pass) and replaces only its own date's snapshot, so a stopped run restarted
 for the same date ends with the same tables. Errors always propagate.
+
+:func:`daily_run` keeps a log of its stages beside the layers: rows, start
+and duration of the latest run of each date (:func:`read_run_log`).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +25,7 @@ from pyspark.sql import functions as F
 from rigpulse.operators.cleaning import bronze_clean
 from rigpulse.operators.enrich import silver_enrich
 from rigpulse.operators.star import Star, dim_date, dim_equipment, dim_location, equipment_bridge, fact_measurements
-from rigpulse.schemas import BRONZE_SCHEMA, FEED_SCHEMA, SILVER_SCHEMA, STAR_TABLES
+from rigpulse.schemas import BRONZE_SCHEMA, FEED_SCHEMA, SILVER_SCHEMA
 from rigpulse.sources import lake
 from rigpulse.sources import warehouse as wh
 
@@ -27,6 +34,9 @@ SILVER_TABLE = "sensor_readings"
 SILVER_WAREHOUSE_TABLE = "equipment_silver"
 
 
+RUN_LOG_SCHEMA = "stage string, state string, row_count bigint, started_at timestamp, seconds double"
+
+
 @dataclass
 class StageResult:
     table_name: str
@@ -149,26 +159,60 @@ def gold_publish(spark: SparkSession, root: str, run_date, target: wh.Target) ->
     return verify_load(spark, tables, target)
 
 
+class RunLog:
+    """The stages of one date's run, stored after each of them; the first one replaces the log of an earlier run."""
+
+    def __init__(self, spark: SparkSession, root: str, run_date):
+        self._spark, self._root, self._run_date = spark, root, run_date
+        self._rows: list[tuple] = []
+
+    def stage(self, name: str, work: Callable[[], Any], rows: Callable[[Any], int]) -> Any:
+        """Run ``work`` and log it with the ``rows`` of its result; a failure is logged and then raised."""
+        started, clock = dt.datetime.now(dt.timezone.utc), time.perf_counter()
+        state, count = "FAILED", None
+        try:
+            result = work()
+            state, count = "OK", int(rows(result))
+        finally:
+            self._rows.append((name, state, count, started, time.perf_counter() - clock))
+            log = self._spark.createDataFrame(self._rows, RUN_LOG_SCHEMA).coalesce(1)
+            lake.snapshot_write(log, self._root, "log", "daily_runs", self._run_date)
+        return result
+
+
+def read_run_log(spark: SparkSession, root: str) -> DataFrame:
+    """One row per run date and stage of the latest :func:`daily_run` of each date."""
+    log = spark.read.schema(f"{RUN_LOG_SCHEMA}, run_date date").parquet(f"{root.rstrip('/')}/log/daily_runs")
+    return log.select("run_date", "stage", "state", "row_count", "started_at", "seconds")
+
+
 def daily_run(spark: SparkSession, feed: DataFrame, root: str, run_date, target: wh.Target | None = None) -> DataFrame:
     """One run date end to end; returns one verification row per stored table.
 
     Stages run in order, each reading what the previous one stored:
     bronze, silver, gold, then (with a target) the silver and gold publish.
     ``source_rows`` is what a stage wrote; ``target_rows`` is read back from
-    the warehouse when published, else from the lake.
+    the warehouse when published, else from the lake. Every stage is logged.
     """
-    results = [bronze_ingest(spark, feed, root, run_date), silver_build(spark, root, run_date)]
-    results += gold_build(spark, root, run_date)
-    pairs = []
+    log = RunLog(spark, root, run_date)
+
+    def written(results: list[StageResult]) -> int:
+        return sum(r.rows for r in results)
+
+    results = log.stage("bronze_ingest", lambda: [bronze_ingest(spark, feed, root, run_date)], written)
+    results += log.stage("silver_build", lambda: [silver_build(spark, root, run_date)], written)
+    results += log.stage("gold_build", lambda: gold_build(spark, root, run_date), written)
+    found: dict[str, int] = {}
     if target is not None:
-        silver_publish(spark, root, run_date, target)
-        wh.warehouse_publish_star(spark, lake.star_scan(spark, root, run_date), target)
-    for r in results:
-        if target is not None and r.table_name in STAR_TABLES:
-            back = wh.warehouse_read_table(spark, target, r.table_name)
-        elif target is not None and r.table_name == "silver":
-            back = wh.warehouse_read_table(spark, target, SILVER_WAREHOUSE_TABLE)
-        else:
-            back = spark.read.parquet(r.path)
-        pairs.append((r.table_name, r.rows, back.count()))
-    return verify_counts(spark, pairs)
+
+        def publish_silver() -> dict[str, int]:
+            return {"silver": silver_publish(spark, root, run_date, target).first()["row_count"]}
+
+        def publish_gold() -> dict[str, int]:
+            return {r["table_name"]: r["target_rows"] for r in gold_publish(spark, root, run_date, target).collect()}
+
+        for name, publish in (("silver_publish", publish_silver), ("gold_publish", publish_gold)):
+            found |= log.stage(name, publish, lambda counts: sum(counts.values()))
+    return verify_counts(
+        spark, [(r.table_name, r.rows, found[r.table_name] if r.table_name in found else spark.read.parquet(r.path).count()) for r in results]
+    )

@@ -21,7 +21,7 @@ from rigpulse.functions.timeparse import parse_feed_time, utc_date
 from rigpulse.operators import asof, cleaning, corrections, enrich, models, preview, profile, sequence, sketches, stats, upkeep
 from rigpulse.operators import orders as orders_ops
 from rigpulse.operators import star as star_ops
-from rigpulse.plans import daily
+from rigpulse.plans import daily, live_star
 from rigpulse.streaming import feeds, rollups, sessions, sinks
 from rigpulse.schemas import BRONZE_COLUMNS, FEED_SCHEMA
 from rigpulse.session import materialize, work_root
@@ -242,6 +242,18 @@ def daily_run(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) ->
     return daily.daily_run(spark, feed(spark, data_dir), root, run_date, target=target)
 
 
+def run_log(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Rows and seconds of every stage of the daily run, for the day before ``run_date`` and ``run_date`` itself.
+
+    The second date runs twice, as after a correction of its feed; the log keeps the later run.
+    """
+    root = work_root(spark, "daily")
+    target = _catalog_target(root, "equipment")
+    for date in (run_date - dt.timedelta(days=1), run_date, run_date):
+        daily.daily_run(spark, feed(spark, data_dir), root, date, target=target)
+    return daily.read_run_log(spark, root)
+
+
 # ---------------------------------------------------------------- analyses over silver
 
 
@@ -525,6 +537,14 @@ def delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*corrections.MERGED_COLUMNS)
 
 
+def star_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later delivery loaded into the stored star, whose keys stay valid; every fact row with its labels."""
+    root = f"{work_root(spark, 'star')}/gold"
+    live_star.store_star(spark, bronze(spark, data_dir), root, DEFAULT_RUN_DATE)
+    live_star.load_delivery(spark, corrections.clean_delivery(_delivery(spark, data_dir)), root, DEFAULT_RUN_DATE)
+    return live_star.read_star_rows(spark, root)
+
+
 def delta_corrections_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings the later delivery changed, with sensor values before and after."""
     return corrections.delta_corrections_audit(bronze(spark, data_dir), corrections.clean_delivery(_delivery(spark, data_dir)))
@@ -604,6 +624,13 @@ def streaming_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.read_bronze(spark, table)
 
 
+def streaming_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze, silver and the star kept current while feed files arrive; every fact row with its labels."""
+    root = work_root(spark, "stream")
+    live_star.start_star_stream(spark, data_dir, root, DEFAULT_RUN_DATE).awaitTermination()
+    return live_star.read_star_rows(spark, f"{root}/gold")
+
+
 def _stream_rollup(spark: SparkSession, data_dir: str, name: str, build, keys: list[str], day_col: str) -> DataFrame:
     root, table = _stream_bronze(spark, data_dir)
     out = f"{root}/{name}"

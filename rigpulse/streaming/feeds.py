@@ -69,9 +69,12 @@ def _stored(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(_STORED_SCHEMA).parquet(table_path)
 
 
-def read_bronze(spark: SparkSession, table_path: str) -> DataFrame:
-    """The bronze readings stored so far by :func:`start_bronze_ingest`."""
-    return _stored(spark, table_path).select(*BRONZE_COLUMNS)
+def read_bronze(spark: SparkSession, table_path: str, batch_id: int | None = None) -> DataFrame:
+    """The bronze readings stored so far by :func:`start_bronze_ingest`, or those that one micro-batch added."""
+    stored = _stored(spark, table_path)
+    if batch_id is not None:
+        stored = stored.where(F.col("batch_id") == batch_id)
+    return stored.select(*BRONZE_COLUMNS)
 
 
 def start_bronze_ingest(
