@@ -38,18 +38,17 @@ def position_bucket_widths(
 ) -> DataFrame:
     """Per position, a bucket width in seconds (1 to ``max_seconds``) holding about ``bucket_rows`` rows.
 
-    Widths only steer how the work is split, never the result, so they may
+    The position's busiest hour sets the width, so readings delivered in a burst are split too. Widths only steer how the work is split, never the result, so they may
     be estimated from any frame with the positions' readings, such as the
     raw feed with its times parsed: one partially aggregated pass over two
     columns. The result is small and materialized.
     """
-    sec = F.unix_seconds(F.col(ts))
-    stats = readings.groupBy("functional_location").agg(
-        F.count("*").alias("_rows"), F.min(sec).alias("_lo"), F.max(sec).alias("_hi")
+    hour = F.floor(F.unix_seconds(F.col(ts)) / 3600)
+    per_hour = readings.where(F.col(ts).isNotNull()).groupBy("functional_location", hour.alias("_hour")).agg(F.count("*").alias("_rows"))
+    width = F.floor(F.lit(bucket_rows * 3600) / F.max("_rows")).cast("long")
+    return materialize(
+        per_hour.groupBy("functional_location").agg(F.greatest(F.lit(1), F.least(F.lit(max_seconds), width)).cast("long").alias("_width"))
     )
-    span = F.greatest(F.col("_hi") - F.col("_lo") + 1, F.lit(1))
-    width = F.least(F.lit(max_seconds), F.greatest(F.lit(1), F.floor(F.lit(bucket_rows) * span / F.col("_rows"))))
-    return materialize(stats.select("functional_location", F.coalesce(width, F.lit(max_seconds)).cast("long").alias("_width")))
 
 
 def with_bucket(df: DataFrame, ts: str = "timestamp", seconds: int = DAY_SECONDS, widths: DataFrame | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from rigpulse.operators import asof, cleaning, corrections, enrich, models, prev
 from rigpulse.operators import orders as orders_ops
 from rigpulse.operators import star as star_ops
 from rigpulse.plans import daily, live_star
-from rigpulse.streaming import feeds, rollups, sessions, sinks
+from rigpulse.streaming import feeds, rollups, sessions
 from rigpulse.schemas import BRONZE_COLUMNS, FEED_SCHEMA
 from rigpulse.session import materialize, work_root
 from rigpulse.sources import lake
@@ -658,23 +658,8 @@ def streaming_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame
     """Sessions of continuous reporting per position, split by silences of two hours or more."""
     root, table = _stream_bronze(spark, data_dir)
     out = f"{root}/sessions"
-    keys = ["functional_location", "session_start"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch.withColumn("start_day", utc_date("session_start")))
-        sinks.upsert_by_key(spark, rows, out, keys, "start_day")
-
-    live = sessions.activity_sessions(feeds.bronze_stream(spark, table))
-    (
-        live.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{root}/checkpoints/sessions")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    stored = spark.read.parquet(out).where(~F.col("retract"))
-    return stored.select("functional_location", "session_start", "session_end", "readings")
+    sessions.start_session_stream(feeds.bronze_stream(spark, table), out, f"{root}/checkpoints/sessions").awaitTermination()
+    return sessions.read_sessions(spark, out)
 
 
 def streaming_order_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,108 +1,59 @@
-"""Activity sessions per position over the reading stream, with late data.
-
-Spark's session windows run only in append mode, which emits a session once
-the watermark has passed it; a table that must always show every session,
-open ones included, needs update semantics. Sessions are therefore kept as
-per-position state (``applyInPandasWithState``): each micro-batch merges the
-new reading times into the position's open sessions, emits the sessions
-that changed, and emits a retraction for any session that a late reading
-merged into an earlier one. Sessions the watermark has passed by more than
-the gap can no longer change and leave the state, so it stays bounded.
+"""Activity sessions per position over the reading stream, however late a reading arrives.
+
+Each micro-batch is reduced to spans: runs of readings at one position that
+follow each other within the gap. A batch's spans are stored in a folder of
+its own, which a replay replaces, and sessions are put together from the
+spans of all batches when they are read. So a late reading may still join
+two sessions, no state is kept, and a busy position is scanned in time
+buckets instead of by one task.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
-SESSION_OUTPUT = "functional_location string, session_start timestamp, session_end timestamp, readings long, retract boolean"
-SESSION_STATE = "starts array<long>, lasts array<long>, counts array<long>"
+from rigpulse.operators.sequence import carry_forward, position_bucket_widths, running_count, with_bucket
+from rigpulse.streaming.sinks import store_batch
 
+GAP_HOURS = 2.0
 
-def merge_sessions(sessions: list[tuple[int, int, int]], gap_us: int) -> list[tuple[int, int, int]]:
-    """Merge (start, last, count) spans, in microseconds, whose gap is below ``gap_us``."""
-    out: list[list[int]] = []
-    for start, last, count in sorted(sessions):
-        if out and start - out[-1][1] < gap_us:
-            out[-1][1] = max(out[-1][1], last)
-            out[-1][2] += count
-        else:
-            out.append([start, last, count])
-    return [tuple(s) for s in out]
 
+def merge_spans(spans: DataFrame, gap_hours: float = GAP_HOURS, widths: DataFrame | None = None) -> DataFrame:
+    """Join spans ``(functional_location, first, last, readings)`` that lie less than ``gap_hours`` apart."""
+    keys, order = ["functional_location"], [F.col("first")]
+    seen = carry_forward(with_bucket(spans, ts="first", widths=widths), keys, order, {"_seen": F.col("last")})
+    pause = F.unix_micros("first") - F.unix_micros("_seen")
+    starts = F.col("_seen").isNull() | (pause >= F.lit(int(gap_hours * 3_600_000_000)))
+    return (
+        running_count(seen.withColumn("_start", starts), keys, order, F.col("_start"), "_span")
+        .groupBy("functional_location", "_span")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("readings").alias("readings"))
+        .drop("_span")
+    )
 
-def spans_of(micros: np.ndarray, gap_us: int) -> list[tuple[int, int, int]]:
-    """(start, last, count) spans of sorted-or-not reading times split where a gap reaches ``gap_us``."""
-    if len(micros) == 0:
-        return []
-    t = np.sort(micros)
-    breaks = np.flatnonzero(np.diff(t) >= gap_us) + 1
-    firsts = np.concatenate(([0], breaks))
-    lasts = np.concatenate((breaks - 1, [len(t) - 1]))
-    return [(int(t[a]), int(t[b]), int(b - a + 1)) for a, b in zip(firsts, lasts)]
 
+def reading_spans(readings: DataFrame, gap_hours: float = GAP_HOURS) -> DataFrame:
+    """The spans of a batch of readings; repeated readings are counted."""
+    times = readings.groupBy("functional_location", F.col("timestamp").alias("first")).agg(F.count("*").alias("readings"))
+    return merge_spans(times.withColumn("last", F.col("first")), gap_hours, position_bucket_widths(readings))
 
-def _session_updater(gap_us: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (position,) = key
-        old: list[tuple[int, int, int]] = []
-        if state.exists:
-            starts, lasts, counts = state.get
-            old = list(zip(starts, lasts, counts))
-        if state.hasTimedOut:
-            new = old
-            changed: list[tuple[int, int, int]] = []
-        else:
-            # Each Arrow chunk is folded into sessions as it arrives, so memory follows the
-            # number of sessions, not the number of readings of a busy position.
-            new = merge_sessions(old, gap_us)
-            for pdf in batches:
-                t = pdf["timestamp"].dropna()
-                if len(t):
-                    micros = t.astype("int64").to_numpy() // 1000
-                    new = merge_sessions(new + spans_of(micros, gap_us), gap_us)
-            old_set = set(old)
-            changed = [s for s in new if s not in old_set]
-        new_starts = {s[0] for s in new}
-        retracted = [s for s in old if s[0] not in new_starts]
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        # Sessions ending before the watermark by more than the gap are final.
-        open_sessions = [s for s in new if s[1] + gap_us >= watermark_us]
-        if open_sessions:
-            state.update((
-                [s[0] for s in open_sessions], [s[1] for s in open_sessions], [s[2] for s in open_sessions]
-            ))
-            state.setTimeoutTimestamp(max(s[1] for s in open_sessions) // 1000 + gap_us // 1000 + 1)
-        else:
-            state.remove()
-        rows = [(position, s[0], s[1] + gap_us, s[2], False) for s in changed]
-        rows += [(position, s[0], s[1] + gap_us, s[2], True) for s in retracted]
-        if rows:
-            out = pd.DataFrame(rows, columns=["functional_location", "start_us", "end_us", "readings", "retract"])
-            out["session_start"] = pd.to_datetime(out["start_us"], unit="us", utc=True)
-            out["session_end"] = pd.to_datetime(out["end_us"], unit="us", utc=True)
-            yield out[["functional_location", "session_start", "session_end", "readings", "retract"]]
 
-    return update
+def start_session_stream(
+    readings: DataFrame, path: str, checkpoint_path: str, gap_hours: float = GAP_HOURS, available_now: bool = True
+) -> StreamingQuery:
+    """Start storing the spans of a stream of readings at ``path``."""
+    writer = readings.select("functional_location", "timestamp").writeStream.foreachBatch(
+        lambda batch, batch_id: store_batch(reading_spans(batch, gap_hours), batch_id, path)
+    ).option("checkpointLocation", checkpoint_path)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
-def activity_sessions(readings: DataFrame, gap_hours: float = 2.0, lateness: str = "16 days") -> DataFrame:
-    """Session changes per position, for a sink keyed by position and start; ``retract`` marks sessions that are gone."""
-    # The state function travels by value, so Python workers need nothing but pandas and numpy.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    gap_us = int(gap_hours * 3_600_000_000)
-    return (
-        readings.select("functional_location", "timestamp")
-        .withWatermark("timestamp", lateness)
-        .groupBy("functional_location")
-        .applyInPandasWithState(
-            _session_updater(gap_us), SESSION_OUTPUT, SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout
-        )
+def read_sessions(spark: SparkSession, path: str, gap_hours: float = GAP_HOURS) -> DataFrame:
+    """The sessions of all readings so far; a session ends ``gap_hours`` after its last reading."""
+    spans = spark.read.schema("functional_location string, first timestamp, last timestamp, readings bigint").parquet(path)
+    gap = F.make_dt_interval(secs=F.lit(gap_hours * 3600))
+    return merge_spans(spans, gap_hours).select(
+        "functional_location", F.col("first").alias("session_start"), (F.col("last") + gap).alias("session_end"), "readings"
     )
