@@ -1,8 +1,9 @@
-"""Finding benchmark items inside training documents, also with some words replaced.
+"""Finding benchmark items inside training documents, also with some words replaced, dropped or inserted.
 
 Spaced seeds are fixed masks over a window of words: the words a mask keeps are hashed together, the others may
 differ. Documents and benchmark items that share a seed hash are aligned at that place, and the item counts as leaked
-where enough of its words stand at the same places in the document. Only DataFrame functions are used.
+where enough of its words follow there in the same order, also with words dropped or inserted between them. Only
+DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -26,28 +27,40 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _seeds(hashes: Column, masks: Sequence[Sequence[int]]) -> Column:
-    """``array<struct<at, seed>>`` of every window and mask; ``at`` is the window's first word."""
+def _seeded(rows: DataFrame, keys: Sequence[str], masks: Sequence[Sequence[int]]) -> DataFrame:
+    """``keys, at, seed`` of every window and mask; ``at`` is the window's first word."""
+    # 28 bits of each hash, so that a sum of products stays within 64 bits and no overflow is raised.
+    hashed = rows.select(*keys, F.transform("words", lambda w: F.shiftrightunsigned(F.xxhash64(w), 36)).alias("h"))
 
-    def of(mask: Sequence[int], number: int) -> Column:
-        last = F.size(hashes) - max(mask) - 1
+    def seed(mask: Sequence[int], number: int) -> Column:
+        total = F.lit(number).cast("bigint")
+        for offset, factor in zip(mask, _FACTORS, strict=False):
+            total = total + F.get("h", F.col("at") + offset) * F.lit(factor).cast("bigint")
+        return total  # NULL where the mask reaches past the last word
 
-        def seed(at: Column) -> Column:
-            total = F.lit(number).cast("bigint")
-            for offset, factor in zip(mask, _FACTORS, strict=False):
-                total = total + F.get(hashes, at + offset) * F.lit(factor).cast("bigint")
-            return F.struct(at.alias("at"), total.alias("seed"))
+    # Seeds are made after the words became rows, where Spark compiles the arithmetic.
+    windows = hashed.select(*keys, "h", F.posexplode("h").alias("at", "first"))
+    seeds = F.array(*(seed(mask, n) for n, mask in enumerate(masks)))
+    return windows.select(*keys, "at", F.explode(seeds).alias("seed")).where(F.col("seed").isNotNull())
 
-        none = F.expr("CAST(array() AS array<struct<at:int,seed:bigint>>)")
-        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), seed)).otherwise(none)
 
-    return F.concat(*(of(mask, n) for n, mask in enumerate(masks)))
+def _n_in_order(item: Column, window: Column, shift: Column) -> Column:
+    """How many words of ``item`` stand in ``window`` in the same order, each up to ``2 * shift`` places late.
 
+    For each place the state holds the most words found so far up to there; the places move on with the item's words.
+    """
 
-def _seeded(rows: DataFrame, keys: Sequence[str], masks: Sequence[Sequence[int]]) -> DataFrame:
-    # 40 bits of each hash, so that a sum of products stays within 64 bits and no overflow is raised.
-    hashed = rows.select(*keys, F.transform("words", lambda w: F.shiftrightunsigned(F.xxhash64(w), 36)).alias("h"))
-    return hashed.select(*keys, F.explode(_seeds(F.col("h"), masks)).alias("s")).select(*keys, "s.at", "s.seed")
+    def step(state: Column, at: Column) -> Column:
+        def longest(best: Column, late: Column) -> Column:
+            same = F.when(F.get(item, at) == F.get(window, at + late), 1).otherwise(0)
+            here = F.greatest(F.get(state, late) + same, F.get(state, late + 1), F.element_at(best, -1))
+            return F.concat(best, F.array(here))
+
+        first = F.array(F.lit(0))
+        return F.slice(F.aggregate(F.sequence(F.lit(0), 2 * shift), first, longest), F.lit(2), 2 * shift + 1)
+
+    none = F.array_repeat(F.lit(0), 2 * shift + 1)
+    return F.aggregate(F.sequence(F.lit(0), F.size(item) - 1), none, step, lambda state: F.element_at(state, -1))
 
 
 def leaked_items(
@@ -62,8 +75,9 @@ def leaked_items(
 ) -> DataFrame:
     """``doc_id, text_key, item_id, first_word, n_words, n_equal`` for each document and benchmark item it holds.
 
-    An item counts where at least ``min_share`` of its ``n_words`` words stand at their places in the document from
-    word ``first_word`` on (of several places the best, then the first). NULL and empty texts hold nothing, and items
+    An item counts where at least ``min_share`` of its ``n_words`` words stand in the document in the same order, from
+    about word ``first_word`` on (of several places the best, then the first). Dropped and inserted words may shift
+    them by as many places as words may be missing. NULL and empty texts hold nothing, and items
     with fewer words than a mask spans are too short to tell. Repeats of a row or an item give one result row.
     """
     items = materialize_table(
@@ -93,30 +107,34 @@ def leaked_items(
     texts = texts.select("doc_id", "text_key", words_of(F.col("text")).alias("words"))
     keyed = items.withColumn("item_key", F.xxhash64("words")).withColumnRenamed("words", "item_words")
     found = places.join(small_side(keyed.select("item_key", "item_words").distinct()), "item_key")
-    aligned = found.join(texts, same_row(found, texts)).select(
-        found.doc_id,
-        found.text_key,
+    size, first = F.size("item_words"), F.col("first_word")
+    shift = F.floor(size * (1 - min_share) + 1e-9).cast("int")
+    # The item's place in the document with ``shift`` words more on either side.
+    window = F.concat(
+        F.array_repeat(F.lit(""), F.greatest(shift - first, F.lit(0))),
+        F.slice("words", F.greatest(first - shift, F.lit(0)) + 1, size + 2 * shift),
+    )
+    near = found.join(texts, same_row(found, texts)).select(
+        found.doc_id, found.text_key, "item_id", "first_word", "item_words", shift.alias("shift"), window.alias("window")
+    )
+    in_place = F.zip_with("item_words", F.slice("window", F.col("shift") + 1, size), lambda a, b: a.eqNullSafe(b))
+    aligned = near.select(
+        "doc_id",
+        "text_key",
         "item_id",
         "first_word",
-        F.size("item_words").alias("n_words"),
-        F.aggregate(
-            F.zip_with(
-                "item_words",
-                F.slice(
-                    F.concat(F.array_repeat(F.lit(""), F.greatest(-F.col("first_word"), F.lit(0))), "words"),
-                    F.greatest(F.col("first_word"), F.lit(0)) + 1,
-                    F.size("item_words"),
-                ),
-                lambda a, b: F.when(a == b, 1).otherwise(0),
-            ),
-            F.lit(0),
-            lambda n, x: n + x,
-        ).alias("n_equal"),
+        size.alias("n_words"),
+        _n_in_order(F.col("item_words"), F.col("window"), F.col("shift")).alias("n_equal"),
+        F.size(F.filter(in_place, lambda same: same)).alias("n_in_place"),
+    )
+    enough = F.col("n_equal") >= min_share * F.col("n_words")
+    best = F.max_by(
+        F.struct("first_word", "n_words", "n_equal", enough.alias("enough")),
+        F.struct(enough, "n_equal", "n_in_place", -F.col("first_word")),
     )
-    best = F.max_by(F.struct("first_word", "n_words", "n_equal"), F.struct("n_equal", -F.col("first_word")))
     return (
-        aligned.where(F.col("n_equal") >= min_share * F.col("n_words"))
-        .groupBy("doc_id", "text_key", "item_id")
+        aligned.groupBy("doc_id", "text_key", "item_id")
         .agg(best.alias("best"))
-        .select("doc_id", "text_key", "item_id", "best.*")
+        .where("best.enough")
+        .select("doc_id", "text_key", "item_id", "best.first_word", "best.n_words", "best.n_equal")
     )

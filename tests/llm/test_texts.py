@@ -135,6 +135,20 @@ def test_leaked_items(spark):
     assert leaked_items(docs.where("false"), benchmark).count() == leaked_items(docs, benchmark.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("n_words", [16, 30])
+def test_leaked_items_with_a_word_dropped_or_inserted(spark, n_words):
+    """Made-up items, copied with one word too few or too many at every place."""
+    r = random.Random(7)
+    item = [f"{corpus.word(r)}x{n}".replace("ß", "s") for n in range(n_words)]
+    before, after = corpus.prose(r, 40), corpus.prose(r, 40)
+    copies = [item[:n] + item[n + 1 :] for n in range(n_words)] + [[*item[:n], "other", *item[n:]] for n in range(n_words)]
+    half = " ".join(item[: n_words // 2])
+    rows = [(n, f"{before} {' '.join(c)} {after}") for n, c in enumerate(copies)] + [(999, f"{half} {before} {half}")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = leaked_items(docs, spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")).collect()
+    assert {x["doc_id"]: x["n_equal"] for x in found} == {n: n_words - (n < n_words) for n in range(2 * n_words)}
+
+
 @given(st.dictionaries(st.text("abcdef", min_size=1, max_size=3), st.integers(1, 40), min_size=1, max_size=8))
 @settings(max_examples=60, deadline=None)
 def test_schedule_stays_within_one_block(weights):
