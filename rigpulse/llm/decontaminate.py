@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from rigpulse.llm.rows import documents_of, same_row, with_row_key
 from rigpulse.session import materialize_table, small_side
 
-# Offsets of the words that count. Wherever one word in seven or fewer is replaced, some window still agrees.
-MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7))
+# Offsets of the words that count. Wherever one word in seven or fewer is replaced, some window still agrees; the last
+# mask also agrees where every fourth word is.
+MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7), (0, 1, 2, 4, 5, 6))
 MIN_SHARE = 0.75
 _FACTORS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1, 0x2545F491, 0x1B873593, 0x2C1B3C6D)
 
@@ -77,7 +78,8 @@ def leaked_items(
 
     An item counts where at least ``min_share`` of its ``n_words`` words stand in the document in the same order, from
     about word ``first_word`` on (of several places the best, then the first). Dropped and inserted words may shift
-    them by as many places as words may be missing. NULL and empty texts hold nothing, and items
+    them by as many places as words may be missing. Only items that share the words of a mask with the document are
+    compared: with more than one word in seven replaced, an unlucky spread of the replaced words can hide an item. NULL and empty texts hold nothing, and items
     with fewer words than a mask spans are too short to tell. Repeats of a row or an item give one result row.
     """
     items = materialize_table(

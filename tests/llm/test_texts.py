@@ -149,6 +149,16 @@ def test_leaked_items_with_a_word_dropped_or_inserted(spark, n_words):
     assert {x["doc_id"]: x["n_equal"] for x in found} == {n: n_words - (n < n_words) for n in range(2 * n_words)}
 
 
+def test_leaked_items_with_every_fourth_word_replaced(spark):
+    """Made-up items; in the second only three words of sixteen differ."""
+    items = [[f"w{i}x{n}" for n in range(n_words)] for i, n_words in enumerate((32, 16))]
+    copies = [" ".join("other" if n % 4 == 3 and n < 31 - 16 * i else w for n, w in enumerate(x)) for i, x in enumerate(items)]
+    docs = spark.createDataFrame(list(enumerate(copies)), "doc_id int, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id int, text string")
+    found = {(x["doc_id"], x["item_id"], x["n_equal"]) for x in leaked_items(docs, benchmark).collect()}
+    assert found == {(0, 0, 25), (1, 1, 13)}
+
+
 @given(st.dictionaries(st.text("abcdef", min_size=1, max_size=3), st.integers(1, 40), min_size=1, max_size=8))
 @settings(max_examples=60, deadline=None)
 def test_schedule_stays_within_one_block(weights):
