@@ -80,11 +80,33 @@ BASE_KINDS = (
     Kind("card", r"[0-9](?:[ -]?[0-9]){15,}+", _is_card, "", 0.7, ("card", "visa", "payment", "credit")),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, "+", 0.7, ("phone", "tel", "call", "mobile", "fax")),
 )
+# Account numbers have a fixed length in each country: the characters after the check digits, and the countries.
+_IBAN_COUNTRIES = {
+    11: "NO",
+    12: "BE BI",
+    14: "DK FI FK FO GL NL SD",
+    15: "MK SI",
+    16: "AT BA EE KZ LT LU MN XK",
+    17: "CH CR HR LI LV",
+    18: "BG BH DE GB GE IE ME RS VA",
+    19: "AE GI IL IQ OM SO TL",
+    20: "AD CZ ES MD PK RO SA SE SK TN VG",
+    21: "AO CV GW LY MZ PT ST",
+    22: "DZ IR IS TR",
+    23: "CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    24: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    25: "BR EG PS QA UA",
+    26: "JO KW MU YE",
+    27: "MT SC",
+    28: "LC",
+    29: "RU",
+}
+_IBAN = "|".join(f"(?:{c.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n}}}" for n, c in _IBAN_COUNTRIES.items())
 # Spans of these kinds are returned where their score reaches MIN_SCORE.
 ADDED_KINDS = (
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])",
         _is_iban,
         "",
         0.8,

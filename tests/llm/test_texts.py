@@ -135,6 +135,17 @@ def test_leaked_items(spark):
     assert leaked_items(docs.where("false"), benchmark).count() == leaked_items(docs, benchmark.where("false")).count() == 0
 
 
+def test_account_numbers_before_capitals_and_digits(spark):
+    """Published example numbers in made-up sentences."""
+    number = "DE89370400440532013000"
+    texts = [f"{number} Please", f"{number} BIC COBADEFF", f"{number} 12 times", f"{number} GB82 WEST 1234 5698 7654 32 NO93 8601 1117 947 A", f"{number}0"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    iban = next(k for k in personal_data.ADDED_KINDS if k.name == "iban")
+    found = docs.select("doc_id", personal_data.added_spans(F.col("text"), iban).alias("s")).collect()
+    spans = {r["doc_id"]: [(s["start"], s["end"]) for s in r["s"]] for r in found}
+    assert spans == {0: [(0, 22)], 1: [(0, 22)], 2: [(0, 22)], 3: [(0, 22), (23, 50), (51, 69)], 4: []}
+
+
 @pytest.mark.parametrize("n_words", [16, 30])
 def test_leaked_items_with_a_word_dropped_or_inserted(spark, n_words):
     """Made-up items, copied with one word too few or too many at every place."""
