@@ -33,7 +33,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = similar_documents(docs)
+    groups = similar_documents(docs, words=5, percent=80)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_key")
     return _matching(docs, first, "left_semi")
 

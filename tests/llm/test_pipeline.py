@@ -26,3 +26,14 @@ def test_stages_keep_columns_and_clean_documents(spark):
     assert mixed == clean
     count = docs.count()
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() == count
+
+
+def test_near_duplicates_share_four_fifths_of_their_five_word_runs(spark):
+    """Made-up texts: two changed words of 100 leave 81% of the runs in common, three leave 74%."""
+    words = [f"w{n}" for n in range(100)]
+
+    def changed(*places):
+        return " ".join("other" if n in places else w for n, w in enumerate(words))
+
+    docs = corpus.frame(spark, [(n, t, None, None, None, None) for n, t in enumerate((changed(), changed(30, 60), changed(20, 45, 80)))])
+    assert {r["doc_id"] for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {0, 2}
