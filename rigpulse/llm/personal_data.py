@@ -154,7 +154,7 @@ def _spans(text: Column, kind: Kind) -> Column:
         )
 
     empty = F.expr("CAST(array() AS array<struct<kind:string,start:bigint,end:bigint,score:double>>)")
-    possible = text.contains(kind.marker) if kind.marker else text.rlike("[0-9]{2}")
+    possible = text.contains(kind.marker) if kind.marker else text.rlike("[0-9][ -]?[0-9]")
     return F.when(possible, F.transform(found, scored)).otherwise(empty)
 
 

@@ -42,7 +42,7 @@ def _personal_texts() -> list[str | None]:
     r = random.Random(8)
     parts = ["a.b@c.de", "x@y", "@", ".", " ", "é", "𝄞", "+1 (555) 010-2030", "+", "4111 1111 1111 1111", "4111-1111-1111-1112"]
     parts += ["10.0.0.256", "192.168.000.1", "1.2.3.4.5.6.7.8", "_", "-", "5", "77", "a@b.c_d@e.f", "\n", "4000000000000000006"]
-    return [None, "", "9" * 30_000, "a" * 30_000, "1 " * 9_000] + ["".join(r.choices(parts, k=12)) for _ in range(400)]
+    return [None, "", "9" * 30_000, "a" * 30_000, "1 " * 9_000, "4" + " 1" * 15] + ["".join(r.choices(parts, k=12)) for _ in range(400)]
 
 
 def test_personal_data(spark):
