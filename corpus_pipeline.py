@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigpulse.llm.decontaminate import leaked_items
-from rigpulse.llm.language_id import UNKNOWN, language, learn_profiles
+from rigpulse.llm.language_id import UNKNOWN, NoLabelledTextError, language, learn_profiles
 from rigpulse.llm.mixing import mix_sources
 from rigpulse.llm.ngram_join import similar_documents
 from rigpulse.llm.queries import SOURCE_WEIGHTS, tokenizer_file
@@ -26,8 +26,11 @@ def _matching(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in which a language can be recognised."""
-    profiles = learn_profiles(docs)
+    """Keep documents in which a language can be recognised; without labelled ones to learn from, those with a letter."""
+    try:
+        profiles = learn_profiles(docs)
+    except NoLabelledTextError:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language(F.col("text"), profiles)["lang"] != UNKNOWN)
 
 

@@ -58,6 +58,10 @@ def _trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(grams, return_counts=True)
 
 
+class NoLabelledTextError(ValueError):
+    """No row has a language and a letter."""
+
+
 @dataclass(frozen=True)
 class Profiles:
     """Languages and, for every trigram, its dot product with each language's prototype of length 1."""
@@ -86,7 +90,7 @@ def learn_profiles(
     """Prototypes from all rows with a text and a language.
 
     Only trigram frequencies by language reach the driver: at most ``CLASSES ** 3`` numbers for each language.
-    Raises ValueError where no row has a language and a letter.
+    Raises NoLabelledTextError where no row has a language and a letter.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     counts = (
@@ -97,7 +101,7 @@ def learn_profiles(
     )
     languages = sorted(counts["lang"].unique())
     if not languages:
-        raise ValueError("no labelled text to learn languages from")
+        raise NoLabelledTextError("no labelled text to learn languages from")
     freq = np.zeros((len(languages), CLASSES, CLASSES * CLASSES), np.float32)
     for n, lang in enumerate(languages):
         own = counts[counts["lang"] == lang]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 from rigpulse.session import materialize_table
 from tests.conftest import data_dir
@@ -37,3 +39,11 @@ def test_near_duplicates_share_four_fifths_of_their_five_word_runs(spark):
 
     docs = corpus.frame(spark, [(n, t, None, None, None, None) for n, t in enumerate((changed(), changed(30, 60), changed(20, 45, 80)))])
     assert {r["doc_id"] for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {0, 2}
+
+
+@pytest.mark.parametrize("texts", [[], ["some words", "1 2 3", None]])
+def test_documents_without_languages(spark, tmp_path, texts):
+    rows = [(n, t, None, "s1", None, None) for n, t in enumerate(texts)]
+    corpus.frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{data_dir('sf0.001')}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert [r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [0][: len(texts)]
