@@ -1,6 +1,7 @@
 """Removal of passages that repeat across documents.
 
-Texts are cut into units, lines and the sentences within them. Units are normalised and hashed, and the digests are
+Texts are cut into units: lines, the sentences within them, and pieces of long sentences. Where a long sentence is cut
+depends only on the few words around, so that a passage has the same pieces wherever it starts and ends. Units are normalised and hashed, and the digests are
 grouped over all documents. The earliest occurrence stays; later ones are marked, and neighbouring marks that together
 are long enough form the passages to remove, with their places in the original text.
 """
@@ -9,6 +10,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import pairwise
 
 import pandas as pd
 import pyarrow as pa
@@ -18,28 +21,51 @@ from pyspark.sql import functions as F
 
 from rigpulse.llm.rows import documents_of, same_row, with_row_key
 
-# A passage's cut ends leave whole sentences of it: of 50 words at least half.
+# What a passage of over 50 words nearly always has in whole units, its cut ends left out.
 MIN_WORDS = 20
 SHORT_UNIT_WORDS = 5
+# A long sentence is cut where a word pair has the highest hash of so many pairs on either side.
+CUT_REACH = SHORT_UNIT_WORDS - 1
 
 _UNIT = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)|\n|$)")
 _NO_LETTER = re.compile(r"[\W_]+")
+_WORD = re.compile(r"[^\W_]+")
+
+
+@lru_cache(maxsize=1 << 16)
+def _word_hash(word: str) -> int:
+    return xxhash.xxh32_intdigest(word)
+
+
+def _cuts(words: list[str]) -> list[int]:
+    """After how many words a sentence is cut; no piece is shorter than ``SHORT_UNIT_WORDS``."""
+    pairs = [a ^ (b >> 1) for a, b in pairwise(map(_word_hash, words))]
+    return [
+        at + 1
+        for at in range(CUT_REACH, len(pairs) - CUT_REACH)
+        if pairs[at - 1] < pairs[at] >= pairs[at + 1]
+        and max(pairs[at - CUT_REACH : at]) < pairs[at] >= max(pairs[at + 1 : at + CUT_REACH + 1])
+    ]
 
 
 def units(text: str) -> list[tuple[int, int, int, int]]:
-    """``(digest, start, end, words)`` of a text's lines and sentences; digests ignore case, punctuation and spacing.
+    """``(digest, start, end, words)`` of a text's units; digests ignore case, punctuation and spacing.
 
     A unit of a few words says little, so its digest also takes in the unit before it. Units without a letter or digit
     join the one before them.
     """
     out, last = [], ""
     for match in _UNIT.finditer(text):
-        words = _NO_LETTER.sub(" ", match[0].lower()).split()
+        words = _NO_LETTER.sub(" ", match[0]).lower().split()
         if words:
-            plain = " ".join(words)
-            seen = plain if len(words) >= SHORT_UNIT_WORDS else f"{last}\n{plain}"
-            out.append((xxhash.xxh3_64_intdigest(seen) - (1 << 63), match.start(), match.end(), len(words)))
-            last = plain
+            cuts = _cuts(words)
+            ends = [w.end() for w in _WORD.finditer(text, match.start(), match.end())] if cuts else []
+            first, start = 0, match.start()
+            for cut in [*cuts, len(words)]:
+                plain, end = " ".join(words[first:cut]), ends[cut - 1] if cut < len(words) else match.end()
+                seen = plain if cut - first >= SHORT_UNIT_WORDS else f"{last}\n{plain}"
+                out.append((xxhash.xxh3_64_intdigest(seen) - (1 << 63), start, end, cut - first))
+                last, first, start = plain, cut, end
         elif out:
             out[-1] = (*out[-1][:2], match.end(), out[-1][3])
     return out
@@ -71,7 +97,8 @@ def repeated_passages(
     The earliest occurrence of a unit is the one in the document with the smallest id (a NULL id ranks last), at the
     smallest offset. A passage is a run of neighbouring units that all occur earlier, with ``min_words`` words or more
     in total. ``start`` and ``end`` are code points in the original text, end exclusive; ``first_doc_ids`` names the
-    documents that keep the passage's units. NULL and empty texts have no units. Exact repeats of a row count once.
+    documents that keep the passage's units. A passage's first and last words stay where they are only part of a unit, so
+a passage of few more than ``min_words`` words can be missed, as can one that repeats the same few words. NULL and empty texts have no units. Exact repeats of a row count once.
     """
     rows = with_row_key(documents_of(docs, id_col, text_col))
     id_type = rows.schema["doc_id"].dataType.simpleString()

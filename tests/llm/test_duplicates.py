@@ -165,6 +165,22 @@ def test_repeated_passages(spark):
         assert text == (texts[doc][: p["start"]] + texts[doc][p["end"] :] if p else texts[doc] or "")
 
 
+def test_repeated_passages_inside_long_sentences(spark):
+    """Made-up texts without sentence marks share 55 words that stand in the middle."""
+    r = random.Random(6)
+
+    def plain(n_words):
+        return " ".join(corpus.word(r) + corpus.word(r) for _ in range(n_words))
+
+    shared = [plain(55) for _ in range(20)]
+    rows = [(n, f"{plain(30)} {shared[n % 20]} {plain(30)}", None, None, None, None) for n in range(40)]
+    found = {p["doc_id"]: p for p in repeated_passages(corpus.frame(spark, rows)).collect()}
+    assert set(found) == set(range(20, 40))
+    for doc, p in found.items():
+        assert p["first_doc_ids"] == [doc - 20]
+        assert rows[doc][1][p["start"] : p["end"]].strip() in shared[doc - 20]
+
+
 def test_no_passages_in_unrelated_texts(spark):
     rows = [(i, corpus.prose(random.Random(i), 300), None, None, None, None) for i in range(30)]
     assert repeated_passages(corpus.frame(spark, rows)).count() == 0
