@@ -19,6 +19,7 @@ from rigpulse.llm.line_dedup import drop_shared_lines
 from rigpulse.llm.mixing import mix_sources
 from rigpulse.llm.ngram_join import similar_documents
 from rigpulse.llm.passage_dedup import repeated_passages
+from rigpulse.llm.periodic_runs import collapse_runs
 from rigpulse.llm.token_files import read_token_file, write_token_file
 from rigpulse.llm.url_filter import judge_urls, pattern_rule, site_rule
 from rigpulse.session import work_root
@@ -136,3 +137,24 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the items and how much of them agrees."""
     return leaked_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")).drop("text_key")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Count, longest member and digest of every document's periodic runs, and a digest of its collapsed text.
+
+    Of equally long runs the first one counts as longest, then the one with the smaller period.
+    """
+    longest = F.expr(
+        "array_max(transform(runs, r -> struct(r.length AS length, -r.start AS start, -r.period AS period)))"
+    )
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return collapse_runs(docs).withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
