@@ -22,7 +22,8 @@ from rigpulse.llm.passage_dedup import repeated_passages
 from rigpulse.llm.periodic_runs import collapse_runs
 from rigpulse.llm.token_files import read_token_file, write_token_file
 from rigpulse.llm.url_filter import judge_urls, pattern_rule, site_rule
-from rigpulse.session import work_root
+from rigpulse.llm.web_archives import convert_archives, read_warc
+from rigpulse.session import materialize_table, work_root
 
 # Slots in a period: one large general source and smaller ones with equal shares.
 SOURCE_WEIGHTS = {"src0": 20} | {f"src{n}": 5 for n in range(1, 17)}
@@ -158,3 +159,33 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.sha2(listed, 256).alias("runs_sha256"),
         F.sha2("text", 256).alias("collapsed_sha256"),
     )
+
+
+def converted_captures(spark: SparkSession, arc_path: str, id_header: str) -> DataFrame:
+    """Convert ARC files to WARC, read these back, and tell of every HTTP capture how its payload was stored.
+
+    ``capture_id, payload_bytes, payload_digest, record_type, refers_to``; the id is a number that the HTTP header
+    ``id_header`` of each capture holds. Of equal payloads the capture with the largest id is the response.
+    """
+    capture_id = F.regexp_extract("http_header", rf"(?im)^{id_header}: *(-?\d+)", 1).cast("long")
+    path = f"{work_root(spark, 'archives')}/warc"
+    convert_archives(spark, arc_path, path, keep=capture_id)
+    captures = materialize_table(
+        read_warc(spark, path)
+        .where(F.col("record_type").isin("response", "revisit"))
+        .select(
+            capture_id.alias("capture_id"),
+            F.length("payload").cast("long").alias("payload_bytes"),
+            "payload_digest",
+            "record_type",
+            "record_id",
+            F.col("refers_to").alias("first_id"),
+        ),
+        "captures",
+    )
+    first = captures.where("record_type = 'response'").select(
+        F.col("record_id").alias("first_id"), F.col("capture_id").alias("refers_to"), F.col("payload_bytes").alias("first_bytes")
+    )
+    return captures.join(first, "first_id", "left").select(
+        "capture_id", F.coalesce("payload_bytes", "first_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
+    )
