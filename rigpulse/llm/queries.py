@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rigpulse.llm import personal_data
 from rigpulse.llm.decontaminate import leaked_items
 from rigpulse.llm.exact_dedup import exact_duplicates
+from rigpulse.llm.hard_negatives import hard_negatives
 from rigpulse.llm.language_id import language, learn_profiles
 from rigpulse.llm.line_dedup import drop_shared_lines
 from rigpulse.llm.mixing import mix_sources
@@ -189,3 +190,8 @@ def converted_captures(spark: SparkSession, arc_path: str, id_header: str) -> Da
     return captures.join(first, "first_id", "left").select(
         "capture_id", F.coalesce("payload_bytes", "first_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector and each of its nearest rows of the same label."""
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
