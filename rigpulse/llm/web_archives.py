@@ -164,14 +164,25 @@ def warc_record(r: dict) -> bytes:
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
 
 
-def _member(data: bytes) -> bytes:
+def gzip_member(data: bytes) -> bytes:
     packer = zlib.compressobj(FAST, zlib.DEFLATED, 31)
     return packer.compress(data) + packer.flush()
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch({"member": pa.array([_member(warc_record(r)) for r in batch.to_pylist()], pa.binary())})
+        yield pa.record_batch({"member": pa.array([gzip_member(warc_record(r)) for r in batch.to_pylist()], pa.binary())})
+
+
+def write_members(members: DataFrame, path: str) -> None:
+    """Write the gzip members in the only column of a table to files in a new folder, one after another."""
+    (
+        members.select(F.col(members.columns[0]).cast("string"))
+        .write.option("compression", "none")
+        .option("encoding", "ISO-8859-1")
+        .option("lineSep", _NO_CONTENT.decode("latin-1"))
+        .text(path)
+    )
 
 
 def convert_archives(
@@ -207,16 +218,8 @@ def convert_archives(
         & (F.col("payload_digest") == F.col("digest"))
         & (F.col("record_id") != F.col("first_id"))
     )
-    (
-        records.join(small_side(repeated), again, "left")
-        .drop("digest")
-        .mapInArrow(_members, "member binary")
-        .select(F.col("member").cast("string"))
-        .write.option("compression", "none")
-        .option("encoding", "ISO-8859-1")
-        .option("lineSep", _NO_CONTENT.decode("latin-1"))
-        .text(warc_path)
-    )
+    converted = records.join(small_side(repeated), again, "left").drop("digest")
+    write_members(converted.mapInArrow(_members, "member binary"), warc_path)
 
 
 _WARC = {
