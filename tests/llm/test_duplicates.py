@@ -116,7 +116,7 @@ def test_similar_documents(spark, rows):
     assert _counter(ngram_join.similar_documents(corpus.frame(spark, rows)).drop("text_key")) == expected
 
 
-def test_large_clusters_meet_in_parts(spark, monkeypatch):
+def test_large_clusters_meet_in_parts(spark):
     rows = corpus.rows(5, 25)
     whole = _counter(ngram_join.similar_documents(corpus.frame(spark, rows)))
     monkeypatch.setattr(ngram_join, "PART_SHINGLES", 100)
@@ -181,6 +181,56 @@ def test_repeated_passages_inside_long_sentences(spark):
         assert rows[doc][1][p["start"] : p["end"]].strip() in shared[doc - 20]
 
 
+def _plain_units(text: str) -> list[tuple[str, int, int]]:
+    """What identifies each unit of a text without long sentences, its start and its number of words."""
+    out, last = [], ""
+    for m in re.finditer(r"[^\n]*?(?:[.!?]+(?=\s)|\n|$)", text):
+        words = re.sub(r"[\W_]+", " ", m[0]).lower().split()
+        if words:
+            plain = " ".join(words)
+            out.append((plain if len(words) >= 5 else f"{last}|{plain}", m.start(), len(words)))
+            last = plain
+    return out
+
+
+@pytest.fixture
+def spread_out(spark):
+    """Small shuffle partitions stay apart, so that frequent values lie in several of them."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_repeated_passages_match_comparison_of_all_units(spark, spread_out):
+    """Made-up texts of a few short sentences in random order, some rows repeated, ids tied or NULL, one text very long.
+
+    One sentence makes up a third of all.
+    """
+    r = random.Random(9)
+    pool = [" ".join(corpus.word(r) + "é" for _ in range(r.randint(1, 9))) + r.choice(". |! |\n|.\n|?\n\n- \n".split("|")) for _ in range(90)]
+    pool[0], often = "this sentence is in very many places. ", [45] + [1] * 89
+    made = [(r.choice([None, *range(40)]), "".join(r.choices(pool, often, k=r.choice([1, 4, 15, 40])))) for _ in range(120)]
+    made += [*made[:9], (3, None), (4, ""), (5, " \n ."), (70, "".join(r.choices(pool, often, k=9000)))]
+    docs = corpus.frame(spark, [(*row, None, None, None, "clash") for row in made])
+    keys = {(x["text"], x["k"]) for x in docs.select("text", F.xxhash64("text").alias("k")).collect() if x["text"]}
+    keys = dict(keys)
+    texts = sorted({(d is None, d or 0, keys[t], t) for d, t in made if t})
+    first, expected = {}, set()
+    for no_id, doc, key, text in texts:
+        found, run = _plain_units(text), []
+        for n, (unit, start, words) in enumerate([*found, (None, len(text), 0)]):
+            if unit is not None and first.setdefault(unit, (no_id, doc, key, n)) != (no_id, doc, key, n):
+                run.append((start, words))
+            elif run:
+                if sum(w for _, w in run) >= 20:
+                    expected.add((None if no_id else doc, key, run[0][0], start, sum(w for _, w in run)))
+                run = []
+    got = [tuple(x)[:5] for x in repeated_passages(docs).collect()]
+    assert len(expected) > 100
+    assert len(got) == len(set(got))
+    assert set(got) == expected
+
+
 def test_no_passages_in_unrelated_texts(spark):
     rows = [(i, corpus.prose(random.Random(i), 300), None, None, None, None) for i in range(30)]
     assert repeated_passages(corpus.frame(spark, rows)).count() == 0
