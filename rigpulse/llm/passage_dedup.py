@@ -196,10 +196,12 @@ def repeated_passages(
     )
     # Each partition leaves at most two digests open, so this stays small however large the input is.
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "unit")
-    open_ = marked.where("digest IS NOT NULL")
-    first = open_.groupBy("digest").agg(F.min(rank).alias("first"))
-    settled = open_.join(F.broadcast(first), "digest").where(rank != F.col("first")).withColumn("first_doc", F.col("first.doc_id"))
-    later = marked.where("digest IS NULL").unionByName(settled.select(marked.columns))
+    first = marked.where("digest IS NOT NULL").groupBy("digest").agg(F.min(rank).alias("first"))
+    later = (
+        marked.join(F.broadcast(first), "digest", "left")
+        .where(F.col("first").isNull() | (rank != F.col("first")))
+        .withColumn("first_doc", F.when(F.col("first").isNull(), F.col("first_doc")).otherwise(F.col("first.doc_id")))
+    )
     unit = F.struct("unit", "start", "end", "words", "first_doc")
     runs = later.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(unit)).alias("units"))
     return runs.mapInPandas(
