@@ -40,3 +40,9 @@ def present_or_null(c) -> Column:
     """The value, or NULL when it is NaN; aggregates then skip it."""
     v = _col(c)
     return F.when(~F.isnan(v), v)
+
+
+def is_finite(c) -> Column:
+    """True when a double is neither NULL, NaN nor infinite."""
+    v = _col(c)
+    return F.coalesce(F.abs(v) < float("inf"), F.lit(False))

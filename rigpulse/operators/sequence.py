@@ -16,6 +16,9 @@ more than about a million rows then gets narrower buckets.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -228,7 +231,8 @@ def sensor_gap_fill(bronze: DataFrame, bucket_seconds: int = DAY_SECONDS, widths
     A value is missing when NULL or NaN. Neighbours are the latest present
     value strictly before and the earliest strictly after (the mean when
     several share a time). Without both it stays NULL. ``filled`` counts the
-    sensors filled in the row.
+    sensors filled in the row. Only rows with a missing value are joined to
+    their neighbours.
     """
     rows = bronze.select(*BRONZE_COLUMNS).distinct()
     per_time = rows.groupBy("functional_location", "timestamp").agg(
@@ -242,7 +246,8 @@ def sensor_gap_fill(bronze: DataFrame, bucket_seconds: int = DAY_SECONDS, widths
 
     both = carry_neighbours(b, keys, order, {s: point(s) for s in SENSORS})
     neighbours = both.select("functional_location", "timestamp", *[f"_p_{s}" for s in SENSORS], *[f"_n_{s}" for s in SENSORS])
-    joined = rows.join(neighbours, ["functional_location", "timestamp"], "left")
+    incomplete = reduce(or_, (~is_present(s) for s in SENSORS))
+    joined = rows.where(incomplete).join(neighbours, ["functional_location", "timestamp"], "left")
     t = F.unix_micros("timestamp")
     fills, flags = {}, []
     for s in SENSORS:
@@ -255,7 +260,7 @@ def sensor_gap_fill(bronze: DataFrame, bucket_seconds: int = DAY_SECONDS, widths
         flags.append(F.when(missing & can, 1).otherwise(0))
     # One projection, so ``filled`` tests the values before they are replaced.
     filled = joined.withColumns({**fills, "filled": sum(flags[1:], flags[0]).cast("int")})
-    return filled.select(*BRONZE_COLUMNS, "filled")
+    return rows.where(~incomplete).withColumn("filled", F.lit(0)).unionByName(filled.select(*BRONZE_COLUMNS, "filled"))
 
 
 # Exact type for running sums of sensor values: differences of two running sums are then exact.

@@ -104,8 +104,8 @@ def fact_measurements(
     bridge row of the reading's position instead, so a position with k bridge
     rows repeats each reading k times.
 
-    ``measurement_id`` numbers rows in the order of all silver columns (plus
-    the equipment key), so rows that tie are identical.
+    ``measurement_id`` numbers rows in the order of the fact's other columns,
+    so rows that tie are identical and only those columns are sorted.
     """
     located = join_location_key(silver.select(*SILVER_COLUMNS), dim_location_df)
     if match == "model":
@@ -117,9 +117,8 @@ def fact_measurements(
         keyed = located.join(small_side(b), ["functional_location"], "left")
     else:
         raise ValueError(f"unknown match {match!r}")
-    order = ["functional_location", "timestamp"] + [c for c in SILVER_COLUMNS if c not in ("functional_location", "timestamp")]
-    order += ["equipment_id", "location_id"]
-    return sequential_ids(keyed, "measurement_id", order).select(*FACT_COLUMNS)
+    own = [c for c in FACT_COLUMNS if c != "measurement_id"]
+    return sequential_ids(keyed.select(*own), "measurement_id", own).select(*FACT_COLUMNS)
 
 
 def gold_star(silver: DataFrame, match: str = "model", fractional_quarter: bool = False) -> Star:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigpulse.functions.numbers import is_present, present_or_null
+from rigpulse.functions.numbers import is_finite, is_present, present_or_null
 from rigpulse.functions.timeparse import hours_between, utc_date, utc_month_start
 from rigpulse.schemas import DAILY_STATS_COLUMNS, SENSORS
 from rigpulse.session import materialize, small_side
@@ -246,6 +246,7 @@ def approx_sensor_quantiles(bronze: DataFrame, accuracy: int = 10_000) -> DataFr
 def sensor_zscore_outliers(silver: DataFrame, threshold: float = 3.0, min_values: int = 10) -> DataFrame:
     """Readings more than ``threshold`` sample standard deviations from their position's mean, per sensor.
 
+    A position with an infinite value has no deviation, and so no outliers.
     Position statistics are aggregated, materialized and joined back; the
     join broadcasts them only when their row count allows it.
     """
@@ -253,7 +254,7 @@ def sensor_zscore_outliers(silver: DataFrame, threshold: float = 3.0, min_values
     stats = materialize(
         long.groupBy("functional_location", "sensor").agg(
             F.avg("value").alias("mean"), F.stddev_samp("value").alias("dev"), F.count("*").alias("n")
-        ).where((F.col("dev") > 0) & (F.col("n") >= min_values))
+        ).where((F.col("dev") > 0) & is_finite("dev") & (F.col("n") >= min_values))
     )
     z = (F.col("value") - F.col("mean")) / F.col("dev")
     return (
@@ -269,7 +270,7 @@ def sensor_drift(silver: DataFrame, k: float = 0.5, h: float = 5.0) -> DataFrame
 
     Each (position, type, sensor) series of daily means (NaN and NULL
     skipped) is standardized by the mean and sample deviation of all daily
-    means of that type and sensor. Two one-sided cumulative sums run over the
+    means of that type and sensor; days with an infinite value are left out. Two one-sided cumulative sums run over the
     days, ``S = max(0, S_prev + z - k)`` upwards and the same with ``-z``
     downwards; a series drifts in a direction on the days its sum exceeds
     ``h``. The recursion equals the running sum minus its running minimum
@@ -279,7 +280,7 @@ def sensor_drift(silver: DataFrame, k: float = 0.5, h: float = 5.0) -> DataFrame
     """
     long = unpivot_sensors(silver, ["functional_location", "equipment_type", "timestamp"]).where(is_present("value"))
     series = ["functional_location", "equipment_type", "sensor"]
-    daily = long.groupBy(*series, utc_date("timestamp").alias("day")).agg(F.avg("value").alias("daily_mean"))
+    daily = long.groupBy(*series, utc_date("timestamp").alias("day")).agg(F.avg("value").alias("daily_mean")).where(is_finite("daily_mean"))
     level = materialize(
         daily.groupBy("equipment_type", "sensor").agg(F.avg("daily_mean").alias("_mu"), F.stddev_samp("daily_mean").alias("_sd"))
     )

@@ -16,7 +16,10 @@ WITH l AS (
   LEFT JOIN l ON s.country = l.country AND s.region = l.region
   LEFT JOIN bp ON s.functional_location = bp.functional_location
 ), f AS (
-  SELECT row_number() OVER (ORDER BY "functional_location" NULLS FIRST, "timestamp" NULLS FIRST, "equipment_type" NULLS FIRST, "manufacturer" NULLS FIRST, "installation_date" NULLS FIRST, "country" NULLS FIRST, "region" NULLS FIRST, "temperature" NULLS FIRST, "pressure" NULLS FIRST, "vibration" NULLS FIRST, "flow_rate" NULLS FIRST, "last_maintenance_date" NULLS FIRST, "maintenance_type" NULLS FIRST, "days_since_last_maintenance" NULLS FIRST, "year" NULLS FIRST, "month" NULLS FIRST, "day" NULLS FIRST, "hour" NULLS FIRST, "equipment_age" NULLS FIRST, "efficiency" NULLS FIRST, "anomaly_score" NULLS FIRST, "equipment_age_days" NULLS FIRST, "equipment_status" NULLS FIRST, "maintenance_needed" NULLS FIRST, "equipment_id" NULLS FIRST, "location_id" NULLS FIRST) - 1 AS measurement_id,
+  SELECT row_number() OVER (ORDER BY
+    functional_location NULLS FIRST, equipment_id NULLS FIRST, location_id NULLS FIRST, temperature NULLS FIRST, pressure NULLS FIRST,
+    vibration NULLS FIRST, flow_rate NULLS FIRST, equipment_age_days NULLS FIRST, equipment_status NULLS FIRST,
+    maintenance_needed NULLS FIRST, last_maintenance_date NULLS FIRST) - 1 AS measurement_id,
     functional_location, equipment_id, location_id, temperature, pressure, vibration, flow_rate,
     equipment_age_days, equipment_status, maintenance_needed, last_maintenance_date
   FROM k

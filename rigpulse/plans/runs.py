@@ -22,7 +22,7 @@ from rigpulse.operators import asof, cleaning, corrections, enrich, models, prev
 from rigpulse.operators import orders as orders_ops
 from rigpulse.operators import star as star_ops
 from rigpulse.plans import daily, live_star
-from rigpulse.streaming import feeds, rollups, sessions
+from rigpulse.streaming import alerts, feeds, rollups, sessions
 from rigpulse.schemas import BRONZE_COLUMNS, FEED_SCHEMA
 from rigpulse.session import materialize, work_root
 from rigpulse.sources import lake
@@ -589,9 +589,9 @@ def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed as CSV with a header, then read it back under the declared feed schema."""
-    path = f"{work_root(spark, 'landing')}/sensor_readings_csv"
-    lake.csv_write(feed(spark, data_dir), path)
-    return lake.csv_scan(spark, path, schema=FEED_SCHEMA)
+    raw, path = feed(spark, data_dir), f"{work_root(spark, 'landing')}/sensor_readings_csv"
+    lake.csv_write(raw, path)
+    return lake.csv_scan(spark, path, schema=FEED_SCHEMA, line_breaks=lake.has_line_breaks(raw))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -602,9 +602,9 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     daily ingest reads under the declared schema instead; this job shows
     what inference makes of a delivery.
     """
-    path = f"{work_root(spark, 'landing')}/sensor_readings_csv"
-    lake.csv_write(feed(spark, data_dir), path)
-    return lake.csv_scan(spark, path, inferSchema=True)
+    raw, path = feed(spark, data_dir), f"{work_root(spark, 'landing')}/sensor_readings_csv"
+    lake.csv_write(raw, path)
+    return lake.csv_scan(spark, path, line_breaks=lake.has_line_breaks(raw))
 
 
 # ---------------------------------------------------------------- streams
@@ -650,8 +650,11 @@ def streaming_sliding_temperature(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def streaming_warning_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per warning reading from the live stream."""
-    return _stream_rollup(spark, data_dir, "alerts", rollups.warning_alerts, ["functional_location", "timestamp"], "timestamp")
+    """One alert per warning reading from the live stream, however late it arrives."""
+    root, table = _stream_bronze(spark, data_dir)
+    out = f"{root}/alerts"
+    alerts.start_alert_stream(feeds.bronze_stream(spark, table), out, f"{root}/checkpoints/alerts").awaitTermination()
+    return alerts.read_alerts(spark, out)
 
 
 def streaming_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

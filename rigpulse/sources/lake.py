@@ -28,20 +28,31 @@ def snapshot_path(root: str, layer: str, table: str, run_date) -> str:
     return f"{root.rstrip('/')}/{layer}/{table}/run_date={_date_text(run_date)}"
 
 
-# Quoted line breaks make a CSV file one task when it is read, so written files stay short.
+# A CSV file with quoted line breaks is one task when it is read, so written files stay short.
 CSV_FILE_ROWS = 1_000_000
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, **options) -> DataFrame:
+def has_line_breaks(df: DataFrame) -> bool:
+    """True when any text value of ``df`` holds a line break."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    found = [F.bool_or(F.col(c).rlike(r"[\r\n]")) for c in texts]
+    return bool(df.agg(F.coalesce(*(F.when(b, b) for b in found), F.lit(False))).first()[0]) if found else False
+
+
+def csv_scan(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = False, **options
+) -> DataFrame:
     """Read CSV files with a header row.
 
     With ``schema`` the files are read under it and no inference pass runs;
     without, types are inferred (one extra scan of the input).
-    Quoted fields may hold commas, quotes and line breaks.
+    Quoted fields may hold commas and quotes. Where they may also hold line
+    breaks, pass ``line_breaks``: each file is then read by a single task,
+    while files without them are split among many.
     """
     reader = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

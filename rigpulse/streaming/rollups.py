@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rigpulse.functions.numbers import present_or_null
-from rigpulse.functions.rules import DEFAULT_THRESHOLDS, Thresholds, equipment_status
 from rigpulse.functions.timeparse import utc_date
 from rigpulse.operators.orders import merge_order_log
 from rigpulse.schemas import ORDER_COLUMNS
@@ -58,26 +57,6 @@ def sliding_temperature(readings: DataFrame, lateness: str = DEFAULT_LATENESS) -
     )
 
 
-def warning_alerts(readings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """One alert per warning reading identity, from its hottest row, with the first limit it exceeds."""
-    t = thresholds
-    warn = readings.where(equipment_status(t) == "WARNING")
-    picked = (
-        warn.withWatermark("timestamp", lateness)
-        .groupBy("functional_location", "timestamp")
-        .agg(F.max(F.struct(F.col("temperature").isNotNull().alias("tn"), "temperature", "pressure", "vibration", "flow_rate")).alias("r"))
-    )
-    cause = (
-        F.when(F.col("r.temperature") > t.warn_temperature, "temperature")
-        .when(F.col("r.pressure") > t.warn_pressure, "pressure")
-        .when(F.col("r.vibration") > t.warn_vibration, "vibration")
-        .when(F.col("r.flow_rate") > t.warn_flow_rate, "flow_rate")
-    )
-    return picked.select(
-        "functional_location", "timestamp", "r.temperature", "r.pressure", "r.vibration", "r.flow_rate", cause.alias("cause")
-    )
-
-
 def start_upsert_stream(
     spark: SparkSession,
     df: DataFrame,
