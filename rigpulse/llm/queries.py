@@ -15,7 +15,7 @@ from rigpulse.llm import personal_data
 from rigpulse.llm.decontaminate import leaked_items
 from rigpulse.llm.exact_dedup import exact_duplicates
 from rigpulse.llm.hard_negatives import hard_negatives
-from rigpulse.llm.language_id import language, learn_profiles
+from rigpulse.llm.language_id import UNKNOWN, NoLabelledTextError, language, learn_profiles
 from rigpulse.llm.line_dedup import drop_shared_lines
 from rigpulse.llm.mixing import mix_sources
 from rigpulse.llm.ngram_join import similar_documents
@@ -127,11 +127,17 @@ def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, learned from those outside the held-out fold."""
+    """The language of every document, learned from those outside the held-out fold.
+
+    Without a labelled text to learn from, every language is unknown.
+    """
     docs = _table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HELD_OUT_FOLDS == 0
-    profiles = learn_profiles(docs.where(~held_out))
-    return docs.select("doc_id", held_out.alias("held_out"), language(F.col("text"), profiles).alias("l")).select(
+    try:
+        found = language(F.col("text"), learn_profiles(docs.where(~held_out)))
+    except NoLabelledTextError:
+        found = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("l")).select(
         "doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score"
     )
 

@@ -9,6 +9,7 @@ operations, and any block decodes alone.
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator, Sequence
 
@@ -89,7 +90,8 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
-        self.letters = {n: self._pieces(chr(n)) for n in range(LATIN_END) if chr(n).isalpha()}
+        self.letters = {n: self._pieces(chr(n)) for n in range(LATIN_END) if chr(n).isalpha() and self._joins(chr(n))}
+        self.plain = re.compile(f"[{''.join(map(chr, self.letters))}]+").fullmatch
         probe = "QuéßZażółć"
         self.splits = self._encoded(f"{probe},") == self._direct(probe.translate(self.letters)) + self._encoded(",")
 
@@ -99,6 +101,13 @@ class _Encoder:
         split = self.tokenizer.pre_tokenizer
         return "".join(p for p, _ in split.pre_tokenize_str(normal)) if split else normal
 
+    def _joins(self, letter: str) -> bool:
+        """Whether a letter stays in one piece with letters on both sides, and is then what it is alone."""
+        split = self.tokenizer.pre_tokenizer
+        normal = self.tokenizer.normalizer.normalize_str(f"a{letter}a") if self.tokenizer.normalizer else f"a{letter}a"
+        whole = self._pieces(f"a{letter}a") == self._pieces("a") + self._pieces(letter) + self._pieces("a")
+        return whole and (not split or len(split.pre_tokenize_str(normal)) == 1)
+
     def _encoded(self, text: str) -> bytes:
         return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
@@ -107,7 +116,7 @@ class _Encoder:
 
     def _word(self, word: str) -> bytes:
         letters = word.rstrip(".,;:!?")
-        if not (self.splits and letters.isalpha() and ord(max(letters)) < LATIN_END):
+        if not (self.splits and self.plain(letters)):
             return self._encoded(word)
         mark = word[len(letters) :]
         letters = letters.translate(self.letters)

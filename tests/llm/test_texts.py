@@ -19,7 +19,7 @@ from rigpulse.llm.decontaminate import leaked_items
 from rigpulse.llm.language_id import language, learn_profiles
 from rigpulse.llm.mixing import mix_sources, schedule
 from rigpulse.llm.queries import URL_RULES
-from rigpulse.llm.token_files import pack, read_token_file, unpack, write_token_file
+from rigpulse.llm.token_files import _Encoder, pack, read_token_file, unpack, write_token_file
 from rigpulse.llm.url_filter import judge_urls, pattern_rule, rarest_token_index
 from rigpulse.session import work_root
 from tests.llm import corpus
@@ -223,6 +223,18 @@ def test_token_file_holds_whole_texts(spark):
     assert zlib.crc32(found[0]["ids"]) == read_token_file(spark, path).orderBy("start").select(F.crc32("ids")).first()[0]
 
 
+def test_ids_of_single_letters():
+    """Letters alone, inside words, doubled, and before a mark."""
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    tokenizer, encode = Tokenizer.from_str(definition), _Encoder(definition)
+    for letter in map(chr, range(33, 0x250)):
+        for word in (letter, f"a{letter}b", f"{letter}{letter}c", f"B{letter},"):
+            assert np.frombuffer(encode(word), "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 def test_empty_token_file(spark):
     path = f"{work_root(spark, 'tokens')}/ids"
     write_token_file(corpus.frame(spark, []), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
