@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigpulse.functions.timeparse import parse_feed_time, utc_date
-from rigpulse.operators import asof, cleaning, corrections, enrich, models, preview, profile, sequence, sketches, stats, upkeep
+from rigpulse.operators import (
+    asof, cleaning, corrections, enrich, models, preview, profile, reliability, sequence, sketches, stats, upkeep,
+)
 from rigpulse.operators import orders as orders_ops
 from rigpulse.operators import star as star_ops
 from rigpulse.plans import daily, live_star
-from rigpulse.streaming import alerts, feeds, rollups, sessions
+from rigpulse.streaming import alerts, feeds, rollups, sessions, silence
 from rigpulse.schemas import BRONZE_COLUMNS, FEED_SCHEMA
 from rigpulse.session import materialize, work_root
 from rigpulse.sources import lake
@@ -522,6 +524,22 @@ def unattended_warnings(spark: SparkSession, data_dir: str, as_of=DEFAULT_RUN_DA
     return upkeep.unattended_warnings(warning_episodes(spark, data_dir), _current_orders(spark, data_dir), as_of)
 
 
+# ---------------------------------------------------------------- failures and lifetimes
+
+
+def failure_precursors(
+    spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2024, 1, 8), last_day: dt.date = dt.date(2024, 3, 31)
+) -> DataFrame:
+    """Sequences of rule hits that come before failures more often than in quiet periods."""
+    return reliability.failure_precursors(silver(spark, data_dir), _current_orders(spark, data_dir), first_day, last_day)
+
+
+def model_survival_curves(spark: SparkSession, data_dir: str, first: str = "2023-12-01", end: str = "2024-04-01") -> DataFrame:
+    """Share of units per equipment model still without failure after n days, units that never failed included."""
+    units = orders_ops.register_dedup(_register(spark, data_dir))
+    return reliability.model_survival_curves(units, _current_orders(spark, data_dir), first, end)
+
+
 # ---------------------------------------------------------------- late deliveries
 
 
@@ -665,6 +683,14 @@ def streaming_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame
     return sessions.read_sessions(spark, out)
 
 
+def silence_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms on positions silent for more than 72 hours, raised and corrected while readings stream in."""
+    root, table = _stream_bronze(spark, data_dir)
+    out = f"{root}/silence"
+    silence.start_silence_stream(feeds.bronze_stream(spark, table), out, f"{root}/checkpoints/silence").awaitTermination()
+    return silence.read_alarms(spark, out)
+
+
 def streaming_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every work order, upserted from the streaming change log."""
     root = work_root(spark, "stream")

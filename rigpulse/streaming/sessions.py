@@ -25,7 +25,7 @@ def merge_spans(spans: DataFrame, gap_hours: float = GAP_HOURS, widths: DataFram
     keys, order = ["functional_location"], [F.col("first")]
     seen = carry_forward(with_bucket(spans, ts="first", widths=widths), keys, order, {"_seen": F.col("last")})
     pause = F.unix_micros("first") - F.unix_micros("_seen")
-    starts = F.col("_seen").isNull() | (pause >= F.lit(int(gap_hours * 3_600_000_000)))
+    starts = F.col("_seen").isNull() | (pause >= F.lit(round(gap_hours * 3_600_000_000)))
     return (
         running_count(seen.withColumn("_start", starts), keys, order, F.col("_start"), "_span")
         .groupBy("functional_location", "_span")
