@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from rigpulse.functions.timeparse import parse_feed_time, utc_date
 from rigpulse.operators import (
-    asof, cleaning, corrections, enrich, models, preview, profile, reliability, sequence, sketches, stats, upkeep,
+    asof, cleaning, corrections, curves, enrich, models, notes, parts, preview, profile, quantiles, reliability, sequence,
+    sketches, stats, upkeep, versions,
 )
 from rigpulse.operators import orders as orders_ops
 from rigpulse.operators import star as star_ops
@@ -540,6 +541,44 @@ def model_survival_curves(spark: SparkSession, data_dir: str, first: str = "2023
     return reliability.model_survival_curves(units, _current_orders(spark, data_dir), first, end)
 
 
+def odd_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's temperature curve lies from the most similar day of the same equipment type and region."""
+    return curves.odd_days(bronze(spark, data_dir))
+
+
+def quantile_history(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """Sensor percentiles per equipment type over the 28 days before each date, from stored daily summaries."""
+    path = f"{work_root(spark, 'quantiles')}/daily"
+    quantiles.store_summaries(bronze(spark, data_dir), path)
+    return quantiles.trailing_percentiles(spark, path, days)
+
+
+# ---------------------------------------------------------------- spare parts and order notes
+
+
+def spare_parts_demand(spark: SparkSession, data_dir: str, first_week: dt.date = dt.date(2023, 12, 4), weeks: int = 17) -> DataFrame:
+    """Expected weekly need and safety stock of every spare part."""
+    return parts.spare_parts_demand(read_input(spark, data_dir, "order_lines"), first_week, weeks)
+
+
+def parts_used_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spare parts that the same work orders use together, to stock them as kits."""
+    return parts.parts_used_together(read_input(spark, data_dir, "order_lines"))
+
+
+SAMPLE_PROBLEMS = (
+    "bearing vibration after coupling alignment", "seal and flange gasket leaking", "thermal scan of actuator",
+    "Dichtung undicht", "łożyska",
+)
+
+
+def order_note_search(spark: SparkSession, data_dir: str, problems=SAMPLE_PROBLEMS) -> DataFrame:
+    """Past work orders whose notes best match each described problem."""
+    path = f"{work_root(spark, 'notes')}/index"
+    notes.build_note_index(_current_orders(spark, data_dir), path)
+    return notes.search_notes(spark, path, list(problems))
+
+
 # ---------------------------------------------------------------- late deliveries
 
 
@@ -555,6 +594,14 @@ def delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*corrections.MERGED_COLUMNS)
 
 
+def readings_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each reading with the times from and to which it was known."""
+    path = f"{work_root(spark, 'versions')}/readings"
+    versions.store_versions(bronze(spark, data_dir), path)
+    versions.add_versions(spark, path, versions.delivered_versions(_delivery(spark, data_dir)))
+    return spark.read.parquet(path).select(*versions.VERSION_COLUMNS)
+
+
 def star_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later delivery loaded into the stored star, whose keys stay valid; every fact row with its labels."""
     root = f"{work_root(spark, 'star')}/gold"
