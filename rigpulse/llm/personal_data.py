@@ -1,4 +1,4 @@
-"""Personal data in texts: patterns propose spans, checks confirm them, context words adjust their score.
+"""Personal data and secrets in texts: patterns propose spans, checks confirm them, context words adjust their score.
 
 Only built-in column functions are used. Offsets come from cutting a text at a pattern's matches: the lengths of the
 pieces between and of the matches add up to each match's place. The patterns start only where a run of their
@@ -42,9 +42,18 @@ def _is_iban(match: Column) -> Column:
     return F.length(plain).between(15, 34) & (F.aggregate(F.split(moved, ""), F.lit(0), step) == 1)
 
 
+def _is_random(match: Column) -> Column:
+    """Letters and digits that take turns, as in a key: words and numbers have few changes between the two."""
+    changes = F.size(F.regexp_extract_all(match, F.lit("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"), F.lit(0)))
+    return (changes * 6 >= F.length(match)) & (F.size(F.array_distinct(F.split(match, ""))) >= 8)
+
+
 @dataclass(frozen=True)
 class Kind:
-    """``score`` without context; ``context`` words within ``CONTEXT_CHARS`` before a span add ``CONTEXT_SCORE``."""
+    """``score`` without context; ``context`` words within ``CONTEXT_CHARS`` before a span add ``CONTEXT_SCORE``.
+
+    Texts without the ``marker``, or without a match of ``hint`` where there is no marker, are passed over.
+    """
 
     name: str
     pattern: str
@@ -52,6 +61,7 @@ class Kind:
     marker: str
     score: float
     context: tuple[str, ...] = field(default=())
+    hint: str = "[0-9][ -]?[0-9]"
 
 
 CONTEXT_CHARS = 40
@@ -120,6 +130,15 @@ ADDED_KINDS = (
         0.3,
         ("phone", "tel", "call", "mobile", "fax"),
     ),
+    Kind(
+        "secret",
+        r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,}+",
+        _is_random,
+        "",
+        0.3,
+        ("token", "secret", "api", "key", "password", "passwd", "pwd", "bearer", "credential"),
+        "[A-Za-z0-9_-]{16}",
+    ),
 )
 
 
@@ -154,7 +173,7 @@ def _spans(text: Column, kind: Kind) -> Column:
         )
 
     empty = F.expr("CAST(array() AS array<struct<kind:string,start:bigint,end:bigint,score:double>>)")
-    possible = text.contains(kind.marker) if kind.marker else text.rlike("[0-9][ -]?[0-9]")
+    possible = text.contains(kind.marker) if kind.marker else text.rlike(kind.hint)
     return F.when(possible, F.transform(found, scored)).otherwise(empty)
 
 

@@ -93,7 +93,7 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data in every document: counts by kind, and all places."""
+    """Personal data and secrets in every document: counts by kind and in total, all places, and how sure each one is."""
     text = F.col("text")
     kinds = personal_data.BASE_KINDS
     found = _table(spark, data_dir, "documents").select(
@@ -106,11 +106,14 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     base = F.concat(*(F.col(k.name) for k in kinds))
+    every = F.concat(base, "added")
     return found.select(
         "doc_id",
         *(F.size(k.name).cast("long").alias(f"n_{k.name}") for k in kinds),
         F.sha2(listed(base), 256).alias("base_sha256"),
-        listed(F.concat(base, "added")).alias("spans"),
+        listed(every).alias("spans"),
+        F.size(every).cast("long").alias("n_found"),
+        F.array_join(F.transform(every, lambda s: F.round(s["score"], 2).cast("string")), ",").alias("scores"),
     )
 
 

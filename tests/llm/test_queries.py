@@ -98,7 +98,9 @@ def test_personal_spans(spark, folder, texts):
     found = queries.personal_spans(spark, folder)
     _same(found, ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256"], expected)
     for r in found.collect():
-        assert sum(r[f"n_{k}"] for k in PATTERNS) <= len([x for x in r["spans"].split(",") if x])
+        spans = [x for x in r["spans"].split(",") if x]
+        assert sum(r[f"n_{k}"] for k in PATTERNS) <= r["n_found"] == len(spans)
+        assert [0.5 <= float(x) <= 1 for x in r["scores"].split(",") if x] == [True] * len(spans)
 
 
 def test_token_output(spark, folder, texts):

@@ -66,6 +66,16 @@ def test_added_personal_data_needs_checks_or_context(spark):
     assert found == {0: [("iban", 7, 34)], 1: [("iban", 0, 22)], 2: [], 3: [("national_phone", 5, 17)], 4: []}
 
 
+def test_secrets_need_context_and_randomness(spark):
+    """Keys made up for this test; none of them opens anything."""
+    key = "f33e61083db5dbdf4bd2369d2f80176e57f7fda2"
+    texts = [f'token = "{key}"', f"commit {key}", "api key: AbCdEfGhIjKlMnOpQrStUv", "secret 1234567890123456789012", f"Bearer x9-{key[:14]}_q", "token a1a1a1a1a1a1a1a1a1a1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    kind = next(k for k in personal_data.ADDED_KINDS if k.name == "secret")
+    found = {r["doc_id"]: [(s["start"], s["end"], s["score"]) for s in r["s"]] for r in docs.select("doc_id", personal_data.added_spans(F.col("text"), kind).alias("s")).collect()}
+    assert found == {0: [(9, 49, 0.6)], 1: [], 2: [], 3: [], 4: [(7, 26, 0.6)], 5: []}
+
+
 def test_language_of_held_out_texts(spark):
     rows = [r for r in corpus.stored(spark) if r[1] and r[2]]
     docs = corpus.frame(spark, [*rows, *corpus.rows()[:12], (None, None, None, None, None, None)])
