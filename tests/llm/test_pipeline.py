@@ -13,7 +13,7 @@ from tests.llm import corpus
 def test_stages_keep_columns_and_clean_documents(spark):
     folder = data_dir("sf0.001")
     item = spark.read.parquet(f"{folder}/benchmark.parquet").first()["text"]
-    rows = [*corpus.rows(4, 15), (900, f"Some words first. {item} And some after.", "xx", "s1", None, None)]
+    rows = [*corpus.rows(4, 15), (900, f"Some words first. {item} And some after.", "yy", "s1", None, None)]
     docs = corpus.frame(spark, rows)
     kept = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -30,6 +30,17 @@ def test_stages_keep_columns_and_clean_documents(spark):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() == count
 
 
+def test_language_stage_acts_on_what_it_finds(spark):
+    """Long made-up texts of two languages, one of neither, and a short one that says too little to be dropped."""
+    one, two, other = ("kalo mire tusa neko " * 20, "wyzz gruft stronk pflumpf " * 20, "äöäö üßüß " * 40)
+    texts = [(one, "aa"), (two, "bb"), (one[20:], None), (two[9:], None), (other, None), ("üß", None), ("12", None)]
+    docs = corpus.frame(spark, [(n, t, lang, None, None, None) for n, (t, lang) in enumerate(texts)])
+    found = {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert {k: v for k, v in found.items() if k != 5} == {0: "aa", 1: "bb", 2: "aa", 3: "bb"}
+    assert 5 in found
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "", wanted=("bb",)).collect()} - {5} == {1, 3}
+
+
 def test_near_duplicates_share_four_fifths_of_their_five_word_runs(spark):
     """Made-up texts: two changed words of 100 leave 81% of the runs in common, three leave 74%."""
     words = [f"w{n}" for n in range(100)]
