@@ -25,13 +25,25 @@ def _matching(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return keyed.join(listed, same, how).drop("__text_key")
 
 
-def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in which a language can be recognised; without labelled ones to learn from, those with a letter."""
+# A text of some length that agrees less than this with every language is in none of them.
+JUDGED_CHARS = 200
+LEAST_AGREEMENT = 0.3
+
+
+def known_language(spark: SparkSession, docs: DataFrame, data_dir: str, wanted: tuple[str, ...] | None = None) -> DataFrame:
+    """Keep documents in one of the ``wanted`` languages, or in any that some documents are labelled with.
+
+    Documents without a label get the language found. Those without a letter go, as do long texts that are in no known
+    language. Without labelled documents to learn from, all with a letter stay.
+    """
     try:
         profiles = learn_profiles(docs)
     except NoLabelledTextError:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language(F.col("text"), profiles)["lang"] != UNKNOWN)
+    found, agreement = F.col("__found.lang"), F.col("__found.score")
+    known = (found != UNKNOWN) & ((F.length("text") < JUDGED_CHARS) | (agreement >= LEAST_AGREEMENT))
+    kept = docs.withColumn("__found", language(F.col("text"), profiles)).where(known if wanted is None else known & found.isin(*wanted))
+    return kept.withColumn("lang", F.coalesce("lang", found)).drop("__found")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
