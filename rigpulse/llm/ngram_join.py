@@ -34,6 +34,10 @@ PERCENT = 85
 SAMPLED_FROM = 400
 SAMPLED_SHARE = 0.25
 
+# More candidates than this are first judged by so many more shingles. Comparing two sets takes so many times as long,
+# for each shingle, as counting lists.
+FEW, MORE, COMPARING = 30, 4, 8
+
 # Shingles of the sets in one part of a large cluster; two parts meet in one task.
 PART_SHINGLES = 4_000_000
 
@@ -260,14 +264,35 @@ class ShingleIndex:
     def shingles(self, x: int) -> np.ndarray:
         return self.codes[self.ends[x] - self.sizes[x] : self.ends[x]]
 
-    def has_candidates(self, x: int) -> bool:
-        """Whether some other set shares an early enough shingle; blocks of later positions are skipped whole."""
-        n = int(self.sizes[x])
+    def candidates(self, x: int) -> np.ndarray:
+        """The other sets that may be linked, judged by where each first shares a shingle with this one.
+
+        Sets of n and m shingles that first meet at positions i and j have min(n - i, m - j) in common at most. For each
+        position i this bounds m and with it j, so later blocks of a shingle's list are skipped whole.
+        """
+        n, both = int(self.sizes[x]), 100 + self.percent
         early = self.shingles(x)[: _missing(n, self.percent) + 1]
-        # A set with its first common shingle at position j has at least j others, and n * 100 / percent at most.
-        limit = _missing(n * 100 // self.percent, self.percent)
-        last = np.searchsorted(self.places, early * self.stride + min(limit, self.stride - 1), "right")
-        return bool((last - self.lists[early] > 1).any())  # the set itself is one
+        left = n - np.arange(len(early))
+        largest = left * both // self.percent - n
+        limit = largest - -(-self.percent * (n + largest) // both)
+        last = np.searchsorted(self.places, early * self.stride + np.minimum(limit, self.stride - 1), "right")
+        first = self.lists[early]
+        found = _ranges(first, last)
+        other = self.holders[found]
+        most = np.minimum(np.repeat(left, np.maximum(last - first, 0)), self.sizes[other] - self.places[found] % self.stride)
+        near = (most * both >= self.percent * (n + self.sizes[other])) & (other != x)
+        others = np.unique(other[near])
+        if len(others) > FEW:  # of a few more shingles, a linked set lacks no more than of all
+            more = self.shingles(x)[: len(early) + MORE]
+            others = others[self.counted(more)[others] >= len(more) - _missing(n, self.percent)]
+        return others
+
+    def common(self, x: int, others: np.ndarray) -> np.ndarray:
+        """How many shingles a set has in common with each of some others."""
+        held = _ranges(self.ends[others] - self.sizes[others], self.ends[others])
+        own = self.shingles(x)
+        at = np.minimum(np.searchsorted(own, self.codes[held]), len(own) - 1)
+        return np.add.reduceat(own[at] == self.codes[held], np.cumsum(self.sizes[others]) - self.sizes[others], dtype=np.int64)
 
     def counted(self, shingles: np.ndarray) -> np.ndarray:
         """How many of these shingles each set holds."""
@@ -275,22 +300,30 @@ class ShingleIndex:
             self.holders[_ranges(self.lists[shingles], self.lists[shingles + 1])], minlength=len(self.sizes)
         )
 
-    def overlaps(self) -> Iterator[tuple[int, np.ndarray]]:
-        """For each set that may be linked, the number of shingles it has in common with every set."""
-        done = np.zeros(len(self.sizes), bool)
+    def overlaps(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each set that may be linked: itself, others, and the number of shingles it has in common with each.
+
+        Few candidates are compared one by one. Where there are many, whole lists are counted, and highly similar
+        sets get their answers from those of the first.
+        """
+        done, every = np.zeros(len(self.sizes), bool), np.arange(len(self.sizes))
         for x in range(len(self.sizes)):
             if done[x]:
                 continue
             done[x] = True
-            if not self.has_candidates(x):
+            others, own = self.candidates(x), self.shingles(x)
+            if not len(others):
+                continue
+            if COMPARING * self.sizes[others].sum() < (self.lists[own + 1] - self.lists[own]).sum():
+                yield x, others, self.common(x, others)
                 continue
-            known = self.counted(self.shingles(x))
-            yield x, known
+            known = self.counted(own)
+            yield x, every, known
             for y in np.flatnonzero(~done & (10 * known >= 7 * np.maximum(self.sizes, self.sizes[x]))):
                 done[y] = True
                 gone = np.setdiff1d(self.shingles(x), self.shingles(y), assume_unique=True)
                 new = np.setdiff1d(self.shingles(y), self.shingles(x), assume_unique=True)
-                yield int(y), known - self.counted(gone) + self.counted(new)
+                yield int(y), every, known - self.counted(gone) + self.counted(new)
 
 
 def _root(parent: np.ndarray, x: int) -> int:
@@ -308,13 +341,13 @@ def _linked(rows: list[dict], percent: int, two_parts: bool) -> pa.RecordBatch:
     index = ShingleIndex([np.frombuffer(r["hashes"], np.uint64) for r in rows], percent)
     copies, part = np.array([r["copies"] for r in rows]), np.array([r["part"] for r in rows])
     parent, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-    for x, common in index.overlaps():
-        near = 100 * common >= percent * (index.sizes + index.sizes[x] - common)
-        near[x] = False
+    for x, others, common in index.overlaps():
+        near = (100 * common >= percent * (index.sizes[others] + index.sizes[x] - common)) & (others != x)
         if two_parts:
-            near &= part != part[x]
-        links[x] = copies[near].sum()
-        for y in np.flatnonzero(near):
+            near &= part[others] != part[x]
+        linked = others[near]
+        links[x] = copies[linked].sum()
+        for y in linked:
             a, b = _root(parent, x), _root(parent, int(y))
             parent[max(a, b)] = min(a, b)
     ids = np.array([r["set_id"] for r in rows])

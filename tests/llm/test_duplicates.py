@@ -235,3 +235,18 @@ def test_no_passages_in_unrelated_texts(spark):
     rows = [(i, corpus.prose(random.Random(i), 300), None, None, None, None) for i in range(30)]
     assert repeated_passages(corpus.frame(spark, rows)).count() == 0
     assert repeated_passages(corpus.frame(spark, [])).agg(F.count("*")).first()[0] == 0
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85])
+def test_links_within_a_cluster(percent):
+    """Made-up sets that differ a little from each other, and sets from one template that share many shingles unlinked."""
+    r = random.Random(percent)
+    base, slots = range(60), [[1000 + 50 * s + v for v in range(9)] for s in range(14)]
+    sets = [{*base, *(r.randrange(100, 140) for _ in range(r.randrange(9)))} - set(r.sample(base, r.randrange(9))) for _ in range(150)]
+    sets += [{*range(200, 230), *(r.choice(s) for s in slots), *(r.getrandbits(60) for _ in range(r.randrange(4)))} for _ in range(250)]
+    rows = [{"hashes": np.sort(np.array(list(s), np.uint64)).tobytes(), "copies": 1 + n % 2, "part": 0, "set_id": n} for n, s in enumerate(sets)]
+    linked = {x: [y for y, b in enumerate(sets) if x != y and 100 * len(a & b) >= percent * len(a | b)] for x, a in enumerate(sets)}
+    found = {row["set_id"]: row for row in ngram_join._linked(rows, percent, False).to_pylist()}
+    assert {x: row["n_links"] for x, row in found.items()} == {x: sum(1 + y % 2 for y in own) for x, own in linked.items() if own}
+    for x, own in linked.items():
+        assert all(found[x]["root"] == found[y]["root"] for y in own)
