@@ -67,27 +67,39 @@ def materialize_table(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _value_bytes(dt: T.DataType) -> int:
+    if isinstance(dt, T.StructType):
+        return sum(_value_bytes(f.dataType) for f in dt.fields) + 8
+    if isinstance(dt, (T.ArrayType, T.MapType)):
+        return 256
+    return _VALUE_BYTES.get(dt.typeName(), 8)
+
+
 def estimated_row_bytes(schema: T.StructType) -> int:
     """A generous estimate of one row's in-memory size, from its column types (nested types included)."""
+    return _value_bytes(schema) + 16
 
-    def size(dt: T.DataType) -> int:
-        if isinstance(dt, T.StructType):
-            return sum(size(f.dataType) for f in dt.fields) + 8
-        if isinstance(dt, (T.ArrayType, T.MapType)):
-            return 256
-        return _VALUE_BYTES.get(dt.typeName(), 8)
 
-    return size(schema) + 16
+def _counted_size(df: DataFrame) -> tuple[int, int]:
+    """Rows and estimated bytes of a frame; elements of array columns are counted, as nothing else bounds them."""
+    arrays = {f.name: _value_bytes(f.dataType.elementType) for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)}
+    if not arrays:
+        n = df.count()
+        return n, n * estimated_row_bytes(df.schema)
+    elements = [F.coalesce(F.sum(F.greatest(F.size(df[c]), F.lit(0))), F.lit(0)) for c in arrays]
+    n, *sums = df.agg(F.count("*"), *elements).first()
+    return n, n * estimated_row_bytes(df.schema) + sum(s * b for s, b in zip(sums, arrays.values()))
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only if its counted size is within both limits.
 
     The caller passes a materialized frame, so counting it is cheap; the
-    byte size is the count times :func:`estimated_row_bytes`. Above either
+    byte size is the count times :func:`estimated_row_bytes`, and more where
+    array columns have many elements. Above either
     limit the frame is returned unmarked and Spark picks a shuffled join,
     with adaptive execution splitting skewed partitions.
     """
-    n = df.count()
-    fits = n <= limit and n * estimated_row_bytes(df.schema) <= byte_limit
+    n, n_bytes = _counted_size(df)
+    fits = n <= limit and n_bytes <= byte_limit
     return F.broadcast(df) if fits else df
