@@ -143,4 +143,5 @@ def language(text: Column, profiles: Profiles) -> Column:
                 scores.append(0.0)
         return pd.DataFrame({"lang": langs, "score": scores})
 
-    return predicted(text)
+    # Spark computes such a column once, also where a filter and the result both use it.
+    return predicted.asNondeterministic()(text)

@@ -116,7 +116,7 @@ def test_similar_documents(spark, rows):
     assert _counter(ngram_join.similar_documents(corpus.frame(spark, rows)).drop("text_key")) == expected
 
 
-def test_large_clusters_meet_in_parts(spark):
+def test_large_clusters_meet_in_parts(spark, monkeypatch):
     rows = corpus.rows(5, 25)
     whole = _counter(ngram_join.similar_documents(corpus.frame(spark, rows)))
     monkeypatch.setattr(ngram_join, "PART_SHINGLES", 100)
@@ -128,9 +128,10 @@ def test_overlaps_derived_from_similar_sets():
     base = r.integers(0, 1 << 62, 300).astype(np.uint64)
     sets = [np.unique(np.concatenate((r.permutation(base)[:270], r.integers(0, 500, 20).astype(np.uint64)))) for _ in range(40)]
     seen = set()
-    for x, common in ngram_join.ShingleIndex(sets, 85).overlaps():
+    for x, others, common in ngram_join.ShingleIndex(sets, 85).overlaps():
         seen.add(x)
-        assert common.tolist() == [len(np.intersect1d(sets[x], s)) for s in sets]
+        assert common.tolist() == [len(np.intersect1d(sets[x], sets[y])) for y in others]
+        assert len(others) == len(sets)
     assert len(seen) == 40
 
 
