@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rigpulse.llm import personal_data
+from rigpulse.llm import decontaminate, personal_data
 from rigpulse.llm.decontaminate import leaked_items
 from rigpulse.llm.language_id import language, learn_profiles
 from rigpulse.llm.mixing import mix_sources, schedule
@@ -180,6 +180,37 @@ def test_leaked_items_with_every_fourth_word_replaced(spark):
     assert found == {(0, 0, 25), (1, 1, 13)}
 
 
+def test_leaked_items_that_are_short(spark):
+    """Made-up items of one to seven words; short ones count only as a whole."""
+    items = [(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in range(1, 8)] + [(9, "w3x0 w3x1 w3x2"), (10, "w4x0 w4x1")]
+    texts = [f"before {text}, after" for _, text in items[:7]] + ["w5x0 w5x1 other w5x3 w5x4", "w6x0 w6x1 w6x2 w6x3 w6x4", "w3x0 w3x1"]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id int, text string")
+    found = leaked_items(docs, spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert {(x["doc_id"], x["item_id"], x["first_word"]) for x in found} == {(n, n, 1) for n in range(3, 8)} | {(3, 9, 1)}
+    assert len(found) == 6 and all(x["n_equal"] == x["n_words"] for x in found)
+
+
+@pytest.mark.parametrize("n_opening", [8, 11])
+def test_leaked_items_with_a_common_opening(spark, monkeypatch, n_opening):
+    """Made-up items that begin alike are found as they are where every seed leads to all its items."""
+    r = random.Random(3)
+    opening = [f"o{n}" for n in range(n_opening)]
+    own = [[f"v{r.randrange(60)}" for _ in range(16 - n_opening)] for _ in range(60)]
+    items = [(n, " ".join(opening + words)) for n, words in enumerate(own)]
+    texts = [" ".join(opening), f"{corpus.prose(r, 30)} {' '.join(opening)} {corpus.prose(r, 30)}"]
+    for _, text in items:
+        words = text.split()
+        for n in r.sample(range(16), r.randrange(5)):
+            words[n] = r.choice(["other", f"other {words[n]}", words[n], ""])
+        texts.append(f"{corpus.prose(r, r.randrange(1, 20))} {' '.join(words)} {corpus.prose(r, 5)}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    found = sorted(leaked_items(docs, benchmark).collect())
+    monkeypatch.setattr(decontaminate, "SEED_ITEMS", 1000)
+    assert found == sorted(leaked_items(docs, benchmark).collect())
+    assert len(found) >= 50 and not {x["doc_id"] for x in found} & {0, 1}
+
+
 @given(st.dictionaries(st.text("abcdef", min_size=1, max_size=3), st.integers(1, 40), min_size=1, max_size=8))
 @settings(max_examples=60, deadline=None)
 def test_schedule_stays_within_one_block(weights):
