@@ -22,7 +22,7 @@ MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7), (0, 1, 2, 4, 5, 6))
 MIN_SHARE = 0.75
 # Items with fewer words, such as "yes" or "all of them", stand in any text and tell nothing.
 LEAST_WORDS = 3
-# A seed that more items have, such as one from their common opening, no longer leads to all of them.
+# A seed at more places of the items, such as one from a common opening, no longer leads to all of them.
 SEED_ITEMS = 16
 # It then takes this many of an item's telling words to compare the item with a document.
 TOLD_BY = 3
@@ -70,16 +70,14 @@ def _telling_words(items: DataFrame, min_share: float) -> DataFrame:
     return ranked.where(F.col("rank") <= n_telling).select("item_key", "word_at", "word", "shift", (n_telling - F.col("shift")).alias("needed"))
 
 
-def _openings(items: DataFrame, item_seeds: DataFrame, min_share: float) -> DataFrame:
-    """``seed, item_key, item_at, opening, opening_at, behind, reach`` of the seeds that many items have.
+def _openings(items: DataFrame, item_seeds: DataFrame, common: DataFrame, min_share: float) -> DataFrame:
+    """``seed, item_key, item_at, opening, opening_at, behind, reach`` of the ``common`` seeds, which many items have.
 
     Seeds that the same items have at the same distances belong to one ``opening``, which thus has one place in a
     document however many seeds it has. It lies ``opening_at`` words before the seed and ``behind`` words after the
     item's start; ``reach`` words around it hold any of its items.
     """
     size = F.size("words")
-    common = item_seeds.groupBy("seed").agg(F.countDistinct("item_key").alias("n_items"), F.min("item_at").alias("opening_at"))
-    common = common.where(F.col("n_items") > SEED_ITEMS).drop("n_items")
     members = item_seeds.join(common, "seed").withColumn("behind", F.col("item_at") - F.col("opening_at"))
     members = members.join(items.select("item_key", (size + _may_miss(size, min_share)).alias("reach")), "item_key")
     alike = members.groupBy("seed").agg(F.bit_xor(F.xxhash64("item_key", "behind")).alias("opening"), F.max("reach").alias("reach"))
@@ -159,29 +157,29 @@ def leaked_items(
         .withColumn("item_key", F.xxhash64("words")),
         "benchmark",
     )
-    items = named.select("item_key", "words").distinct()
+    items = materialize_table(named.select("item_key", "words").distinct(), "benchmark-texts")
     # The lengths of short items; each is searched for with a mask that keeps all words.
-    short = [n for (n,) in items.select(F.size("words").alias("n")).where(F.col("n") < span).distinct().orderBy("n").collect()]
+    short = items.where(F.size("words") < span).agg(F.array_sort(F.collect_set(F.size("words")))).first()[0]
     item_seeds = _seeded(items.where(F.size("words") >= span), ["item_key"], masks)
     for n in short:
         item_seeds = item_seeds.unionByName(_seeded(items.where(F.size("words") == n), ["item_key"], [range(n)]))
     item_seeds = materialize_table(item_seeds.withColumnRenamed("at", "item_at"), "benchmark-seeds")
 
-    openings = materialize_table(_openings(items, item_seeds, min_share), "openings")
-    # Where a seed belongs to an opening, it leads to that and not to an item.
-    none = F.lit(None)
-    marks = item_seeds.join(openings, "seed", "left_anti").select(
-        "seed", "item_key", "item_at", none.cast("bigint").alias("opening"), none.cast("int").alias("reach")
-    )
-    marks = marks.unionByName(
-        openings.select("seed", none.cast("bigint").alias("item_key"), F.col("opening_at").alias("item_at"), "opening", "reach").distinct()
-    )
+    common = item_seeds.groupBy("seed").agg(F.count("*").alias("n"), F.min("item_at").alias("opening_at"))
+    common = materialize_table(common.where(F.col("n") > SEED_ITEMS).drop("n"), "common-seeds")
+    openings = None if common.isEmpty() else materialize_table(_openings(items, item_seeds, common, min_share), "openings")
+    no_opening = [F.lit(None).cast("bigint").alias("opening"), F.lit(None).cast("int").alias("reach")]
+    marks = item_seeds.select("seed", "item_key", "item_at", *no_opening)
+    if openings is not None:
+        # These seeds lead to their opening and not to an item.
+        to_opening = openings.select("seed", F.lit(None).cast("bigint").alias("item_key"), F.col("opening_at").alias("item_at"), "opening", "reach")
+        marks = materialize_table(marks.join(common, "seed", "left_anti").unionByName(to_opening.distinct()), "seed-marks")
 
     rows = with_row_key(documents_of(docs, id_col, text_col))
     words = rows.select("doc_id", "text_key", words_of(F.col("text")).alias("words"))
     hits = materialize_table(
         _seeded(words, ["doc_id", "text_key"], [*masks, *map(range, short)])
-        .join(small_side(materialize_table(marks, "seed-marks")), "seed")
+        .join(small_side(marks), "seed")
         .select(
             "doc_id",
             "text_key",
@@ -197,7 +195,7 @@ def leaked_items(
     texts = rows.join(hit, same_row(rows, hit), "left_semi").distinct()
     texts = texts.select("doc_id", "text_key", words_of(F.col("text")).alias("words"))
     places = hits.where("opening IS NULL").select("doc_id", "text_key", "item_key", "first_word")
-    if not openings.isEmpty():
+    if openings is not None:
         told = _told_apart(hits.where("opening IS NOT NULL"), texts, items, openings, min_share)
         places = materialize_table(places.unionByName(told).distinct(), "item-places")
     found = places.join(small_side(items.withColumnRenamed("words", "item_words")), "item_key")
@@ -230,6 +228,6 @@ def leaked_items(
         aligned.groupBy("doc_id", "text_key", "item_key")
         .agg(best.alias("best"))
         .where("best.enough")
-        .join(named.select("item_key", "item_id"), "item_key")
+        .join(small_side(named.select("item_key", "item_id")), "item_key")
         .select("doc_id", "text_key", "item_id", "best.first_word", "best.n_words", "best.n_equal")
     )
