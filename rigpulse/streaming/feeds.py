@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rigpulse.functions.timeparse import utc_date
 from rigpulse.operators.cleaning import cast_measures, parse_timestamps, uppercase_labels
 from rigpulse.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, FEED_COLUMNS, FEED_SCHEMA
-from rigpulse.sources.lake import path_exists
+from rigpulse.sources.lake import path_exists, write_partitioned
 
 _ROW_HASHES = ["row_hash_1", "row_hash_2"]
 # What the stored table holds besides the bronze columns; the last two are its folders.
@@ -32,14 +32,22 @@ _STORED_SCHEMA = T.StructType(
 )
 
 
-def feed_stream(spark: SparkSession, source_dir: str, glob: str = "sensor_readings*", max_files_per_trigger: int = 1) -> DataFrame:
-    """Feed files arriving in ``source_dir`` (names matching ``glob``) as a stream, in arrival order."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+# A micro-batch takes files up to this size together, so a folder of many small files is a few batches.
+BATCH_BYTES = 1024**3
+
+
+def arriving_files(spark: SparkSession, source_dir: str, glob: str, schema: T.StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Parquet files arriving in ``source_dir`` as a stream, in arrival order.
+
+    Whatever has a name matching ``glob`` is read: a single file, or a folder
+    with the part files of a delivery, whose own names don't matter.
+    """
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(f"{source_dir.rstrip('/')}/{glob}")
+
+
+def feed_stream(spark: SparkSession, source_dir: str, glob: str = "sensor_readings*", batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Feed files arriving in ``source_dir`` (see :func:`arriving_files`) under the declared feed schema."""
+    return arriving_files(spark, source_dir, glob, FEED_SCHEMA, batch_bytes)
 
 
 def add_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
@@ -62,7 +70,7 @@ def add_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
         stored = _stored(spark, table_path).where(F.col("reading_day").isin(days) & (F.col("batch_id") < batch_id))
         rows = rows.join(stored.select(*_ROW_HASHES), _ROW_HASHES, "left_anti")
     cleaned = uppercase_labels(cast_measures(rows)).select(*BRONZE_COLUMNS, *_ROW_HASHES, "reading_day")
-    cleaned.write.mode("overwrite").partitionBy("reading_day").parquet(target)
+    write_partitioned(cleaned, target, "reading_day")
 
 
 def _stored(spark: SparkSession, table_path: str) -> DataFrame:
