@@ -83,8 +83,10 @@ def start_order_state_stream(
     Each micro-batch is merged into the state table with the same rule as the
     batch job, so late or repeated revisions never regress an order.
     """
-    schema = spark.read.option("pathGlobFilter", glob).parquet(source_dir).schema
-    log = spark.readStream.option("pathGlobFilter", glob).option("maxFilesPerTrigger", 1).schema(schema).parquet(source_dir)
+    from rigpulse.streaming.feeds import arriving_files
+
+    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{glob}").schema
+    log = arriving_files(spark, source_dir, glob, schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         from rigpulse.sources.lake import utc_instants

@@ -23,6 +23,7 @@ def in_folders(spark):
     "job",
     [
         "streaming_bronze_ingest",
+        "streaming_order_state",
     ],
 )
 def test_a_folder_of_files_gives_the_rows_of_one_file(spark, in_folders, job):
