@@ -10,7 +10,7 @@ closed yet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -96,20 +96,32 @@ def start_order_state_stream(
     return _run(log, handle, checkpoint_path, "append", available_now)
 
 
+def arrival() -> list[Column]:
+    """Where a row of a Parquet stream stands in arrival order: its ``block`` of a file, older files first, and its ``row``.
+
+    A task may read blocks of several files in any order, so its own row order doesn't tell.
+    """
+    block = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
+    return [block.alias("block"), F.col("_metadata.row_index").alias("row")]
+
+
 def batch_lateness(batch: DataFrame, high_water) -> DataFrame:
     """Lateness figures of one batch of arrivals, per site and reading day.
 
     A reading's lateness is how far its time lies behind the newest reading
     time seen before it in arrival order (earlier batches' high-water mark and
-    earlier rows of the batch), or 0 when it is the newest so far.
+    earlier rows of the batch), or 0 when it is the newest so far. Rows arrive
+    in the order of their columns ``block`` and ``row`` (see :func:`arrival`),
+    or as the batch holds them where it lacks these.
     """
     from rigpulse.operators.sequence import carry_forward
 
+    placed = {"block", "row"} <= set(batch.columns)
     rows = batch.select(
         "functional_location",
         "timestamp",
-        F.spark_partition_id().alias("_bucket"),
-        F.monotonically_increasing_id().alias("_seq"),
+        (F.col("block") if placed else F.spark_partition_id()).alias("_bucket"),
+        (F.col("row") if placed else F.monotonically_increasing_id()).alias("_seq"),
     )
     rows = materialize(rows)
     prior = carry_forward(rows, [], [F.col("_seq")], {"_seen": F.col("timestamp")})
@@ -156,7 +168,7 @@ def start_lateness_monitor(spark: SparkSession, source_dir: str, table_path: str
 
     marks = f"{table_path}_high_water"
     arrivals = feed_stream(spark, source_dir).select(
-        "functional_location", parse_feed_time("timestamp").alias("timestamp")
+        "functional_location", parse_feed_time("timestamp").alias("timestamp"), *arrival()
     ).where(F.col("timestamp").isNotNull() & F.col("functional_location").isNotNull())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
