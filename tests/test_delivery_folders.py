@@ -25,6 +25,7 @@ def in_folders(spark):
     "job",
     [
         "streaming_bronze_ingest",
+        "silence_alarm",
         "streaming_order_state",
     ],
 )
