@@ -26,6 +26,7 @@ def in_folders(spark):
     [
         "streaming_bronze_ingest",
         "silence_alarm",
+        "streaming_activity_sessions",
         "streaming_order_state",
     ],
 )
