@@ -27,6 +27,7 @@ def in_folders(spark):
         "streaming_bronze_ingest",
         "silence_alarm",
         "streaming_activity_sessions",
+        "streaming_hourly_rollup",
         "streaming_order_state",
     ],
 )
