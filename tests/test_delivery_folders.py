@@ -29,6 +29,7 @@ def in_folders(spark):
         "streaming_activity_sessions",
         "streaming_hourly_rollup",
         "streaming_order_state",
+        "streaming_sliding_temperature",
     ],
 )
 def test_a_folder_of_files_gives_the_rows_of_one_file(spark, in_folders, job):
