@@ -31,6 +31,7 @@ def in_folders(spark):
         "streaming_order_state",
         "streaming_sliding_temperature",
         "streaming_warning_alerts",
+        "streaming_star",
     ],
 )
 def test_a_folder_of_files_gives_the_rows_of_one_file(spark, in_folders, job):
