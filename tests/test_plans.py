@@ -65,3 +65,12 @@ def test_preview_is_a_top_n_without_a_global_sort(spark):
     plan = plan_of(runs.readings_preview(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan
+
+
+def _frame_starts(df) -> set[str]:
+    """Where window frames start. Spark adds up one that doesn't start with the first row anew for every row."""
+    return set(re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", plan_of(df).lower()))
+
+
+def test_gaps_are_filled_by_frames_that_only_grow(spark):
+    assert _frame_starts(runs.sensor_gap_fill(spark, data_dir("sf0.001"))) == {"unboundedpreceding$()"}
