@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from rigpulse.operators import enrich
+from rigpulse.operators import enrich, sequence
 from rigpulse.operators import star as star_ops
 from rigpulse.plans import daily, runs
 from rigpulse.schemas import BRONZE_SCHEMA
@@ -74,3 +74,18 @@ def _frame_starts(df) -> set[str]:
 
 def test_gaps_are_filled_by_frames_that_only_grow(spark):
     assert _frame_starts(runs.sensor_gap_fill(spark, data_dir("sf0.001"))) == {"unboundedpreceding$()"}
+
+
+def test_a_crowded_position_has_frames_that_only_grow(spark, monkeypatch):
+    """One reading a minute for two days, with made-up values; the mean is that of the last 1,440."""
+    rows = spark.range(2880).selectExpr(
+        "'P' AS functional_location", "timestamp_seconds(1704067200 + id * 60) AS timestamp", "double(id) AS temperature"
+    )
+    widths = spark.createDataFrame([("P", 86400)], "functional_location string, _width long")
+    used = []
+    monkeypatch.setattr(sequence, "rolling_by_ends", lambda *a, f=sequence.rolling_by_ends: used.append(f(*a)) or used[-1])
+    found = sequence.rolling_temperature_24h(rows, widths=widths).orderBy("timestamp").collect()
+    assert [(r["readings_24h"], r["avg_temperature_24h"]) for r in found] == [
+        (min(i + 1, 1440), (i + max(0, i - 1439)) / 2) for i in range(2880)
+    ]
+    assert used[0].count() == 2880 and _frame_starts(used[0]) == {"unboundedpreceding$()"}
