@@ -89,3 +89,7 @@ def test_a_crowded_position_has_frames_that_only_grow(spark, monkeypatch):
         (min(i + 1, 1440), (i + max(0, i - 1439)) / 2) for i in range(2880)
     ]
     assert used[0].count() == 2880 and _frame_starts(used[0]) == {"unboundedpreceding$()"}
+
+
+def test_stuck_sensors_are_searched_in_readings_cleaned_once(spark):
+    assert "atleastnnonnulls" not in plan_of(runs.flatline_sensors(spark, data_dir("sf0.001")))
