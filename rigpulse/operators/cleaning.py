@@ -6,9 +6,9 @@ order matters: repeats are judged before upper-casing, so rows that differ
 only in letter case both survive (and become identical), and a malformed
 sensor value survives as NULL because typing happens after the null filter.
 
-The only shuffle is the de-duplication, an aggregation on all columns whose
-map-side partial aggregation collapses even a very large group of copies
-before it is exchanged.
+De-duplication exchanges a hash of every row, and whole rows only where a hash
+occurs more than once (:func:`split_copies`). Those go through an aggregation
+whose map-side part collapses even a very large group of copies first.
 """
 
 from __future__ import annotations
@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from rigpulse.functions.numbers import parse_measure
 from rigpulse.functions.timeparse import is_bad_time_text, parse_feed_time
 from rigpulse.schemas import FEED_COLUMNS, LABEL_COLUMNS, SENSORS, TIME_COLUMNS
+from rigpulse.session import materialize
+
+# Up to this many hashes of copied rows are sent to every task, about 24 bytes each; beyond it, all rows are exchanged.
+COPIED_HASH_LIMIT = 10_000_000
 
 
 def parse_timestamps(df: DataFrame, cols=TIME_COLUMNS) -> DataFrame:
@@ -28,9 +32,26 @@ def parse_timestamps(df: DataFrame, cols=TIME_COLUMNS) -> DataFrame:
     return df.withColumns({c: parse_feed_time(c) for c in cols if c in df.columns})
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
+def split_copies(df: DataFrame, cols: list[str | Column], hash_limit: int = COPIED_HASH_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows that no other row equals in ``cols``, and the rest, which holds every copy.
+
+    Rows are told apart by a hash. Two different rows may share one; both are
+    then in the second part, whose rows the caller compares by their values.
+    ``df`` is computed for the hashes and again for each part, so it must be a
+    scan of stored files or a materialized frame, with no random values.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*cols))
+    copied = materialize(hashed.groupBy("_hash").agg(F.count("*").alias("rows")).where("rows > 1").select("_hash"))
+    if copied.count() > hash_limit:
+        return df.where(F.lit(False)), df
+    copied = F.broadcast(copied)
+    return hashed.join(copied, "_hash", "left_anti").drop("_hash"), hashed.join(copied, "_hash", "left_semi").drop("_hash")
+
+
+def dedup_rows(df: DataFrame, hash_limit: int = COPIED_HASH_LIMIT) -> DataFrame:
     """Keep one of each set of rows equal in every column (NULL equals NULL)."""
-    return df.dropDuplicates()
+    single, copied = split_copies(df, df.columns, hash_limit)
+    return copied.dropDuplicates().unionByName(single)
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from rigpulse.operators import enrich, sequence
+from rigpulse.operators import cleaning, enrich, sequence
 from rigpulse.operators import star as star_ops
 from rigpulse.plans import daily, runs
 from rigpulse.schemas import BRONZE_SCHEMA
@@ -39,6 +39,30 @@ def test_cleaning_filters_before_its_single_shuffle(spark):
     assert plan.index("Exchange hashpartitioning") < plan.index("atleastnnonnulls")
 
 
+def test_rows_without_a_copy_are_not_exchanged(spark):
+    raw = runs.feed(spark, data_dir("sf0.001"))
+    single, copied = cleaning.split_copies(raw, raw.columns)
+    assert "Exchange hashpartitioning" not in plan_of(single)
+    assert single.count() == single.distinct().count() > 10 * copied.count() > 0
+    assert single.count() + copied.count() == raw.count()
+
+
+@pytest.mark.parametrize("hash_limit", [0, 10])
+def test_copies_are_dropped_whatever_the_limit_of_hashes(spark, hash_limit):
+    path = f"{work_root(spark, 'plan-test')}/rows"
+    rows = [(1, None), (1, None), (1, "a"), (2, "a"), (2, "a"), (2, "a"), (None, None)]  # made up for the test
+    spark.createDataFrame(rows, "a int, b string").repartition(3).write.parquet(path)
+    found = cleaning.dedup_rows(spark.read.parquet(path), hash_limit)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(set(rows), key=repr)
+
+
+def test_different_rows_of_one_hash_are_compared_by_value(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "a int, b string")  # made up for the test
+    single, copied = cleaning.split_copies(rows, ["a"])
+    assert [tuple(r) for r in single.collect()] == [(2, "c")]
+    assert sorted(map(tuple, copied.dropDuplicates().collect())) == [(1, "a"), (1, "b")]
+
+
 def test_readback_scans_only_the_columns_it_needs(spark):
     root = work_root(spark, "plan-test")
     feed = runs.feed(spark, data_dir("sf0.001"))
