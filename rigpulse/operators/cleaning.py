@@ -111,7 +111,8 @@ def bronze_quarantine(raw: DataFrame) -> DataFrame:
     rows that could stay, times count as equal once parsed.
     Input rows equal the cleaned rows plus the quarantined rows as multisets.
 
-    Picking the copy that stays needs no group to meet in one task: each row
+    Rows without a copy need no exchange. Among the others,
+    picking the copy that stays needs no group to meet in one task: each row
     is tagged with a unique id, the smallest id per distinct row is found by a
     partially aggregated ``groupBy``, and the rows are joined back on the row
     values, a join that adaptive execution splits when one row has many copies.
@@ -133,8 +134,11 @@ def bronze_quarantine(raw: DataFrame) -> DataFrame:
     texts = [F.when(F.col("_rejected").isNotNull(), F.col(c)).alias(f"{c}_text") for c in TIME_COLUMNS]
     content = F.struct("_rejected", *[value(c) for c in FEED_COLUMNS], *texts)
     tagged = raw.select(*FEED_COLUMNS, rejected.alias("_rejected"), F.monotonically_increasing_id().alias("_row_id"))
-    tagged = tagged.withColumn("_content", content)
-    firsts = tagged.groupBy("_content").agg(F.min("_row_id").alias("_first_id"))
-    joined = tagged.join(firsts, "_content")
+    single, copied = split_copies(tagged, [content])
+    copied = copied.withColumn("_content", content)
+    firsts = copied.groupBy("_content").agg(F.min("_row_id").alias("_first_id"))
     reason = F.when(F.col("_row_id") != F.col("_first_id"), "duplicate").otherwise(F.col("_rejected"))
-    return joined.select(*FEED_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
+    found = single.select(*FEED_COLUMNS, F.col("_rejected").alias("reason")).unionByName(
+        copied.join(firsts, "_content").select(*FEED_COLUMNS, reason.alias("reason"))
+    )
+    return found.where(F.col("reason").isNotNull())
