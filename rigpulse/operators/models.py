@@ -63,6 +63,16 @@ def _dist_to_assigned(centroids: np.ndarray) -> Column:
     return out
 
 
+# Spark's k-means keeps its points in memory, where they take many times their stored size.
+POINTS_PER_TASK = 1_000_000
+
+
+def spread_points(pts: DataFrame, total: int, most: int = POINTS_PER_TASK) -> DataFrame:
+    """``pts`` in partitions of about ``most`` rows, where the stored files give fewer and larger ones."""
+    parts = -(-total // most)
+    return pts.repartition(parts) if parts > pts.rdd.getNumPartitions() else pts
+
+
 def _start_centroids(pts: DataFrame, k: int, seed: int) -> np.ndarray:
     """Centroids of Spark's own k-means over all points, which are a few steps short of the fixed point."""
     from pyspark.ml.clustering import KMeans
@@ -141,7 +151,7 @@ def kmeans_fixed_point(
     pts = materialize_table(z.select(*cols), "kmeans_points")
     total = pts.count()
     parts = max(1, int(pts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    cent = _start_centroids(pts, k, seed)
+    cent = _start_centroids(spread_points(pts, total), k, seed)
 
     def rescan(at: np.ndarray):
         table = _margin_table(pts, at, parts)

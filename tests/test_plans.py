@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from rigpulse.operators import cleaning, enrich, sequence
+from rigpulse.operators import cleaning, enrich, models, sequence
 from rigpulse.operators import star as star_ops
 from rigpulse.plans import daily, runs
 from rigpulse.schemas import BRONZE_SCHEMA
@@ -63,6 +63,13 @@ def test_different_rows_of_one_hash_are_compared_by_value(spark):
     assert sorted(map(tuple, copied.dropDuplicates().collect())) == [(1, "a"), (1, "b")]
 
 
+def test_points_are_spread_over_partitions_of_limited_size(spark):
+    points = spark.range(0, 1000, 1, 2)
+    sizes = models.spread_points(points, 1000, 100).rdd.glom().map(len).collect()
+    assert len(sizes) == 10 and max(sizes) < 150 and sum(sizes) == 1000
+    assert models.spread_points(points, 1000, 500) is points
+
+
 def test_readback_scans_only_the_columns_it_needs(spark):
     root = work_root(spark, "plan-test")
     feed = runs.feed(spark, data_dir("sf0.001"))
