@@ -9,6 +9,7 @@ sensor value survives as NULL because typing happens after the null filter.
 De-duplication exchanges a hash of every row, and whole rows only where a hash
 occurs more than once (:func:`split_copies`). Those go through an aggregation
 whose map-side part collapses even a very large group of copies first.
+The whole cleaning hashes dates in place of times, so it parses times only once.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 from rigpulse.functions.numbers import parse_measure
 from rigpulse.functions.timeparse import is_bad_time_text, parse_feed_time
 from rigpulse.schemas import FEED_COLUMNS, LABEL_COLUMNS, SENSORS, TIME_COLUMNS
-from rigpulse.session import materialize
+from rigpulse.session import materialize, materialize_table
 
-# Up to this many hashes of copied rows are sent to every task, about 24 bytes each; beyond it, all rows are exchanged.
+# Up to this many hashes are sent to every task, about 24 bytes each; beyond it, all rows are exchanged.
 COPIED_HASH_LIMIT = 10_000_000
 
 
@@ -40,12 +41,24 @@ def split_copies(df: DataFrame, cols: list[str | Column], hash_limit: int = COPI
     ``df`` is computed for the hashes and again for each part, so it must be a
     scan of stored files or a materialized frame, with no random values.
     """
-    hashed = df.withColumn("_hash", F.xxhash64(*cols))
-    copied = materialize(hashed.groupBy("_hash").agg(F.count("*").alias("rows")).where("rows > 1").select("_hash"))
-    if copied.count() > hash_limit:
+    hashes = df.select(F.xxhash64(*cols).alias("_hash")).groupBy("_hash").agg(F.count("*").alias("rows"))
+    return _split_at(df, hashes.where("rows > 1").select("_hash"), cols, hash_limit)
+
+
+def split_named(df: DataFrame, keys: DataFrame, hash_limit: int = COPIED_HASH_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose key is surely not in ``keys``, and the rest, which holds all whose key is.
+
+    ``df`` is computed for each part, as in :func:`split_copies`.
+    """
+    return _split_at(df, keys.select(F.xxhash64(*keys.columns).alias("_hash")).distinct(), keys.columns, hash_limit)
+
+
+def _split_at(df: DataFrame, hashes: DataFrame, cols: list[str | Column], hash_limit: int) -> tuple[DataFrame, DataFrame]:
+    hashes = materialize(hashes)
+    if hashes.count() > hash_limit:
         return df.where(F.lit(False)), df
-    copied = F.broadcast(copied)
-    return hashed.join(copied, "_hash", "left_anti").drop("_hash"), hashed.join(copied, "_hash", "left_semi").drop("_hash")
+    hashed, hashes = df.withColumn("_hash", F.xxhash64(*cols)), F.broadcast(hashes)
+    return hashed.join(hashes, "_hash", "left_anti").drop("_hash"), hashed.join(hashes, "_hash", "left_semi").drop("_hash")
 
 
 def dedup_rows(df: DataFrame, hash_limit: int = COPIED_HASH_LIMIT) -> DataFrame:
@@ -72,16 +85,23 @@ def uppercase_labels(df: DataFrame, cols=LABEL_COLUMNS) -> DataFrame:
     return df.withColumns({c: F.upper(c) for c in cols if c in df.columns})
 
 
+def _complete_rows(raw: DataFrame, hash_limit: int = COPIED_HASH_LIMIT) -> DataFrame:
+    """The feed's complete rows with parsed times, each once.
+
+    Equal times begin with the same date text, so rows that may have a copy
+    are found before any time is parsed. Copies are complete or incomplete
+    together, so incomplete rows may go first.
+    """
+    dates = [F.substring(c, 1, 10) if c in TIME_COLUMNS else F.col(c) for c in FEED_COLUMNS]
+    single, copied = split_copies(raw.select(*FEED_COLUMNS), dates, hash_limit)
+    copied = materialize_table(copied, "copied")
+    single, copied = (part.transform(parse_timestamps).transform(drop_incomplete) for part in (single, copied))
+    return copied.dropDuplicates().unionByName(single)
+
+
 def bronze_clean(raw: DataFrame) -> DataFrame:
     """Clean the raw feed into bronze readings (21 columns, feed order)."""
-    return (
-        raw.select(*FEED_COLUMNS)
-        .transform(parse_timestamps)
-        .transform(dedup_rows)
-        .transform(drop_incomplete)
-        .transform(cast_measures)
-        .transform(uppercase_labels)
-    )
+    return _complete_rows(raw).transform(cast_measures).transform(uppercase_labels)
 
 
 def bronze_clean_with_draw(raw: DataFrame, seed: int) -> DataFrame:
@@ -92,7 +112,7 @@ def bronze_clean_with_draw(raw: DataFrame, seed: int) -> DataFrame:
     that end up identical still get independent draws. It depends only on
     row content, never on partitioning, which makes samples reproducible.
     """
-    deduped = raw.select(*FEED_COLUMNS).transform(parse_timestamps).transform(dedup_rows).transform(drop_incomplete)
+    deduped = _complete_rows(raw)
     h = F.xxhash64(F.lit(seed).cast("long"), *[F.col(c) for c in FEED_COLUMNS])
     draw = (h.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))).alias("_draw")
     return deduped.withColumn("_draw", draw).transform(cast_measures).transform(uppercase_labels)

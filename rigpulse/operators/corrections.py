@@ -7,8 +7,8 @@ per-identity decisions use windows or aggregates keyed by the identity
 itself, whose groups are a handful of versions, never a whole position.
 
 Stored readings are partitioned by reading day; a merge reads and rewrites
-only the days a delivery touches (dynamic partition overwrite), after
-materializing the merged rows so the table is never read while replaced.
+only the days a delivery touches (dynamic partition overwrite, which replaces
+files after all new ones are written).
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigpulse.functions.timeparse import utc_date
-from rigpulse.operators.cleaning import parse_timestamps, uppercase_labels
+from rigpulse.operators.cleaning import parse_timestamps, split_named, uppercase_labels
 from rigpulse.operators.enrich import silver_enrich
 from rigpulse.operators.stats import daily_position_stats
 from rigpulse.schemas import BRONZE_COLUMNS, DAILY_STATS_COLUMNS, FEED_COLUMNS, SENSORS
-from rigpulse.session import materialize, materialize_table
+from rigpulse.session import materialize
 from rigpulse.sources.lake import overwrite_partitions, path_exists, read_partitions, write_partitioned
 
 IDENTITY = ["functional_location", "timestamp"]
@@ -51,15 +51,21 @@ def upsert_readings(current: DataFrame, delta_clean: DataFrame) -> DataFrame:
     delivered winners collapse to one row, while feed rows of identities no
     delivery touched keep their repeats. Merging the same delivery again
     gives the same rows.
+
+    Readings that no delivery names pass as they are. ``current`` is computed
+    several times, so it must be a scan of stored files or a materialized frame.
     """
-    rows = current.select(*MERGED_COLUMNS).unionByName(_delivery_as_readings(delta_clean))
+    current, delivery = current.select(*MERGED_COLUMNS), _delivery_as_readings(delta_clean)
+    named = delivery.select(*IDENTITY).unionByName(current.where(F.col("delivered_at").isNotNull()).select(*IDENTITY))
+    untouched, touched = split_named(current, named)
+    rows = touched.unionByName(delivery)
     # A partially aggregated max, joined back, rather than a window per identity: many
     # copies of one reading never have to meet in a single task.
     latest = rows.groupBy(*IDENTITY).agg(F.max("delivered_at").alias("_latest"))
     ranked = rows.join(latest, IDENTITY, "inner")
     feed_only = ranked.where(F.col("_latest").isNull()).select(*MERGED_COLUMNS)
     delivered = ranked.where(F.col("delivered_at") == F.col("_latest")).select(*MERGED_COLUMNS).distinct()
-    return feed_only.unionByName(delivered)
+    return untouched.unionByName(feed_only).unionByName(delivered)
 
 
 def store_readings(bronze: DataFrame, path: str) -> None:
@@ -74,14 +80,14 @@ def merge_delivery(spark: SparkSession, path: str, delta_clean: DataFrame) -> Da
     Only the reading days the delivery touches are read and rewritten.
     Returns the merged rows of those days.
     """
+    days = delta_clean.select(utc_date("timestamp").alias("reading_date"))
     if path_exists(spark, path):
-        stored = read_partitions(spark, path, "reading_date", delta_clean.select(utc_date("timestamp").alias("reading_date")))
+        stored = read_partitions(spark, path, "reading_date", days)
         merged = upsert_readings(stored.select(*MERGED_COLUMNS), delta_clean)
     else:
         merged = _delivery_as_readings(delta_clean)
-    merged = materialize_table(merged.withColumn("reading_date", utc_date("timestamp")), "merged_readings")
-    overwrite_partitions(merged, path, "reading_date")
-    return merged.drop("reading_date")
+    overwrite_partitions(merged.withColumn("reading_date", utc_date("timestamp")), path, "reading_date")
+    return read_partitions(spark, path, "reading_date", days).drop("reading_date")
 
 
 def _representative(df: DataFrame, cols: list[str]) -> Column:

@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
+# Tables are stored with this codec: about a quarter smaller than Spark's default.
+PARQUET_CODEC = "zstd"
+
 # Bytes assumed per value of a type when sizing a broadcast; text is taken generously.
 _VALUE_BYTES = {"string": 64, "binary": 64, "boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4}
 
@@ -63,7 +66,7 @@ def materialize_table(df: DataFrame, name: str = "table") -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{work_root(spark, name)}/data"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=PARQUET_CODEC)
     return spark.read.parquet(path)
 
 

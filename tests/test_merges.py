@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from rigpulse.operators import orders
-from rigpulse.operators.cleaning import bronze_quarantine
+from rigpulse.operators.cleaning import bronze_clean, bronze_quarantine, split_named
 from rigpulse.plans import runs
-from rigpulse.schemas import FEED_COLUMNS
-from rigpulse.session import work_root
-from rigpulse.sources.lake import read_partitions, write_partitioned
+from rigpulse.schemas import FEED_COLUMNS, FEED_SCHEMA
+from rigpulse.session import materialize, work_root
+from rigpulse.sources.lake import read_partitions, snapshot_write, write_partitioned
 from rigpulse.streaming import rollups, sinks
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, spark_rows
@@ -82,3 +84,30 @@ def test_rejected_rows_are_copies_only_by_their_original_text(spark):
     assert reasons(whole) == ["duplicate"]
     assert reasons(gap) == ["missing", "missing"]
     assert reasons(gap.unionByName(gap)) == ["duplicate", "duplicate", "missing", "missing"]
+
+
+def test_readings_that_no_delivery_names_are_not_exchanged(spark):
+    stored = materialize(spark.createDataFrame([(f"P-{n}", n) for n in range(50)], "functional_location string, n int"))
+    named = spark.createDataFrame([("P-3",), ("P-7",), ("P-7",)], "functional_location string")
+    untouched, touched = split_named(stored, named)
+    assert {r.n for r in touched.collect()} == {3, 7}
+    assert {r.n for r in untouched.collect()} == set(range(50)) - {3, 7}
+    assert "hashpartitioning" not in untouched._jdf.queryExecution().executedPlan().toString()
+    everything = split_named(stored, named, hash_limit=1)
+    assert [part.count() for part in everything] == [0, 50]
+
+
+def test_repeats_with_differently_written_times_are_one_reading(spark):
+    """Made-up readings: one time written in three ways, and another time on the same day."""
+    row = dict.fromkeys(FEED_COLUMNS, "1") | {"installation_date": "2020-01-01", "last_maintenance_date": "2023-12-01"}
+    times = ["2024-01-02", "2024-01-02 00:00:00", "2024-01-02T00:00:00.000", "2024-01-02 00:00:01", "2024-01-02 25:00:00"]
+    types = {f.name: f.dataType for f in FEED_SCHEMA.fields}
+    raw = spark.createDataFrame([tuple((row | {"timestamp": t})[c] for c in FEED_COLUMNS) for t in times], ", ".join(f"{c} string" for c in FEED_COLUMNS))
+    cleaned = bronze_clean(materialize(raw.select(*[F.col(c).cast(types[c]) for c in FEED_COLUMNS])))
+    assert sorted(r.s for r in cleaned.select(F.unix_seconds("timestamp").alias("s")).collect()) == [1704153600, 1704153601]
+
+
+def test_snapshots_are_stored_in_the_smaller_codec(spark, tmp_path):
+    path = snapshot_write(spark.range(10), str(tmp_path), "bronze", "readings", "2024-01-01")
+    (part,) = list(Path(path).glob("*.parquet"))[:1]
+    assert pq.ParquetFile(part).metadata.row_group(0).column(0).compression == "ZSTD"
