@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigpulse.functions.timeparse import utc_date
-from rigpulse.operators.cleaning import parse_timestamps, uppercase_labels
+from rigpulse.operators.cleaning import parse_timestamps, split_named, uppercase_labels
 from rigpulse.operators.corrections import DELTA_CONTENT, IDENTITY
 from rigpulse.schemas import BRONZE_COLUMNS
-from rigpulse.session import materialize_table
 from rigpulse.sources.lake import overwrite_partitions, read_partitions, write_partitioned
 
 VERSION_COLUMNS = [*BRONZE_COLUMNS, "known_from", "known_to"]
@@ -50,11 +49,13 @@ def add_versions(spark: SparkSession, path: str, delivered: DataFrame) -> None:
     Deliveries may be added in any order.
     """
     days = delivered.select(utc_date("timestamp").alias("reading_date"))
-    stored = read_partitions(spark, path, "reading_date", days).select(*BRONZE_COLUMNS, "known_from")
-    first, later = stored.where("known_from IS NULL"), stored.where("known_from IS NOT NULL")
+    stored = read_partitions(spark, path, "reading_date", days).select(*VERSION_COLUMNS)
+    unnamed, named = split_named(stored, delivered.select(*IDENTITY))
+    named = named.drop("known_to")
+    first, later = named.where("known_from IS NULL"), named.where("known_from IS NOT NULL")
     rows = first.unionByName(later.unionByName(delivered).distinct())
-    merged = materialize_table(_closed(rows).withColumn("reading_date", utc_date("timestamp")), "versions")
-    overwrite_partitions(merged, path, "reading_date")
+    merged = unnamed.unionByName(_closed(rows))
+    overwrite_partitions(merged.withColumn("reading_date", utc_date("timestamp")), path, "reading_date")
 
 
 def readings_known_at(spark: SparkSession, path: str, moment: str | None = None) -> DataFrame:
