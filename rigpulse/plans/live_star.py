@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rigpulse.functions.timeparse import utc_date
 from rigpulse.operators import star as star_ops
+from rigpulse.operators.cleaning import split_named
 from rigpulse.operators.corrections import IDENTITY, MERGED_COLUMNS, upsert_readings
 from rigpulse.operators.enrich import silver_enrich
 from rigpulse.operators.keys import sequential_ids
@@ -114,6 +115,7 @@ def load_delivery(spark: SparkSession, delta_clean: DataFrame, root: str, as_of)
     nothing = spark.createDataFrame([], delta_clean.withColumn("anomaly_score", F.lit(None).cast("double")).select(*MERGED_COLUMNS).schema)
     versions = materialize_table(_versions(upsert_readings(nothing, delta_clean), as_of), "delivery")
     stored = read_partitions(spark, path, "reading_date", versions.select(utc_date("timestamp").alias("reading_date")))
+    unnamed, stored = split_named(stored, versions.select(*IDENTITY))
     known = stored.groupBy(*IDENTITY).agg(F.max("delivered_at").alias("_known"))
     new = (
         versions.join(known, IDENTITY, "left")
@@ -130,7 +132,7 @@ def load_delivery(spark: SparkSession, delta_clean: DataFrame, root: str, as_of)
     newest = new.groupBy(*IDENTITY).agg(F.max("delivered_at").alias("_newest"))
     replaced = F.col("_newest").isNotNull() & (F.col("delivered_at").isNull() | (F.col("delivered_at") < F.col("_newest")))
     kept = stored.join(newest, IDENTITY, "left").where(~replaced).select(*added.columns)
-    overwrite_partitions(materialize_table(kept.unionByName(added), "merged_fact"), path, "reading_date")
+    overwrite_partitions(unnamed.select(*added.columns).unionByName(kept).unionByName(added), path, "reading_date")
 
 
 # ---------------------------------------------------------------- streams
