@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,8 @@ from rigpulse.llm.rows import documents_of
 COUNTS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 ESCAPE_BITS = 20
 BLOCK_IDS = 1 << 18
-CACHED_WORDS = 300_000
+# Words that an encoder remembers, about 150 bytes each; large collections have very many rare ones.
+CACHED_WORDS = 1_000_000
 LATIN_END = 0x250
 
 
@@ -76,6 +77,18 @@ def _bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class _Words(dict):
+    """The ids of every word looked up, encoded when it is first seen."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = self.encode(word.decode())
+        return ids
+
+
 class _Encoder:
     """Encodes texts word by word and remembers words.
 
@@ -88,7 +101,7 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
+        self.known = _Words(self._word)
         self.parts: dict[str, bytes] = {}
         self.letters = {n: self._pieces(chr(n)) for n in range(LATIN_END) if chr(n).isalpha() and self._joins(chr(n))}
         self.plain = re.compile(f"[{''.join(map(chr, self.letters))}]+").fullmatch
@@ -127,11 +140,7 @@ class _Encoder:
         return ids + self.parts[mark] if mark else ids
 
     def __call__(self, text: str) -> bytes:
-        words = text.encode().split()  # at ASCII white space
-        known = self.known
-        for word in set(words).difference(known):
-            known[word] = self._word(word.decode())
-        ids = b"".join(map(known.__getitem__, words))
+        ids = b"".join(map(self.known.__getitem__, text.encode().split()))  # at ASCII white space
         for cache in (self.known, self.parts):
             if len(cache) > CACHED_WORDS:
                 cache.clear()

@@ -276,6 +276,15 @@ def test_ids_of_single_letters():
             assert np.frombuffer(encode(word), "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
 
 
+def test_encoder_remembers_a_large_vocabulary():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encode = _Encoder(f.read())
+    words = [f"w{n}" for n in range(400_000)]
+    first = encode(" ".join(words))
+    assert len(encode.known) == len(words)
+    assert encode(" ".join(words)) == first
+
+
 def test_empty_token_file(spark):
     path = f"{work_root(spark, 'tokens')}/ids"
     write_token_file(corpus.frame(spark, []), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
