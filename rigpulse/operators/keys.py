@@ -21,18 +21,23 @@ from pyspark.sql import functions as F
 
 from rigpulse.session import materialize_table
 
+# Rows sorted by one task, where the number of rows is known beforehand.
+SORTED_ROWS = 1_000_000
+
 
 def _partition_count(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def sequential_ids(df: DataFrame, name: str, order_by: list, num_partitions: int | None = None) -> DataFrame:
+def sequential_ids(df: DataFrame, name: str, order_by: list, num_partitions: int | None = None, rows: int = 0) -> DataFrame:
     """Add a 64-bit ``name`` column numbering rows 0..n-1 in the order of ``order_by``.
 
     ``order_by`` should cover enough columns to make ties interchangeable rows;
     NULLs sort first. The result is materialized in the checkpoint folder.
+    With ``rows``, the number of rows of a large frame, there are enough
+    partitions for each task to sort about ``SORTED_ROWS``.
     """
-    n = num_partitions or _partition_count(df)
+    n = num_partitions or max(_partition_count(df), -(-rows // SORTED_ROWS))
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ordered = cols + [F.col(c) for c in df.columns if c not in {str(x) for x in order_by}]
     tagged = (

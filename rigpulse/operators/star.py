@@ -109,16 +109,17 @@ def fact_measurements(
     """
     located = join_location_key(silver.select(*SILVER_COLUMNS), dim_location_df)
     if match == "model":
-        keyed = join_equipment_key(located, dim_equipment_df)
+        keyed, rows = join_equipment_key(located, dim_equipment_df), silver.count()
     elif match == "position":
         if bridge is None:
             raise ValueError("match='position' needs the bridge")
         b = materialize(bridge.select("functional_location", "equipment_id"))
         keyed = located.join(small_side(b), ["functional_location"], "left")
+        rows = keyed.count()
     else:
         raise ValueError(f"unknown match {match!r}")
     own = [c for c in FACT_COLUMNS if c != "measurement_id"]
-    return sequential_ids(keyed.select(*own), "measurement_id", own).select(*FACT_COLUMNS)
+    return sequential_ids(keyed.select(*own), "measurement_id", own, rows=rows).select(*FACT_COLUMNS)
 
 
 def gold_star(silver: DataFrame, match: str = "model", fractional_quarter: bool = False) -> Star:

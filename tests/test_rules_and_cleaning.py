@@ -182,6 +182,17 @@ def test_fact_keys_unique_and_resolving(spark):
     assert sorted(map(tuple, fact.select(*key).collect())) == sorted(map(tuple, again.select(*key).collect()))
 
 
+@pytest.mark.parametrize("match", ["model", "position"])
+def test_large_fact_is_sorted_by_more_tasks(spark, monkeypatch, match):
+    monkeypatch.setattr("rigpulse.operators.keys.SORTED_ROWS", 2)
+    silver = silver_of(spark, [feed_row(hour=h, temperature=str(h)) for h in range(40)])
+    loc, eq = star_ops.dim_location(silver), star_ops.dim_equipment(silver)
+    fact = star_ops.fact_measurements(silver, loc, eq, bridge=star_ops.equipment_bridge(silver, eq), match=match)
+    found = fact.orderBy("measurement_id").select("measurement_id", "temperature").collect()
+    assert [tuple(r) for r in found] == [(n, float(n)) for n in range(40)]
+    assert len(fact.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_null_natural_key_gets_a_row_but_no_match(spark):
     silver = silver_of(spark, [feed_row()]).withColumn("region", F.lit(None).cast("string"))
     loc = star_ops.dim_location(silver)
