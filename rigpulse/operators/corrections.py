@@ -168,7 +168,7 @@ def backfill_daily_stats(spark: SparkSession, stats_path: str, merged_readings:
     fresh = materialize(daily_position_stats(silver_enrich(touched_rows, as_of)))
     stored = read_partitions(spark, stats_path, "reading_date", keys)
     kept = stored.join(keys, ["functional_location", "reading_date"], "left_anti").select(*DAILY_STATS_COLUMNS)
-    overwrite_partitions(materialize(kept.unionByName(fresh)), stats_path, "reading_date")
+    overwrite_partitions(kept.unionByName(fresh), stats_path, "reading_date")
     return fresh
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from rigpulse.operators import orders
+from rigpulse.operators import corrections, orders
 from rigpulse.operators.cleaning import bronze_clean, bronze_quarantine, split_named
 from rigpulse.plans import runs
 from rigpulse.schemas import FEED_COLUMNS, FEED_SCHEMA
@@ -111,3 +111,15 @@ def test_snapshots_are_stored_in_the_smaller_codec(spark, tmp_path):
     path = snapshot_write(spark.range(10), str(tmp_path), "bronze", "readings", "2024-01-01")
     (part,) = list(Path(path).glob("*.parquet"))[:1]
     assert pq.ParquetFile(part).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_backfill_cleans_the_delivery_once(spark, monkeypatch):
+    merge, plans = corrections.merge_delivery, []
+
+    def merge_delivery(session, path, delta):
+        plans.append(delta._jdf.queryExecution().executedPlan().toString())
+        return merge(session, path, delta)
+
+    monkeypatch.setattr(corrections, "merge_delivery", merge_delivery)
+    assert runs.daily_stats_backfill(spark, data_dir("sf0.001")).count() > 0
+    assert len(plans) == 1 and "Exchange" not in plans[0]
